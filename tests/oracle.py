@@ -56,10 +56,24 @@ def _close(a, b, rel=1e-6, abs_=1e-9):
     return a == b
 
 
+def _assert_same_multiset(got: pd.DataFrame, expected: pd.DataFrame, rel, abs_):
+    def order(df):
+        rows = [tuple(_norm(v) for v in r) for r in df.itertuples(index=False)]
+        return sorted(rows, key=repr)
+
+    g, e = order(got), order(expected)
+    bad = [(a, b) for a, b in zip(g, e) if not all(_close(x, y, rel, abs_) for x, y in zip(a, b))]
+    assert not bad, f"{len(bad)} differing rows, e.g. {bad[:3]}"
+
+
 def assert_same_rows(spark_df, expected: pd.DataFrame, key, rel=1e-6, abs_=1e-9):
+    """Same columns and rows; ``key`` identifies rows, ``None`` compares multisets."""
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), (len(got), len(expected))
+    if key is None:
+        _assert_same_multiset(got, expected, rel, abs_)
+        return
     got_rows = {tuple(_norm(r[k]) for k in key): r for r in got.to_dict("records")}
     exp_rows = {tuple(_norm(r[k]) for k in key): r for r in expected.to_dict("records")}
     assert len(got_rows) == len(got), "duplicate keys in result"
