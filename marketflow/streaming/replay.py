@@ -1,0 +1,33 @@
+"""Bounded replays of the tick topic through the live pipeline.
+
+A backfill runs the same streaming queries as the live job, with
+``availableNow`` triggers, over a finite set of landed topic files. To emit
+the ticks still waiting for the watermark, the replay is *closed*: one
+end-of-stream timestamp is written to the job's own clock folder, which
+moves the watermark past every buffered tick. A closed stream accepts no
+further ticks on that checkpoint.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import SparkSession
+
+from marketflow.streaming.live import CLOCK_SCHEMA
+
+END_OF_STREAM = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def open_clock(spark: SparkSession, clock_dir: str) -> None:
+    """Create the job's clock folder (an empty file carrying the schema).
+
+    Heartbeats are appended as new files in the same folder, which the
+    clock stream picks up; nothing in it is ever rewritten.
+    """
+    spark.createDataFrame([], CLOCK_SCHEMA).coalesce(1).write.mode("append").parquet(clock_dir)
+
+
+def close_clock(spark: SparkSession, clock_dir: str) -> None:
+    """Append the end-of-stream heartbeat to the clock folder."""
+    spark.createDataFrame([(END_OF_STREAM,)], CLOCK_SCHEMA).coalesce(1).write.mode("append").parquet(clock_dir)
