@@ -17,8 +17,8 @@ from marketflow.streaming.replay import close_clock, open_clock
 TOPIC_FILE = "tick_log.parquet"
 
 
-def _topic(spark: SparkSession, folder: str, glob: str | None):
-    return live.read_topic(spark, folder, glob)
+def _topic(spark: SparkSession, folder: str, glob: str | None, max_files: int | None = None):
+    return live.read_topic(spark, folder, glob, max_files)
 
 
 def run_decoder(spark: SparkSession, folder: str, out: str, glob: str | None = TOPIC_FILE) -> str:
@@ -30,44 +30,79 @@ def run_decoder(spark: SparkSession, folder: str, out: str, glob: str | None = T
     return f"{out}/decoded"
 
 
-def run_events(spark: SparkSession, folder: str, out: str, model: Model, glob: str | None = TOPIC_FILE, close: bool = True, score: bool = True) -> str:
-    """Ordered, de-duplicated, (optionally scored) events into a Parquet table."""
+def _ensure_clock(spark: SparkSession, out: str) -> str:
     clock_dir = f"{out}/clock"
     if not _exists(spark, clock_dir):
         open_clock(spark, clock_dir)
+    return clock_dir
+
+
+def _run_and_close(spark: SparkSession, out: str, start, close: bool) -> None:
+    """Run the replay over everything landed; when closing, write the
+    end-of-stream heartbeat only after that run, then run once more so the
+    watermark passes every buffered tick."""
+    clock_dir = _ensure_clock(spark, out)
+    for q in start(clock_dir):
+        q.awaitTermination()
     if close:
         close_clock(spark, clock_dir)
-    valid = ticks.valid_ticks(ticks.decode_messages(_topic(spark, folder, glob)))
-    events = live.order_events(valid, model.feature_names, clock=live.read_clock(spark, clock_dir))
-    if score:
-        # Scoring needs one step per tick; the sequence column stays out of
-        # the Arrow evaluation.
-        events = live.with_scores(events.drop("x"), model, spark)
-    q = live.start_file_sink(events, "parquet", f"{out}/events", f"{out}/_checkpoints/events")
-    q.awaitTermination()
+        for q in start(clock_dir):
+            q.awaitTermination()
+
+
+def run_events(
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    model: Model,
+    glob: str | None = TOPIC_FILE,
+    close: bool = True,
+    score: bool = True,
+    max_files: int | None = None,
+) -> str:
+    """Ordered, de-duplicated, (optionally scored) events into a Parquet table."""
+
+    def start(clock_dir):
+        valid = ticks.valid_ticks(ticks.decode_messages(_topic(spark, folder, glob, max_files)))
+        events = live.order_events(valid, model.feature_names, clock=live.read_clock(spark, clock_dir))
+        if score:
+            # Scoring needs one step per tick; the sequence column stays out of
+            # the Arrow evaluation.
+            events = live.with_scores(events.drop("x"), model, spark)
+        return [live.start_file_sink(events, "parquet", f"{out}/events", f"{out}/_checkpoints/events")]
+
+    _run_and_close(spark, out, start, close)
     return f"{out}/events"
 
 
-def run_prediction_log(spark: SparkSession, folder: str, out: str, model: Model, glob: str | None = TOPIC_FILE, close: bool = True) -> str:
+def run_prediction_log(
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    model: Model,
+    glob: str | None = TOPIC_FILE,
+    close: bool = True,
+    max_files: int | None = None,
+) -> str:
     """The live job: topic to scored ticks appended to a CSV log, with rejects
     quarantined by a second checkpointed query over the same topic."""
-    clock_dir = f"{out}/clock"
-    if not _exists(spark, clock_dir):
-        open_clock(spark, clock_dir)
-    if close:
-        close_clock(spark, clock_dir)
-    decoded = ticks.decode_messages(_topic(spark, folder, glob))
-    events = live.order_events(ticks.valid_ticks(decoded), model.feature_names, clock=live.read_clock(spark, clock_dir))
-    scored = live.prediction_log_rows(live.with_scores(events, model, spark))
-    log = live.start_file_sink(scored, "csv", f"{out}/predictions", f"{out}/_checkpoints/predictions", options=live.PREDICTION_LOG_OPTIONS)
-    rejects = live.start_file_sink(
-        ticks.rejected_ticks(ticks.decode_messages(_topic(spark, folder, glob))),
-        "parquet",
-        f"{out}/quarantine",
-        f"{out}/_checkpoints/quarantine",
-    )
-    log.awaitTermination()
-    rejects.awaitTermination()
+
+    def start(clock_dir):
+        decoded = ticks.decode_messages(_topic(spark, folder, glob, max_files))
+        events = live.order_events(ticks.valid_ticks(decoded), model.feature_names, clock=live.read_clock(spark, clock_dir))
+        scored = live.prediction_log_rows(live.with_scores(events, model, spark))
+        log = live.start_file_sink(
+            scored, "csv", f"{out}/predictions", f"{out}/_checkpoints/predictions", options=live.PREDICTION_LOG_OPTIONS
+        )
+        rejects = live.start_file_sink(
+            ticks.rejected_ticks(ticks.decode_messages(_topic(spark, folder, glob, max_files))),
+            "parquet",
+            f"{out}/quarantine",
+            f"{out}/_checkpoints/quarantine",
+        )
+        return [log, rejects]
+
+    _run_and_close(spark, out, start, close)
     return f"{out}/predictions"
 
 
