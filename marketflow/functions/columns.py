@@ -66,8 +66,9 @@ def fixed_decimals(value: str | Column, places: int) -> Column:
 
     Adding 0.0 turns a rounded negative zero into plain zero.
     """
-    rounded = F.round(col(value), places) + F.lit(0.0)
-    return F.coalesce(F.format_string(f"%.{places}f", rounded), F.lit("n/a"))
+    v = col(value)
+    rounded = F.round(v, places) + F.lit(0.0)
+    return F.when(v.isNull(), F.lit("n/a")).otherwise(F.format_string(f"%.{places}f", rounded))
 
 
 def sigmoid(z: str | Column) -> Column:

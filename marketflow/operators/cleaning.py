@@ -32,33 +32,40 @@ def clean_scores(raw: DataFrame) -> DataFrame:
     )
 
 
+TIE_BREAK = ["close", "adj_close", "open", "high", "low", "volume", "source"]
+
+
 def resolve_bars(raw: DataFrame) -> DataFrame:
     """The winning delivery per (symbol, date) with a quarantine ``reason``.
 
     The latest ``ingested_at`` wins (a correction replaces the original); on a
-    tie the greatest close wins, NULL lowest. ``reason`` is NULL for a usable
-    bar, else ``null_close`` (NULL or NaN) or ``nonpositive_close``.
+    tie the greatest close wins, NULL lowest, then the other fields present.
+    ``reason`` is NULL for a usable bar, else ``null_close`` (NULL or NaN) or
+    ``nonpositive_close``. Only the columns of ``raw`` travel, so selecting
+    fewer columns upstream prunes the scan.
     """
-    winner = F.max(
-        F.struct("ingested_at", "close", "adj_close", "open", "high", "low", "volume", "source")
-    ).alias("w")
+    carried = [c for c in TIE_BREAK if c in raw.columns]
+    winner = F.max(F.struct("ingested_at", *carried)).alias("w")
     kept = raw.groupBy("symbol", "date").agg(winner)
     close = F.col("w.close")
     reason = (
         F.when(close.isNull() | F.isnan(close), F.lit("null_close"))
         .when(close <= 0, F.lit("nonpositive_close"))
     )
+    in_bar_order = [c for c in ("open", "high", "low", "close", "adj_close", "volume", "source") if c in carried]
     return kept.select(
         "symbol",
         "date",
-        *[F.col(f"w.{c}").alias(c) for c in ("open", "high", "low", "close", "adj_close", "volume", "source", "ingested_at")],
+        *[F.col(f"w.{c}").alias(c) for c in in_bar_order],
+        F.col("w.ingested_at").alias("ingested_at"),
         reason.alias("reason"),
     )
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:
     """Usable bars, one per (symbol, date): close known and positive."""
-    return resolve_bars(raw).where(F.col("reason").isNull()).select(*BAR_COLUMNS)
+    resolved = resolve_bars(raw)
+    return resolved.where(F.col("reason").isNull()).select(*[c for c in BAR_COLUMNS if c in resolved.columns])
 
 
 def quarantined_bars(raw: DataFrame) -> DataFrame:

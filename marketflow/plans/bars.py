@@ -27,6 +27,12 @@ def clean(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.clean_bars(read_bars(spark, base))
 
 
+def clean_closes(spark: SparkSession, base: str) -> DataFrame:
+    """Clean (symbol, date, close): the scan reads only what resolving needs."""
+    raw = read_bars(spark, base).select("symbol", "date", "close", "ingested_at")
+    return cleaning.clean_bars(raw)
+
+
 def load_bars(spark: SparkSession, base: str) -> DataFrame:
     """Raw bars of the watch list from 2017 up to (not including) 2024."""
     return scan_bars(spark, base, WATCHLIST, RANGE_START, RANGE_END)
@@ -59,7 +65,7 @@ def clean_bars(spark: SparkSession, base: str) -> DataFrame:
 
 
 def close_series(spark: SparkSession, base: str) -> DataFrame:
-    return frames.close_series(clean(spark, base))
+    return clean_closes(spark, base)
 
 
 def date_range(spark: SparkSession, base: str) -> DataFrame:
@@ -68,7 +74,7 @@ def date_range(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_rows(spark: SparkSession, base: str) -> DataFrame:
-    return frames.first_rows(clean(spark, base), 5)
+    return frames.first_rows(clean_closes(spark, base), 5)
 
 
 def profile_bars(spark: SparkSession, base: str) -> DataFrame:
@@ -76,11 +82,11 @@ def profile_bars(spark: SparkSession, base: str) -> DataFrame:
 
 
 def market_return(spark: SparkSession, base: str) -> DataFrame:
-    return returns.with_market_return(frames.close_series(clean(spark, base)))
+    return returns.with_market_return(clean_closes(spark, base))
 
 
 def pct_change(spark: SparkSession, base: str) -> DataFrame:
-    return returns.pct_change(clean(spark, base))
+    return returns.pct_change(clean_closes(spark, base))
 
 
 def return_stats(spark: SparkSession, base: str) -> DataFrame:

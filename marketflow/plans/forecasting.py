@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from marketflow.operators import evaluation, features, indicators
 from marketflow.operators.returns import series_window
 from marketflow.plans.backtest import CLEAN_SCORES_CTE, scores
-from marketflow.plans.bars import CLEAN_BARS_CTE, clean, write_clean_bars
+from marketflow.plans.bars import CLEAN_BARS_CTE, clean_closes, write_clean_bars
 from marketflow.session import new_run_dir
 from marketflow.sources.sinks import write_table
 from marketflow.sources.tables import read_bars
@@ -67,28 +67,28 @@ def direction_frame(bars: DataFrame) -> DataFrame:
 
 
 def minmax_fit(spark: SparkSession, base: str) -> DataFrame:
-    return features.minmax_fit(clean(spark, base))
+    return features.minmax_fit(clean_closes(spark, base))
 
 
 def minmax_scale(spark: SparkSession, base: str) -> DataFrame:
-    return scaled_bars(clean(spark, base)).select("symbol", "date", "close", "scaled")
+    return scaled_bars(clean_closes(spark, base)).select("symbol", "date", "close", "scaled")
 
 
 def minmax_invert(spark: SparkSession, base: str) -> DataFrame:
-    scaled = scaled_bars(clean(spark, base))
+    scaled = scaled_bars(clean_closes(spark, base))
     return scaled.select("symbol", "date", "scaled", features.invert_column("scaled").alias("restored"))
 
 
 def sequences(spark: SparkSession, base: str) -> DataFrame:
-    return forecast_frame(clean(spark, base)).select("symbol", "date", "x", "y")
+    return forecast_frame(clean_closes(spark, base)).select("symbol", "date", "x", "y")
 
 
 def time_split(spark: SparkSession, base: str) -> DataFrame:
-    return forecast_frame(clean(spark, base)).select("symbol", "date", "split")
+    return forecast_frame(clean_closes(spark, base)).select("symbol", "date", "split")
 
 
 def direction_label(spark: SparkSession, base: str) -> DataFrame:
-    return indicators.direction_label(clean(spark, base), HORIZON)
+    return indicators.direction_label(clean_closes(spark, base), HORIZON)
 
 
 def write_forecast_samples(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
@@ -114,24 +114,24 @@ def build_forecast_samples(spark: SparkSession, base: str) -> DataFrame:
 def build_direction_samples(spark: SparkSession, base: str) -> DataFrame:
     """The classifiers' samples job; returns the written samples table."""
     out = new_run_dir(spark, "direction_samples")
-    path = write_table(direction_frame(clean(spark, base)), f"{out}/samples")
+    path = write_table(direction_frame(clean_closes(spark, base)), f"{out}/samples")
     return spark.read.schema(DIRECTION_SAMPLES_SCHEMA).parquet(path)
 
 
 def profile_samples(spark: SparkSession, base: str) -> DataFrame:
-    return features.profile_samples(forecast_frame(clean(spark, base)))
+    return features.profile_samples(forecast_frame(clean_closes(spark, base)))
 
 
 def rmse(spark: SparkSession, base: str) -> DataFrame:
     """RMSE in price units of the previous-close forecast, per symbol and split."""
-    frame = forecast_frame(clean(spark, base))
+    frame = forecast_frame(clean_closes(spark, base))
     preds = frame.select("symbol", "split", F.col("close").alias("actual"), F.col("prev_close").alias("pred"))
     return evaluation.rmse(preds, ["symbol", "split"])
 
 
 def mse_loss(spark: SparkSession, base: str) -> DataFrame:
     """MSE in scaled units of the previous-close forecast (the last input step)."""
-    frame = forecast_frame(clean(spark, base))
+    frame = forecast_frame(clean_closes(spark, base))
     preds = frame.select(
         "symbol",
         "split",
@@ -142,7 +142,7 @@ def mse_loss(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classified_frame(spark: SparkSession, base: str) -> DataFrame:
-    labels = indicators.direction_label(clean(spark, base), HORIZON)
+    labels = indicators.direction_label(clean_closes(spark, base), HORIZON)
     return evaluation.classify(scores(spark, base), labels)
 
 
@@ -174,7 +174,7 @@ def direction_timeline(spark: SparkSession, base: str) -> DataFrame:
 
 
 def class_weight(spark: SparkSession, base: str) -> DataFrame:
-    train = direction_frame(clean(spark, base)).where(F.col("split") == "train")
+    train = direction_frame(clean_closes(spark, base)).where(F.col("split") == "train")
     return evaluation.class_weight(train)
 
 

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from marketflow.functions.columns import SQRT_252, simple_return
 from marketflow.operators import cleaning, indicators
 from marketflow.operators.returns import series_window
-from marketflow.plans.bars import CLEAN_BARS_CTE, MARKET_RETURN_CTE, clean
+from marketflow.plans.bars import CLEAN_BARS_CTE, MARKET_RETURN_CTE, clean_closes
 from marketflow.sources.tables import read_fundamentals
 
 
 def rsi_simple(spark: SparkSession, base: str) -> DataFrame:
-    return indicators.rsi_simple(clean(spark, base), 14)
+    return indicators.rsi_simple(clean_closes(spark, base), 14)
 
 
 def rsi_wilder(spark: SparkSession, base: str) -> DataFrame:
-    return indicators.rsi_wilder(clean(spark, base), 14)
+    return indicators.rsi_wilder(clean_closes(spark, base), 14)
 
 
 def rsi_zone(spark: SparkSession, base: str) -> DataFrame:
@@ -25,7 +25,7 @@ def rsi_zone(spark: SparkSession, base: str) -> DataFrame:
 
 
 def moving_averages(spark: SparkSession, base: str) -> DataFrame:
-    return indicators.moving_averages(clean(spark, base), 20, 50)
+    return indicators.moving_averages(clean_closes(spark, base), 20, 50)
 
 
 def crossover_signals(spark: SparkSession, base: str) -> DataFrame:
@@ -34,7 +34,7 @@ def crossover_signals(spark: SparkSession, base: str) -> DataFrame:
 
 def price_rsi_table(spark: SparkSession, base: str) -> DataFrame:
     """Close, RSI and zone with the return over the following five bars."""
-    with_rsi = indicators.with_rsi_simple(clean(spark, base).select("symbol", "date", "close"), 14)
+    with_rsi = indicators.with_rsi_simple(clean_closes(spark, base).select("symbol", "date", "close"), 14)
     return indicators.forward_return(with_rsi, 5).select(
         "symbol", "date", "close", "rsi", indicators.zone_column().alias("zone"), "fwd_return"
     )
@@ -45,7 +45,7 @@ def fundamentals_asof(spark: SparkSession, base: str) -> DataFrame:
 
 
 def known_filings(spark: SparkSession, base: str) -> DataFrame:
-    return indicators.known_filings(clean(spark, base), read_fundamentals(spark, base))
+    return indicators.known_filings(clean_closes(spark, base), read_fundamentals(spark, base))
 
 
 def pe_ratio(spark: SparkSession, base: str) -> DataFrame:

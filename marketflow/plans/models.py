@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketflow.models import scoring, weights
 from marketflow.operators import evaluation, features, ticks
-from marketflow.plans.bars import clean
+from marketflow.plans.bars import clean_closes
 from marketflow.plans.forecasting import forecast_frame
 from marketflow.plans.ticks import tick_returns
 from marketflow.sources.tables import read_model_specs, read_model_tensors
@@ -31,7 +31,7 @@ def regressor_forecasts(spark: SparkSession, base: str, model_ids: tuple[str, ..
     All models score the same lazily built samples in one pass; the forecast
     is inverted with the symbol's range carried on each sample.
     """
-    frame = forecast_frame(clean(spark, base))
+    frame = forecast_frame(clean_closes(spark, base))
     cols = []
     for mid in model_ids:
         udf = scoring.regressor_udf(spark, load(spark, base, mid))
@@ -68,7 +68,7 @@ def saved_model_rmse(spark: SparkSession, base: str) -> DataFrame:
 def prediction_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Train and test forecasts on their target dates along the full history."""
     preds = predict_regressor(spark, base)
-    bars = clean(spark, base).select("symbol", "date", F.col("close").alias("actual"))
+    bars = clean_closes(spark, base).select("symbol", "date", F.col("close").alias("actual"))
     with_samples = bars.join(preds.select("symbol").distinct(), "symbol", "left_semi")
     return with_samples.join(preds.select("symbol", "date", "split", "pred"), ["symbol", "date"], "left").select(
         "symbol",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.operators import frames, news, sentiment
-from marketflow.plans.bars import CLEAN_BARS_CTE, clean
+from marketflow.plans.bars import CLEAN_BARS_CTE, clean_closes
 from marketflow.sources.tables import read_lexicon, read_news_fetches
 
 AS_OF = "2024-12-13"
@@ -66,7 +66,7 @@ def daily_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _with_bars(spark: SparkSession, base: str, daily: DataFrame) -> DataFrame:
-    recent = frames.trailing_days(clean(spark, base), AS_OF, DAYS, include_as_of=True)
+    recent = frames.trailing_days(clean_closes(spark, base), AS_OF, DAYS, include_as_of=True)
     return recent.select("symbol", "date", "close").join(daily, ["symbol", "date"], "left").select(
         "symbol", "date", "close", "articles", "sentiment"
     )

@@ -20,7 +20,7 @@ from marketflow.models import scoring
 from marketflow.models.training import FitConfig, FitResult, fit_local, fit_pooled, training_frame
 from marketflow.models.weights import Model
 from marketflow.operators import evaluation, features
-from marketflow.plans.bars import clean
+from marketflow.plans.bars import clean_closes
 from marketflow.plans.forecasting import LOOKBACK, direction_frame, forecast_frame, write_forecast_samples
 from marketflow.session import new_run_dir
 from marketflow.sources.sinks import write_table
@@ -186,7 +186,7 @@ def forecast_train_eval(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _direction_training(spark: SparkSession, base: str, out: str) -> tuple[DataFrame, DataFrame]:
-    path = write_table(direction_frame(clean(spark, base)), f"{out}/samples")
+    path = write_table(direction_frame(clean_closes(spark, base)), f"{out}/samples")
     samples = spark.read.parquet(path)
     frame = training_frame(samples.where(F.col("split") == "train"), "label", partitions=_partitions(spark))
     return samples, frame

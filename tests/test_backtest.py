@@ -95,8 +95,8 @@ def brute_force_surface(closes, probs, uppers, lowers):
 def test_one_pass_surface_equals_brute_force(spark, seed):
     rng = np.random.default_rng(seed)
     n = 60
-    closes = list(100 * np.cumprod(1 + rng.normal(0, 0.02, n)))
-    probs = list(rng.uniform(0, 1, n))
+    closes = [float(c) for c in 100 * np.cumprod(1 + rng.normal(0, 0.02, n))]
+    probs = [float(p) for p in rng.uniform(0, 1, n)]
     # Odd rows: thresholds hit exactly, a missing probability, a zero close.
     probs[3], probs[7], probs[11], probs[13] = 0.6, 0.4, None, 0.5
     closes[20] = 0.0
