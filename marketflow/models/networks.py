@@ -19,12 +19,13 @@ LN_EPS = 1e-5
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    out = np.empty_like(x)
-    pos = x >= 0
-    out[pos] = 1.0 / (1.0 + np.exp(-x[pos]))
-    ex = np.exp(x[~pos])
-    out[~pos] = ex / (1.0 + ex)
-    return out
+    """Logistic function via tanh: stable for large |x| and one vector pass."""
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+def matmul3(a: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """``a @ w`` for ``a`` [B, T, I] as one 2-D product (not B small ones)."""
+    return (a.reshape(-1, a.shape[-1]) @ w).reshape(a.shape[:-1] + (w.shape[1],))
 
 
 def softplus(x: np.ndarray) -> np.ndarray:
@@ -35,16 +36,19 @@ def softplus(x: np.ndarray) -> np.ndarray:
 
 
 def layer_forward(cell: str, x: np.ndarray, w_ih, w_hh, b_ih, b_hh):
-    """Run one recurrent layer over ``x`` [B, T, I] from a zero state."""
-    b, t_len, _ = x.shape
+    """Run one recurrent layer over time-major ``x`` [T, B, I] from a zero state.
+
+    Returns the time-major outputs [T, B, H] and a cache for the backward
+    pass. Each step projects its own input, so memory stays per step.
+    """
+    t_len, b, _ = x.shape
     hidden = w_hh.shape[1]
     h = np.zeros((b, hidden))
     c = np.zeros((b, hidden))
-    xp = x @ w_ih.T + b_ih  # input projections of all steps at once
-    out = np.empty((b, t_len, hidden))
+    out = np.empty((t_len, b, hidden))
     steps = []
     for t in range(t_len):
-        gi = xp[:, t, :]
+        gi = x[t] @ w_ih.T + b_ih
         gh = h @ w_hh.T + b_hh
         if cell == "rnn":
             h_new = np.tanh(gi + gh)
@@ -70,21 +74,24 @@ def layer_forward(cell: str, x: np.ndarray, w_ih, w_hh, b_ih, b_hh):
         else:
             raise ValueError(f"unknown cell {cell!r}")
         h = h_new
-        out[:, t, :] = h
+        out[t] = h
     return out, (cell, x, w_ih, w_hh, steps)
 
 
 def layer_backward(cache, d_out: np.ndarray):
-    """Backpropagate ``d_out`` [B, T, H] through one layer; returns dx and weight grads."""
+    """Backpropagate time-major ``d_out`` [T, B, H] through one layer.
+
+    Returns the time-major input gradient and the weight gradients.
+    """
     cell, x, w_ih, w_hh, steps = cache
-    b, t_len, _ = x.shape
+    t_len, b, _ = x.shape
     hidden = w_hh.shape[1]
     g = {"w_ih": np.zeros_like(w_ih), "w_hh": np.zeros_like(w_hh), "b_ih": np.zeros(w_ih.shape[0]), "b_hh": np.zeros(w_hh.shape[0])}
-    dx = np.zeros_like(x)
+    dx = np.empty_like(x)
     dh_next = np.zeros((b, hidden))
     dc_next = np.zeros((b, hidden))
     for t in range(t_len - 1, -1, -1):
-        dh = d_out[:, t, :] + dh_next
+        dh = d_out[t] + dh_next
         if cell == "rnn":
             h_prev, h_new = steps[t]
             da = dh * (1.0 - h_new * h_new)
@@ -109,11 +116,11 @@ def layer_backward(cache, d_out: np.ndarray):
             dgi = dgh = np.concatenate(
                 [di * i_g * (1 - i_g), df * f_g * (1 - f_g), dg * (1 - g_g * g_g), do * o_g * (1 - o_g)], axis=1
             )
-        g["w_ih"] += dgi.T @ x[:, t, :]
+        g["w_ih"] += dgi.T @ x[t]
         g["b_ih"] += dgi.sum(axis=0)
         g["w_hh"] += dgh.T @ h_prev
         g["b_hh"] += dgh.sum(axis=0)
-        dx[:, t, :] = dgi @ w_ih
+        dx[t] = dgi @ w_ih
         dh_next = dgh @ w_hh
         if cell == "gru":
             dh_next = dh_next + dh * z
@@ -124,9 +131,13 @@ def layer_backward(cache, d_out: np.ndarray):
 
 
 def stack_forward(params, cell: str, num_layers: int, x: np.ndarray, masks=None):
-    """Stacked layers; ``masks[k]`` (inverted dropout) applies to layer k's output."""
+    """Stacked layers over batch-major ``x`` [B, T, I]; returns [B, T, H].
+
+    ``masks[k]`` (inverted dropout, [B, T, H]) applies to layer k's output.
+    The layers run time-major; only views are transposed at the ends.
+    """
     caches = []
-    inp = x
+    inp = np.ascontiguousarray(x.transpose(1, 0, 2))
     for k in range(num_layers):
         out, cache = layer_forward(
             cell,
@@ -137,13 +148,15 @@ def stack_forward(params, cell: str, num_layers: int, x: np.ndarray, masks=None)
             params[f"rnn.bias_hh_l{k}"],
         )
         mask = masks[k] if masks is not None and k < num_layers - 1 else None
-        caches.append((cache, mask))
-        inp = out * mask if mask is not None else out
-    return inp, caches
+        mask_tm = mask.transpose(1, 0, 2) if mask is not None else None
+        caches.append((cache, mask_tm))
+        inp = out * mask_tm if mask_tm is not None else out
+    return inp.transpose(1, 0, 2), caches
 
 
 def stack_backward(caches, d_top: np.ndarray, grads: dict):
-    d = d_top
+    """Backward through the stack; ``d_top`` and the result are batch-major."""
+    d = np.ascontiguousarray(d_top.transpose(1, 0, 2))
     for k in range(len(caches) - 1, -1, -1):
         cache, mask = caches[k]
         if mask is not None:
@@ -153,7 +166,7 @@ def stack_backward(caches, d_top: np.ndarray, grads: dict):
         grads[f"rnn.weight_hh_l{k}"] = g["w_hh"]
         grads[f"rnn.bias_ih_l{k}"] = g["b_ih"]
         grads[f"rnn.bias_hh_l{k}"] = g["b_hh"]
-    return d
+    return d.transpose(1, 0, 2)
 
 
 # -------------------------------------------------------------------- heads
@@ -187,7 +200,7 @@ def conv_forward(x, w, b):
     t_len = x.shape[1]
     out = np.zeros((x.shape[0], t_len, w.shape[0])) + b
     for k in range(w.shape[2]):
-        out += xp[:, k : k + t_len, :] @ w[:, :, k].T
+        out += matmul3(np.ascontiguousarray(xp[:, k : k + t_len, :]), w[:, :, k].T)
     return out, xp
 
 
@@ -224,7 +237,7 @@ def forward(arch: str, params: dict, num_layers: int, x: np.ndarray, masks: dict
         h_last = seq[:, -1, :]
         hidden = seq.shape[2]
         wa, ba, v = params["attention.weight"], params["attention.bias"], params["attention.v"][0]
-        s = seq @ wa[:, :hidden].T + (h_last @ wa[:, hidden:].T)[:, None, :] + ba
+        s = matmul3(seq, wa[:, :hidden].T) + (h_last @ wa[:, hidden:].T)[:, None, :] + ba
         ts = np.tanh(s)
         alpha = softmax_time(ts @ v)
         ctx = np.einsum("bt,bth->bh", alpha, seq)
@@ -279,7 +292,7 @@ def backward(params: dict, num_layers: int, cache: dict, d_out: np.ndarray) -> d
             [np.einsum("btk,bth->kh", d_s, seq), np.einsum("btk,bh->kh", d_s, h_last)], axis=1
         )
         grads["attention.bias"] = d_s.sum(axis=(0, 1))
-        d_seq += d_s @ wa[:, :hidden]
+        d_seq += matmul3(d_s, wa[:, :hidden])
         d_seq[:, -1, :] += d_s.sum(axis=1) @ wa[:, hidden:]
     elif arch == "gru_classifier":
         seq, ln, u, mask = cache["head"]
