@@ -64,6 +64,12 @@ def clean_bars(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(CLEAN_BARS_SCHEMA).parquet(clean_path).select(*cleaning.BAR_COLUMNS)
 
 
+def quarantined_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Winning deliveries that cannot be used, with the reason."""
+    q = cleaning.quarantined_bars(read_bars(spark, base))
+    return q.select("symbol", "date", "close", "adj_close", "volume", "source", "ingested_at", "reason")
+
+
 def close_series(spark: SparkSession, base: str) -> DataFrame:
     return clean_closes(spark, base)
 
@@ -130,6 +136,10 @@ LOAD_BARS_SQL = """SELECT * FROM bars
 WHERE symbol IN ('QXRT', 'ZBLM', 'KVNA') AND date >= DATE '2017-01-01' AND date < DATE '2024-01-01'"""
 
 CLEAN_BARS_SQL = f"WITH {CLEAN_BARS_CTE} SELECT * FROM clean"
+QUARANTINED_BARS_SQL = f"""WITH {RESOLVED_BARS_CTE}
+SELECT symbol, date, close, adj_close, volume, source, ingested_at,
+       CASE WHEN close IS NULL OR isnan(close) THEN 'null_close' ELSE 'nonpositive_close' END AS reason
+FROM resolved WHERE close IS NULL OR isnan(close) OR close <= 0"""
 CLOSE_SERIES_SQL = f"WITH {CLEAN_BARS_CTE} SELECT symbol, date, close FROM clean"
 TRAILING_MONTH_SQL = f"""WITH {CLEAN_BARS_CTE}
 SELECT * FROM clean WHERE date >= DATE '2024-12-13' - INTERVAL 30 DAY AND date < DATE '2024-12-13'"""

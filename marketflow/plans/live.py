@@ -122,6 +122,13 @@ def decode_ticks(spark: SparkSession, base: str) -> DataFrame:
     return d.select("partition", "offset", "arrival_ts", "event_id", "symbol", "ts", "close", "target")
 
 
+def tick_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined messages of the topic with the reason each was refused."""
+    path = run_decoder(spark, base, new_run_dir(spark, "tick_rejects"))
+    d = spark.read.parquet(path).where(F.col("status") == "rejected")
+    return d.select("partition", "offset", "value", "reason")
+
+
 def stream_features(spark: SparkSession, base: str) -> DataFrame:
     """Every valid message passed through with a return of 0 (no history)."""
     out = new_run_dir(spark, "stream_features")
