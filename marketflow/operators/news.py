@@ -17,9 +17,10 @@ def scan_news(fetches: DataFrame) -> DataFrame:
     repeated article inside one list stays as separate rows.
     """
     ok = fetches.where(F.col("status") == "ok")
-    exploded = ok.select(
-        "fetch_id", "symbol", "lang", "fetched_at", F.posexplode("articles").alias("pos0", "a")
-    )
+    # Field-wise projections (articles.title, ...) let the scan read only
+    # these nested fields; the long article bodies are never loaded.
+    fields = F.arrays_zip(*[F.col(f"articles.{f}").alias(f) for f in ARTICLE_FIELDS])
+    exploded = ok.select("fetch_id", "symbol", "lang", "fetched_at", F.posexplode(fields).alias("pos0", "a"))
     return exploded.select(
         "fetch_id",
         (F.col("pos0") + 1).cast("int").alias("pos"),
@@ -95,7 +96,7 @@ def occurrences(text: str = "text", needle: str = "symbol"):
     return ((F.length(t) - F.length(F.replace(t, n, F.lit("")))) / F.length(n)).cast("int")
 
 
-def top_articles(filtered: DataFrame, k: int = 100) -> DataFrame:
+def top_articles(filtered: DataFrame, k: int = 100, carry: tuple[str, ...] = ()) -> DataFrame:
     """The ``k`` most relevant articles per symbol.
 
     Relevance counts mentions of the symbol; ties go to the newer date, then
@@ -107,5 +108,5 @@ def top_articles(filtered: DataFrame, k: int = 100) -> DataFrame:
         filtered.withColumn("relevance", occurrences())
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select("symbol", "url", F.col("rank").cast("int").alias("rank"), "relevance", "pub_date")
+        .select("symbol", "url", F.col("rank").cast("int").alias("rank"), "relevance", "pub_date", *carry)
     )

@@ -1,9 +1,10 @@
 """Lexicon sentiment of article texts.
 
 Texts are split into tokens inside each row (no shuffle), tokens are matched
-against the lexicon with a hash join, and only matched tokens move on. The
-lexicon is broadcast when its row count is under a checked limit; above it
-the join is an ordinary shuffle join on the token.
+against the lexicon with a hash join, and only matched tokens (plus one
+sentinel per article, so every article keeps its row) move on to the
+per-article aggregate. The lexicon is broadcast when its row count is under
+a checked limit; above it the join is an ordinary shuffle join on the token.
 
 Two scorers share that layout:
 
@@ -53,22 +54,34 @@ def normalise(s: Column, alpha: float = 15.0) -> Column:
     return F.greatest(F.least(x, F.lit(1.0)), F.lit(-1.0))
 
 
-def lexicon_sum_score(articles: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("symbol", "url"), text: str = "text") -> DataFrame:
+def _with_sentinel(tokens: Column) -> Column:
+    """The token array plus one NULL element, so every article keeps a row
+    after unmatched tokens are dropped."""
+    return F.concat(tokens, F.array(F.lit(None).cast("string")))
+
+
+def lexicon_sum_score(
+    articles: DataFrame,
+    lexicon: DataFrame,
+    keys: Sequence[str] = ("symbol", "url"),
+    text: str = "text",
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Sum of valence weights of lower-cased pieces, squashed to [-1, 1].
 
     Pieces are the whitespace-separated parts of the lower-cased text with
     trailing ``. , ! ?`` removed; every occurrence counts. No match scores 0.
+    ``carry`` columns of the article pass through to the result.
     """
-    pieces = articles.select(*keys, F.explode(F.split(F.lower(F.col(text)), TOKEN_SPLIT)).alias("piece")).select(
-        *keys, F.regexp_replace("piece", r"[.,!?]+$", "").alias("token")
-    )
+    pieces = articles.select(
+        *keys, *carry, F.explode(_with_sentinel(F.split(F.lower(F.col(text)), TOKEN_SPLIT))).alias("piece")
+    ).withColumn("token", F.regexp_replace("piece", r"[.,!?]+$", ""))
     valence = _lexicon_side(lexicon.where(F.col("kind") == "valence").select("token", "weight"))
-    sums = pieces.join(valence, "token").groupBy(*keys).agg(F.sum("weight").alias("s"))
-    return (
-        articles.select(*keys)
-        .join(sums, list(keys), "left")
-        .select(*keys, normalise(F.coalesce(F.col("s"), F.lit(0.0))).alias("score"))
+    kept = pieces.join(valence, "token", "left").where(F.col("weight").isNotNull() | F.col("piece").isNull())
+    sums = kept.groupBy(*keys).agg(
+        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("s"), *[F.any_value(c).alias(c) for c in carry]
     )
+    return sums.select(*keys, *carry, normalise(F.col("s")).alias("score"))
 
 
 def _is_caps(token: Column) -> Column:
@@ -81,6 +94,7 @@ def rule_score(
     keys: Sequence[str] = ("symbol", "url"),
     text: str = "text",
     weights: RuleWeights = RuleWeights(),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Rule-based sentiment in [-1, 1] for every article.
 
@@ -92,11 +106,12 @@ def rule_score(
     negator's factor among the three previous tokens; scale words before the
     first contrastive token by ``before_contrast`` and after it by that
     token's weight. The sum gets an emphasis for '!' and '?' in its
-    direction and is normalised.
+    direction and is normalised. ``carry`` columns pass through.
     """
     tokens = F.filter(F.split(F.col(text), TOKEN_SPLIT), lambda t: F.length(t) > 0)
     per_article = articles.select(
         *keys,
+        *carry,
         tokens.alias("tokens"),
         (F.length(text) - F.length(F.replace(F.col(text), F.lit("!"), F.lit("")))).alias("n_excl"),
         (F.length(text) - F.length(F.replace(F.col(text), F.lit("?"), F.lit("")))).alias("n_quest"),
@@ -106,14 +121,18 @@ def rule_score(
     )
 
     stripped = F.regexp_replace("raw", r"^\p{Punct}+|\p{Punct}+$", "")
-    exploded = per_article.select(*keys, "mixed_case", F.posexplode("tokens").alias("pos", "raw")).select(
-        *keys,
-        "mixed_case",
+    article_cols = [*keys, *carry, "n_excl", "n_quest"]
+    exploded = per_article.select(
+        *article_cols, "mixed_case", F.posexplode(_with_sentinel(F.col("tokens"))).alias("pos", "raw")
+    ).select(
+        *article_cols,
         "pos",
+        "raw",
         (_is_caps(F.col("raw")) & F.col("mixed_case")).alias("caps"),
         F.lower(F.when(F.length(stripped) > 0, stripped).otherwise(F.col("raw"))).alias("token"),
     )
-    matched = exploded.join(_lexicon_side(lexicon.select("token", "kind", "weight")), "token")
+    entries = _lexicon_side(lexicon.select("token", "kind", "weight"))
+    matched = exploded.join(entries, "token", "left").where(F.col("kind").isNotNull() | F.col("raw").isNull())
 
     w = Window.partitionBy(*keys).orderBy("pos")
     whole = Window.partitionBy(*keys)
@@ -146,9 +165,13 @@ def rule_score(
         .when(F.col("pos") > cpos, F.col("contrast_weight"))
         .otherwise(F.lit(1.0))
     )
-    sums = ctx.where(F.col("kind") == "valence").groupBy(*keys).agg(F.sum(v).alias("s"))
+    valence_v = F.when(F.col("kind") == "valence", v)
+    sums = ctx.groupBy(*keys).agg(
+        F.coalesce(F.sum(valence_v), F.lit(0.0)).alias("s"),
+        *[F.any_value(c).alias(c) for c in (*carry, "n_excl", "n_quest")],
+    )
 
-    s = F.coalesce(F.col("s"), F.lit(0.0))
+    s = F.col("s")
     excl = F.least(F.col("n_excl"), F.lit(weights.max_exclamations)) * F.lit(weights.exclamation)
     quest = (
         F.when(F.col("n_quest") <= 1, F.lit(0.0))
@@ -156,11 +179,7 @@ def rule_score(
         .otherwise(F.lit(weights.many_questions))
     )
     emphasised = s + F.signum(s) * (excl + quest)
-    return (
-        per_article.select(*keys, "n_excl", "n_quest")
-        .join(sums, list(keys), "left")
-        .select(*keys, normalise(emphasised, weights.alpha).alias("score"))
-    )
+    return sums.select(*keys, *carry, normalise(emphasised, weights.alpha).alias("score"))
 
 
 def daily_mean(scored: DataFrame, keys: Sequence[str] = ("symbol",), day: str = "pub_date") -> DataFrame:

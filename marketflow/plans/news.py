@@ -47,9 +47,7 @@ def top_articles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _top_with_text(spark: SparkSession, base: str) -> DataFrame:
-    filtered = filter_news(spark, base)
-    ranked = news.top_articles(filtered, TOP_K)
-    return ranked.join(filtered.select("symbol", "url", "text"), ["symbol", "url"])
+    return news.top_articles(filter_news(spark, base), TOP_K, carry=("text",))
 
 
 def score_sentiment(spark: SparkSession, base: str) -> DataFrame:
@@ -59,10 +57,8 @@ def score_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Daily mean of the plain lexicon-sum score over the top articles."""
-    top = _top_with_text(spark, base)
-    scored = sentiment.lexicon_sum_score(top, read_lexicon(spark, base))
-    with_day = scored.join(top.select("symbol", "url", "pub_date"), ["symbol", "url"])
-    return sentiment.daily_mean(with_day)
+    scored = sentiment.lexicon_sum_score(_top_with_text(spark, base), read_lexicon(spark, base), carry=("pub_date",))
+    return sentiment.daily_mean(scored)
 
 
 def _with_bars(spark: SparkSession, base: str, daily: DataFrame) -> DataFrame:
@@ -78,10 +74,8 @@ def join_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 def news_sentiment_daily(spark: SparkSession, base: str) -> DataFrame:
     """Whole news job with the rule-based scorer: filter, rank, score, average, join."""
-    top = _top_with_text(spark, base)
-    scored = sentiment.rule_score(top, read_lexicon(spark, base))
-    with_day = scored.join(top.select("symbol", "url", "pub_date"), ["symbol", "url"])
-    return _with_bars(spark, base, sentiment.daily_mean(with_day))
+    scored = sentiment.rule_score(_top_with_text(spark, base), read_lexicon(spark, base), carry=("pub_date",))
+    return _with_bars(spark, base, sentiment.daily_mean(scored))
 
 
 SCAN_NEWS_CTE = """
