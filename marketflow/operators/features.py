@@ -55,6 +55,27 @@ def _steps(frame, value: str):
     return F.collect_list(F.array(F.col(value).cast("float"))).over(frame)
 
 
+def with_forecast_steps(
+    scaled: DataFrame,
+    lookback: int = 20,
+    keys: Sequence[str] = ("symbol",),
+    order: str = "date",
+    value: str = "scaled",
+) -> DataFrame:
+    """Add ``x`` (the ``lookback - 1`` previous values), ``y`` and ``is_sample``.
+
+    Every row is kept; ``is_sample`` marks the rows that are forecasting
+    samples: at least ``lookback - 1`` earlier rows and a later row (the
+    series' last row is never a target).
+    """
+    steps = lookback - 1
+    w = _w(keys, order)
+    frame = w.rowsBetween(-steps, -1)
+    with_x = scaled.withColumn("x", _steps(frame, value)).withColumn("y", F.col(value).cast("float"))
+    flag = (F.row_number().over(w) > steps) & F.lead(value).over(w).isNotNull() & (F.size("x") == steps)
+    return with_x.withColumn("is_sample", flag)
+
+
 def forecast_samples(
     scaled: DataFrame,
     lookback: int = 20,
@@ -69,19 +90,26 @@ def forecast_samples(
     ``i`` is row ``i + lookback - 1`` and the series' last row is never used.
     ``extra`` columns of the target row are carried along.
     """
-    steps = lookback - 1
-    w = _w(keys, order)
-    frame = w.rowsBetween(-steps, -1)
-    rows = scaled.select(
-        *keys,
-        order,
-        *extra,
-        _steps(frame, value).alias("x"),
-        F.col(value).cast("float").alias("y"),
-        F.row_number().over(w).alias("_pos"),
-        F.lead(value).over(w).isNotNull().alias("_has_next"),
+    steps = with_forecast_steps(scaled, lookback, keys, order, value)
+    return steps.where(F.col("is_sample")).select(*keys, order, *extra, "x", "y")
+
+
+def with_split(df: DataFrame, test: float = 0.2, gap: int = 0, flag: str | None = None, keys: Sequence[str] = ("symbol",), order: str = "date") -> DataFrame:
+    """Add ``split`` over the rows marked by ``flag`` (all rows when None).
+
+    The last ``round(test * M)`` of a series' M marked rows are 'test'; the
+    ``gap`` rows before them 'gap'; the rest 'train'. Unmarked rows get NULL.
+    """
+    marked = F.lit(1) if flag is None else F.col(flag).cast("int")
+    m = F.sum(marked).over(Window.partitionBy(*keys))
+    k = F.sum(marked).over(_w(keys, order).rowsBetween(Window.unboundedPreceding, 0))
+    first_test = m - F.round(m * F.lit(test)).cast("long") + 1
+    split = (
+        F.when(k >= first_test, F.lit("test"))
+        .when(k >= first_test - F.lit(gap), F.lit("gap"))
+        .otherwise(F.lit("train"))
     )
-    return rows.where((F.col("_pos") > steps) & F.col("_has_next") & (F.size("x") == steps)).drop("_pos", "_has_next")
+    return df.withColumn("split", split if flag is None else F.when(F.col(flag), split))
 
 
 def time_split(samples: DataFrame, test: float = 0.2, gap: int = 0, keys: Sequence[str] = ("symbol",), order: str = "date") -> DataFrame:
@@ -90,17 +118,7 @@ def time_split(samples: DataFrame, test: float = 0.2, gap: int = 0, keys: Sequen
     With ``gap > 0`` the ``gap`` samples just before the test block are
     'gap' (their labels overlap the test period); the rest are 'train'.
     """
-    w = _w(keys, order)
-    m = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    n_test = F.round(m * F.lit(test)).cast("long")
-    pos = F.row_number().over(w)
-    first_test = m - n_test + 1
-    split = (
-        F.when(pos >= first_test, F.lit("test"))
-        .when(pos >= first_test - F.lit(gap), F.lit("gap"))
-        .otherwise(F.lit("train"))
-    )
-    return samples.withColumn("split", split)
+    return with_split(samples, test, gap, None, keys, order)
 
 
 def direction_samples(

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketflow.models import scoring, weights
 from marketflow.operators import evaluation, features, ticks
 from marketflow.plans.bars import clean_closes
-from marketflow.plans.forecasting import forecast_frame
+from marketflow.plans.forecasting import LOOKBACK, TEST_SHARE, forecast_frame, scaled_bars
 from marketflow.plans.ticks import tick_returns
 from marketflow.sources.tables import read_model_specs, read_model_tensors
 
@@ -66,16 +66,24 @@ def saved_model_rmse(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prediction_timeline(spark: SparkSession, base: str) -> DataFrame:
-    """Train and test forecasts on their target dates along the full history."""
-    preds = predict_regressor(spark, base)
-    bars = clean_closes(spark, base).select("symbol", "date", F.col("close").alias("actual"))
-    with_samples = bars.join(preds.select("symbol").distinct(), "symbol", "left_semi")
-    return with_samples.join(preds.select("symbol", "date", "split", "pred"), ["symbol", "date"], "left").select(
+    """Train and test forecasts on their target dates along the full history.
+
+    Every clean bar is kept with its sample flag, so the timeline, the split
+    and the forecasts come from one windowed pass over each symbol; bars of
+    symbols without samples are dropped by a per-symbol window flag.
+    """
+    model = load(spark, base, GRU_REGRESSOR)
+    steps = features.with_forecast_steps(scaled_bars(clean_closes(spark, base)), LOOKBACK)
+    timeline = features.with_split(steps, TEST_SHARE, flag="is_sample")
+    has_samples = F.max(F.col("is_sample").cast("int")).over(Window.partitionBy("symbol")) == 1
+    udf = scoring.regressor_udf(spark, model)
+    pred = features.invert_column(udf(F.when(F.col("is_sample"), F.col("x"))))
+    return timeline.withColumn("_keep", has_samples).where(F.col("_keep")).select(
         "symbol",
         "date",
-        "actual",
-        F.when(F.col("split") == "train", F.col("pred")).alias("train_pred"),
-        F.when(F.col("split") == "test", F.col("pred")).alias("test_pred"),
+        F.col("close").alias("actual"),
+        F.when(F.col("split") == "train", pred).alias("train_pred"),
+        F.when(F.col("split") == "test", pred).alias("test_pred"),
     )
 
 

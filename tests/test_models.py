@@ -156,3 +156,20 @@ def test_weight_table_check_and_round_trip(spark, sf001):
     loaded = weights.load_model(spec, tensors, "close_lstm")
     for k, v in params.items():
         np.testing.assert_array_equal(loaded.weights[k], v)
+
+
+def test_prediction_timeline_equals_bars_joined_to_forecasts(spark, odd):
+    from marketflow.plans import bars, models
+
+    preds = models.predict_regressor(spark, odd)
+    closes = bars.close_series(spark, odd).join(preds.select("symbol").distinct(), "symbol", "left_semi")
+    joined = closes.join(preds, ["symbol", "date"], "left").select(
+        "symbol",
+        "date",
+        F.col("close").alias("actual"),
+        F.when(F.col("split") == "train", F.col("pred")).alias("train_pred"),
+        F.when(F.col("split") == "test", F.col("pred")).alias("test_pred"),
+    )
+    from tests.oracle import assert_same_rows
+
+    assert_same_rows(models.prediction_timeline(spark, odd), joined.toPandas(), ["symbol", "date"], rel=1e-12)
