@@ -102,9 +102,11 @@ def fundamentals_asof(raw: DataFrame) -> DataFrame:
 def profile_bars(raw: DataFrame) -> DataFrame:
     """Per-symbol data-quality profile of raw bar deliveries.
 
-    Two aggregation levels over (symbol, date) and one over symbol; each
-    level shrinks the data before the next shuffle.
+    One aggregate per (symbol, date) also finds that day's winning delivery,
+    so ``clean_days`` needs no second pass; a second aggregate rolls the
+    days up per symbol on the same partitioning.
     """
+    carried = [c for c in TIE_BREAK if c in raw.columns]
     full_row = F.struct(*raw.columns)
     per_day = raw.groupBy("symbol", "date").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -112,9 +114,11 @@ def profile_bars(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("close").isNull() | F.isnan("close")).alias("null_close"),
         F.count_if(F.col("close") <= 0).alias("nonpositive_close"),
         F.count_if(F.col("volume").isNull()).alias("null_volume"),
+        F.max(F.struct("ingested_at", *carried)).alias("w"),
     )
-    usable = clean_bars(raw).groupBy("symbol").agg(F.count(F.lit(1)).alias("clean_days"))
-    profile = per_day.groupBy("symbol").agg(
+    kept = F.col("w.close")
+    usable = kept.isNotNull() & ~F.isnan(kept) & (kept > 0)
+    return per_day.groupBy("symbol").agg(
         F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("days"),
         (F.sum("rows") - F.sum("distinct_rows")).alias("exact_repeats"),
@@ -124,17 +128,5 @@ def profile_bars(raw: DataFrame) -> DataFrame:
         F.sum("null_volume").alias("null_volume"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-    )
-    return profile.join(usable, "symbol", "left").select(
-        "symbol",
-        "rows",
-        "days",
-        "exact_repeats",
-        "corrected_days",
-        "null_close",
-        "nonpositive_close",
-        "null_volume",
-        "first_date",
-        "last_date",
-        F.coalesce("clean_days", F.lit(0)).cast("bigint").alias("clean_days"),
+        F.count_if(usable).alias("clean_days"),
     )
