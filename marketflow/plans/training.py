@@ -303,14 +303,17 @@ def fit_per_symbol(spark: SparkSession, base: str) -> DataFrame:
         x = np.stack(pdf["xf"].to_numpy()).reshape(len(pdf), STEPS, -1)
         res = fit_local(cfg, x, pdf["y"].to_numpy(dtype=np.float64), pdf["key"].to_numpy().astype(np.int64).view(np.uint64))
         symbol = pdf["symbol"].iloc[0]
-        hist = pd.DataFrame({"symbol": symbol, "epoch": res.history["epoch"].astype("int32"), "loss": res.history["loss"]})
-        tens = pd.DataFrame({
-            "symbol": symbol,
-            "tensor": sorted(res.params),
-            "shape": [list(res.params[k].shape) for k in sorted(res.params)],
-            "values": [res.params[k].reshape(-1) for k in sorted(res.params)],
+        names = sorted(res.params)
+        n_hist, n_tens = len(res.history), len(names)
+        # History rows carry NULL weight fields; weight rows NULL epoch and loss.
+        return pd.DataFrame({
+            "symbol": [symbol] * (n_hist + n_tens),
+            "epoch": pd.array(list(res.history["epoch"].astype(int)) + [None] * n_tens, dtype="Int32"),
+            "loss": list(res.history["loss"].astype(float)) + [None] * n_tens,
+            "tensor": [None] * n_hist + names,
+            "shape": [None] * n_hist + [list(res.params[k].shape) for k in names],
+            "values": [None] * n_hist + [res.params[k].reshape(-1) for k in names],
         })
-        return pd.concat([hist, tens], ignore_index=True)[[f.name for f in schema.fields]]
 
     trained = rows.groupBy("symbol").applyInPandas(train_one, schema).persist()
     try:
