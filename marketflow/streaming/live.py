@@ -72,8 +72,8 @@ def read_topic(spark: SparkSession, folder: str, file_glob: str | None = None, m
     """The tick topic as a stream of (topic, partition, offset, arrival_ts,
     msg_key, value), from Parquet files landed in ``folder``.
 
-    A broker source has the same columns (``readStream.format("kafka")``);
-    the rest of the pipeline does not change.
+    :func:`read_broker_topic` gives the same columns from a broker; the rest
+    of the pipeline does not change.
     """
     reader = spark.readStream.schema(TICK_LOG)
     if file_glob:
@@ -83,6 +83,30 @@ def read_topic(spark: SparkSession, folder: str, file_glob: str | None = None, m
     return reader.parquet(folder)
 
 
+def read_broker_topic(spark: SparkSession, bootstrap: str, topic: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The tick topic from a Kafka-protocol broker, in the landed columns.
+
+    Needs Spark's Kafka connector on the classpath.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    raw = reader.load()
+    return raw.select(
+        F.col("topic"),
+        F.col("partition"),
+        F.col("offset"),
+        F.col("timestamp").alias("arrival_ts"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
 def read_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Heartbeat timestamps (one column ``ts``) landed as Parquet files."""
     return spark.readStream.schema(CLOCK_SCHEMA).parquet(folder)
@@ -251,6 +275,11 @@ def start_file_sink(df: DataFrame, fmt: str, path: str, checkpoint: str, partiti
     return writer.start(path)
 
 
+def start_console_log(scored: DataFrame, rows: int = 20):
+    """Print each micro-batch of scored ticks (operators watching a run)."""
+    return scored.writeStream.format("console").option("numRows", rows).option("truncate", "false").start()
+
+
 def decoded_frame(raw: DataFrame) -> DataFrame:
     """Decoded messages with ``status`` valid/rejected, for one partitioned sink."""
     d = ticks.decode_messages(raw)

@@ -97,3 +97,27 @@ def test_scan_keeps_repeats_and_drops_errors(spark):
     deduped = news.dedupe_articles(scanned).first()
     assert deduped.copies == 2
     assert scanned.where(F.col("fetch_id") == 2).count() == 0
+
+
+def test_csv_and_local_frames_round_trip(spark, scratch):
+    import os
+
+    import pandas as pd
+
+    from marketflow.schemas import MODEL_SCORES
+    from marketflow.sources.files import from_frame, scan_csv
+
+    frame = pd.DataFrame({
+        "symbol": ["A", "A"],
+        "date": [dt.date(2024, 1, 2), dt.date(2024, 1, 3)],
+        "close": [100.0, 101.5],
+        "pred_prob": [0.7, None],
+    })
+    df = from_frame(spark, frame, MODEL_SCORES)
+    path = os.path.join(scratch, "scores-csv")
+    df.write.option("header", "true").csv(path)
+    back = scan_csv(spark, path, MODEL_SCORES).orderBy("date").collect()
+    assert [(r.symbol, r.date, r.close, r.pred_prob) for r in back] == [
+        ("A", dt.date(2024, 1, 2), 100.0, 0.7),
+        ("A", dt.date(2024, 1, 3), 101.5, None),
+    ]
