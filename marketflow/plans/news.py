@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketflow.operators import frames, news, sentiment
 from marketflow.plans.bars import CLEAN_BARS_CTE, clean_closes

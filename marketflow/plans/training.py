@@ -21,7 +21,7 @@ from marketflow.models.training import FitConfig, FitResult, fit_local, fit_pool
 from marketflow.models.weights import Model
 from marketflow.operators import evaluation, features
 from marketflow.plans.bars import clean_closes
-from marketflow.plans.forecasting import LOOKBACK, direction_frame, forecast_frame, write_forecast_samples
+from marketflow.plans.forecasting import LOOKBACK, direction_frame, write_forecast_samples
 from marketflow.session import new_run_dir
 from marketflow.sources.sinks import write_table
 

@@ -2,7 +2,6 @@
 scoring against a plain per-sample loop, and the weight table."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,7 +140,7 @@ def test_early_stopping_records_only_epochs_that_ran():
 def test_weight_table_check_and_round_trip(spark, sf001):
     from marketflow.plans.models import model_weights_check
     from marketflow.plans.training import REGRESSORS, model_rows
-    from marketflow.models.training import FitResult
+
 
     got = {r.model_id: r for r in model_weights_check(spark, sf001).collect()}
     assert got["dir5_attn_v3"].parameters == 254_338 and got["dir5_attn_v3"].consistent

@@ -8,7 +8,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketflow.models.init import init_params
 from marketflow.models.weights import Model
