@@ -71,3 +71,36 @@ def rolling_volatility(
         F.stddev_samp(value).over(frame) * F.lit(SQRT_252),
     )
     return returns.select(*keys, order, vol.alias(f"vol_{window}"))
+
+
+def rolling_sharpe(
+    returns: DataFrame,
+    window: int = 63,
+    keys: Sequence[str] = ("symbol",),
+    order: str = "date",
+    value: str = "market_return",
+    periods: int = 252,
+) -> DataFrame:
+    """Annualised Sharpe of the trailing ``window`` returns.
+
+    NULL unless all ``window`` rows carry a return, and for a zero volatility.
+    """
+    frame = series_window(keys, order).rowsBetween(1 - window, 0)
+    full = F.count(value).over(frame) == window
+    mean, vol = F.avg(value).over(frame), F.stddev_samp(value).over(frame)
+    sharpe = F.when(full & (vol > 0), mean / vol * F.lit(float(periods) ** 0.5))
+    return returns.select(*keys, order, sharpe.alias(f"sharpe_{window}"))
+
+
+def max_drawdown(bars: DataFrame, keys: Sequence[str] = ("symbol",), order: str = "date", price: str = "close") -> DataFrame:
+    """Deepest fall from a running peak per series, and the day it bottomed.
+
+    ``drawdown = close / running max close - 1``; the trough is the day of the
+    smallest drawdown (the earliest on a tie).
+    """
+    peak = F.max(price).over(series_window(keys, order).rowsBetween(Window.unboundedPreceding, 0))
+    daily = bars.select(*keys, order, (F.col(price) / peak - F.lit(1.0)).alias("drawdown"))
+    worst = F.min(F.struct("drawdown", order)).alias("w")
+    return daily.groupBy(*keys).agg(worst).select(
+        *keys, F.col("w.drawdown").alias("max_drawdown"), F.col(f"w.{order}").alias("trough_date")
+    )

@@ -111,6 +111,16 @@ def rolling_volatility(spark: SparkSession, base: str) -> DataFrame:
     return returns.rolling_volatility(market_return(spark, base), 21)
 
 
+def rolling_sharpe(spark: SparkSession, base: str) -> DataFrame:
+    """Annualised Sharpe over the trailing 63 daily returns, for every clean bar."""
+    return returns.rolling_sharpe(market_return(spark, base), 63)
+
+
+def max_drawdown(spark: SparkSession, base: str) -> DataFrame:
+    """Deepest fall from a running peak of each symbol's clean close."""
+    return returns.max_drawdown(clean_closes(spark, base))
+
+
 # Clean bars: latest delivery per (symbol, date), greatest close on a tie,
 # kept only when the close is known and positive.
 RESOLVED_BARS_CTE = """
@@ -180,3 +190,16 @@ ROLLING_VOLATILITY_SQL = f"""WITH {MARKET_RETURN_CTE}
 SELECT symbol, date,
        CASE WHEN count(market_return) OVER w = 21 THEN stddev_samp(market_return) OVER w * sqrt(252) END AS vol_21
 FROM rets WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW)"""
+ROLLING_SHARPE_SQL = f"""WITH {MARKET_RETURN_CTE}
+SELECT symbol, date,
+       CASE WHEN count(market_return) OVER w = 63 AND stddev_samp(market_return) OVER w > 0
+            THEN avg(market_return) OVER w / stddev_samp(market_return) OVER w * sqrt(252) END AS sharpe_63
+FROM rets WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 62 PRECEDING AND CURRENT ROW)"""
+MAX_DRAWDOWN_SQL = f"""WITH {CLEAN_BARS_CTE},
+dd AS (
+  SELECT symbol, date,
+         close / max(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS drawdown
+  FROM clean)
+SELECT symbol, drawdown AS max_drawdown, date AS trough_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY drawdown, date) AS rn FROM dd) t
+WHERE rn = 1"""

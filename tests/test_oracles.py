@@ -27,6 +27,8 @@ CASES = [
     (bars.sharpe_ratio, bars.BUY_AND_HOLD_SHARPE_SQL, ["symbol"]),
     (bars.annualized_volatility, bars.ANNUALIZED_VOLATILITY_SQL, ["symbol"]),
     (bars.rolling_volatility, bars.ROLLING_VOLATILITY_SQL, ["symbol", "date"]),
+    (bars.rolling_sharpe, bars.ROLLING_SHARPE_SQL, ["symbol", "date"]),
+    (bars.max_drawdown, bars.MAX_DRAWDOWN_SQL, ["symbol"]),
     (indicators.rsi_simple, indicators.RSI_SIMPLE_SQL, ["symbol", "date"]),
     (indicators.rsi_wilder, indicators.RSI_WILDER_SQL, ["symbol", "date"]),
     (indicators.rsi_zone, indicators.RSI_ZONE_SQL, ["symbol", "date"]),
