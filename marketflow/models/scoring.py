@@ -48,22 +48,52 @@ def stack_steps(values: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return stacked, ok
 
 
+def stack_flat(values: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Flattened step arrays (``steps x width`` values per row) to [B, T, F].
+
+    One NumPy call stacks the whole Arrow batch; rows that are NULL, ragged or
+    hold a missing value are masked out.
+    """
+    present = values.notna().to_numpy()
+    rows = values.to_numpy()[present]
+    if not len(rows):
+        return np.zeros((len(values), 0, width)), present
+    try:
+        mat = np.stack(rows).astype(np.float64)
+    except ValueError:
+        stacked, ok = stack_steps(values.map(lambda v: None if v is None else np.asarray(v).reshape(-1, width)))
+        return stacked, ok
+    full = np.zeros((len(values), mat.shape[1]))
+    full[present] = mat
+    ok = present & ~np.isnan(full).any(axis=1)
+    return full.reshape(len(values), -1, width), ok
+
+
 def regressor_udf(spark: SparkSession, model: Model):
-    """A pandas UDF mapping step arrays to the model's scaled forecast."""
+    """A function mapping a column of step arrays (array<array<float>>) to the
+    model's output, through an Arrow-batched pandas UDF.
+
+    The steps are flattened in Spark and stacked per batch in one call.
+    """
     bc = spark.sparkContext.broadcast((model.arch, model.num_layers, model.weights))
+    width = model.input_size
 
     @F.pandas_udf(T.DoubleType())
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         arch, layers, params = bc.value
         for x in batches:
-            arr, ok = stack_steps(x)
+            arr, ok = stack_flat(x, width)
             out = np.full(len(x), np.nan)
             if ok.any():
                 y, _ = networks.forward(arch, params, layers, arr[ok])
                 out[ok] = y
             yield pd.Series(out).where(ok, None)
 
-    return predict
+    def apply(steps):
+        col = F.col(steps) if isinstance(steps, str) else steps
+        return predict(F.flatten(col))
+
+    return apply
 
 
 def classifier_udf(spark: SparkSession, model: Model, cutoff: float = LIVE_CUTOFF):
@@ -74,6 +104,7 @@ def classifier_udf(spark: SparkSession, model: Model, cutoff: float = LIVE_CUTOF
     NULLs.
     """
     bc = spark.sparkContext.broadcast((model.arch, model.num_layers, model.weights))
+    model_width = model.input_size
     schema = T.StructType([
         T.StructField("logit", T.DoubleType()),
         T.StructField("prob", T.DoubleType()),
@@ -84,8 +115,7 @@ def classifier_udf(spark: SparkSession, model: Model, cutoff: float = LIVE_CUTOF
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         arch, layers, params = bc.value
         for feats in batches:
-            steps = feats.map(lambda v: None if v is None else [v])
-            arr, ok = stack_steps(steps)
+            arr, ok = stack_flat(feats, model_width)
             logit = np.full(len(feats), np.nan)
             if ok.any():
                 z, _ = networks.forward(arch, params, layers, arr[ok])
