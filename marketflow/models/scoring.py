@@ -135,3 +135,45 @@ def classifier_udf(spark: SparkSession, model: Model, cutoff: float = LIVE_CUTOF
 
 def score_column(udf, col: str | Column) -> Column:
     return udf(F.col(col) if isinstance(col, str) else col)
+
+
+def sequence_classifier_udf(spark: SparkSession, model: Model, cutoff: float = LIVE_CUTOFF):
+    """A pandas UDF scoring variable-length sequences (array<array<float>>)
+    with a classifier; returns (logit, prob, prediction).
+
+    Rows of one Arrow batch are grouped by sequence length and each group
+    runs as one forward pass; a sequence with a missing value gives NULLs.
+    """
+    bc = spark.sparkContext.broadcast((model.arch, model.num_layers, model.weights))
+    width = model.input_size
+    schema = T.StructType([
+        T.StructField("logit", T.DoubleType()),
+        T.StructField("prob", T.DoubleType()),
+        T.StructField("prediction", T.IntegerType()),
+    ])
+
+    @F.pandas_udf(schema)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        arch, layers, params = bc.value
+        for seqs in batches:
+            lengths = seqs.map(lambda v: -1 if v is None else len(v)).to_numpy()
+            logit = np.full(len(seqs), np.nan)
+            ok = np.zeros(len(seqs), dtype=bool)
+            for steps in np.unique(lengths[lengths > 0]):
+                idx = np.flatnonzero(lengths == steps)
+                flat = seqs.iloc[idx].map(lambda v: np.concatenate([np.asarray(s, dtype=np.float64) if s is not None else np.full(width, np.nan) for s in v]))
+                arr, good = stack_flat(flat.reset_index(drop=True), width)
+                if good.any():
+                    z, _ = networks.forward(arch, params, layers, arr[good])
+                    if arch == "gru_classifier":
+                        z = np.log(z) - np.log1p(-z)
+                    logit[idx[good]] = z
+                    ok[idx[good]] = True
+            prob = networks.sigmoid(np.where(ok, logit, 0.0))
+            yield pd.DataFrame({
+                "logit": pd.Series(logit).where(ok, None),
+                "prob": pd.Series(prob).where(ok, None),
+                "prediction": pd.Series((logit > cutoff).astype("int32")).where(ok, None),
+            })
+
+    return score

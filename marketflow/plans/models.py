@@ -117,3 +117,19 @@ def predict_classifier(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("event_id", "symbol", score(F.col("features")).alias("s")).select(
         "event_id", "symbol", "s.logit", "s.prob", "s.prediction"
     )
+
+
+def sequence_score(spark: SparkSession, base: str, steps: int = 20) -> DataFrame:
+    """Every tick scored by the live classifier over its trailing sequence.
+
+    The sequence is the symbol's latest ``steps`` feature vectors up to and
+    including the tick (fewer at the start), so attention pooling sees the
+    history; the decision rule is the live one (logit above 0.5).
+    """
+    model = load(spark, base, LIVE_CLASSIFIER)
+    rows = tick_features(spark, base, model)
+    seqs = ticks.trailing_sequences(rows, "features", steps)
+    score = scoring.sequence_classifier_udf(spark, model)
+    return seqs.select("event_id", "symbol", "n_steps", score(F.col("x")).alias("s")).select(
+        "event_id", "symbol", "n_steps", "s.logit", "s.prob", "s.prediction"
+    )

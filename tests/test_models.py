@@ -172,3 +172,19 @@ def test_prediction_timeline_equals_bars_joined_to_forecasts(spark, odd):
     from tests.oracle import assert_same_rows
 
     assert_same_rows(models.prediction_timeline(spark, odd), joined.toPandas(), ["symbol", "date"], rel=1e-12)
+
+
+def test_sequence_scores_match_direct_forward(spark):
+    params = init_params("gru_attention_classifier", 2, 6, 2, seed=4)
+    model = weights.Model("c", "gru_attention_classifier", 2, 6, 2, ["a", "b"], params)
+    rng = np.random.default_rng(8)
+    seqs = [[[float(v) for v in rng.normal(size=2)] for _ in range(n)] for n in (1, 3, 3, 5)]
+    seqs.append([[1.0, None], [0.5, 0.5]])
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(seqs)] + [(9, None)], "id int, x array<array<float>>")
+    udf = scoring.sequence_classifier_udf(spark, model)
+    got = {r.id: r for r in df.select("id", udf(F.col("x")).alias("s")).select("id", "s.*").collect()}
+    assert got[4].logit is None and got[9].logit is None
+    for i, s in enumerate(seqs[:4]):
+        arr = np.array([[float(np.float32(v)) for v in step] for step in s])[None, :, :]
+        z, _ = networks.forward("gru_attention_classifier", params, 2, arr)
+        assert got[i].logit == pytest.approx(float(z[0]), rel=1e-9)
