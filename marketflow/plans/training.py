@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import types as T
 
 from marketflow import schemas
 from marketflow.models import scoring
-from marketflow.models.training import FitConfig, FitResult, fit_local, fit_pooled, training_frame
+from marketflow.models.training import FitConfig, FitResult, fit_per_group, fit_pooled, training_frame
 from marketflow.models.weights import Model
 from marketflow.operators import evaluation, features
 from marketflow.plans.bars import clean_closes
@@ -275,53 +274,24 @@ def direction_train_eval(spark: SparkSession, base: str) -> DataFrame:
 def fit_per_symbol(spark: SparkSession, base: str) -> DataFrame:
     """One GRU regressor per symbol, trained where the symbol's samples live.
 
-    ``applyInPandas`` hands each symbol's training samples (bounded by its
-    history length) to one task, which trains with the same initialisation
-    for every symbol; history and weights come back as rows.
+    History and weights come back from one ``applyInPandas`` pass, which is
+    persisted so the two tables are written without training twice.
     """
     out = new_run_dir(spark, "fit_per_symbol")
     paths = write_forecast_samples(spark, base, out)
     train = spark.read.parquet(paths["samples"]).where(F.col("split") == "train")
-    cfg = REGRESSORS["gru"]
-    rows = train.select(
-        "symbol",
-        F.xxhash64("symbol", "date").alias("key"),
-        F.flatten("x").cast("array<double>").alias("xf"),
-        F.col("y").cast("double").alias("y"),
-    )
-    schema = T.StructType([
-        T.StructField("symbol", T.StringType()),
-        T.StructField("epoch", T.IntegerType()),
-        T.StructField("loss", T.DoubleType()),
-        T.StructField("tensor", T.StringType()),
-        T.StructField("shape", T.ArrayType(T.IntegerType())),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ])
-
-    def train_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("key", kind="mergesort")
-        x = np.stack(pdf["xf"].to_numpy()).reshape(len(pdf), STEPS, -1)
-        res = fit_local(cfg, x, pdf["y"].to_numpy(dtype=np.float64), pdf["key"].to_numpy().astype(np.int64).view(np.uint64))
-        symbol = pdf["symbol"].iloc[0]
-        names = sorted(res.params)
-        n_hist, n_tens = len(res.history), len(names)
-        # History rows carry NULL weight fields; weight rows NULL epoch and loss.
-        return pd.DataFrame({
-            "symbol": [symbol] * (n_hist + n_tens),
-            "epoch": pd.array(list(res.history["epoch"].astype(int)) + [None] * n_tens, dtype="Int32"),
-            "loss": list(res.history["loss"].astype(float)) + [None] * n_tens,
-            "tensor": [None] * n_hist + names,
-            "shape": [None] * n_hist + [list(res.params[k].shape) for k in names],
-            "values": [None] * n_hist + [res.params[k].reshape(-1) for k in names],
-        })
-
-    trained = rows.groupBy("symbol").applyInPandas(train_one, schema).persist()
+    trained = fit_per_group(train, REGRESSORS["gru"], STEPS).persist()
     try:
         tensors = trained.where(F.col("tensor").isNotNull()).select(
-            F.concat(F.lit("close_gru_"), F.col("symbol")).alias("model_id"), "symbol", "tensor", "shape", "values"
+            F.concat(F.lit("close_gru_"), F.col("group")).alias("model_id"),
+            F.col("group").alias("symbol"),
+            "tensor",
+            "shape",
+            "values",
         )
         write_table(tensors, f"{out}/model_tensors")
-        path = write_table(trained.where(F.col("epoch").isNotNull()).select("symbol", "epoch", "loss"), f"{out}/history")
+        history = trained.where(F.col("epoch").isNotNull()).select(F.col("group").alias("symbol"), "epoch", "loss")
+        path = write_table(history, f"{out}/history")
     finally:
         trained.unpersist()
     return spark.read.parquet(path)

@@ -188,3 +188,16 @@ def test_sequence_scores_match_direct_forward(spark):
         arr = np.array([[float(np.float32(v)) for v in step] for step in s])[None, :, :]
         z, _ = networks.forward("gru_attention_classifier", params, 2, arr)
         assert got[i].logit == pytest.approx(float(z[0]), rel=1e-9)
+
+
+def test_per_group_training_is_independent_of_other_groups(spark):
+    from marketflow.models.training import fit_per_group
+
+    samples = synthetic_samples(spark, n=60)
+    cfg = FitConfig(arch="gru_regressor", hidden=4, epochs=5, lr=0.05)
+    two = fit_per_group(samples.where("symbol != 'S2'"), cfg, 6).where("epoch IS NOT NULL").toPandas()
+    three = fit_per_group(samples, cfg, 6).where("epoch IS NOT NULL").toPandas()
+    assert sorted(three["group"].unique()) == ["S0", "S1", "S2"]
+    shared = three[three["group"] != "S2"].sort_values(["group", "epoch"]).reset_index(drop=True)
+    np.testing.assert_array_equal(shared["loss"].to_numpy(), two.sort_values(["group", "epoch"])["loss"].to_numpy())
+    assert len(three) == 15
