@@ -31,9 +31,10 @@ def run_decoder(spark: SparkSession, folder: str, out: str, glob: str | None = T
 
 
 def _ensure_clock(spark: SparkSession, out: str) -> str:
+    """The job's clock folder; each run appends one empty file, so the folder
+    exists for the clock stream and no earlier file is touched."""
     clock_dir = f"{out}/clock"
-    if not _exists(spark, clock_dir):
-        open_clock(spark, clock_dir)
+    open_clock(spark, clock_dir)
     return clock_dir
 
 
@@ -106,12 +107,6 @@ def run_prediction_log(
     return f"{out}/predictions"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # ------------------------------------------------------------ registered jobs
 
 

@@ -20,7 +20,7 @@ END_OF_STREAM = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def open_clock(spark: SparkSession, clock_dir: str) -> None:
-    """Create the job's clock folder (an empty file carrying the schema).
+    """Create (or extend) the job's clock folder with an empty file carrying the schema.
 
     Heartbeats are appended as new files in the same folder, which the
     clock stream picks up; nothing in it is ever rewritten.
