@@ -2,10 +2,11 @@
 
 Decoding is stateless, so the same functions serve batch and streaming
 plans. The ordered operators (previous tick, trailing sequences) are the
-batch definitions; they avoid one task per symbol: rows get a global
-position per symbol from per-hour counts, and windows run over fixed-size
-chunks of positions with a halo of the preceding rows, so a symbol that
-holds a large share of all ticks is spread over many tasks.
+batch definitions; they avoid one task per symbol: ticks are ordered inside
+(symbol, hour) buckets, and what crosses a bucket boundary (the previous
+close, the last few values) comes from small per-bucket tables, so a symbol
+that holds a large share of all ticks is spread over many tasks and the tick
+table is shuffled once.
 """
 
 from __future__ import annotations
@@ -109,51 +110,34 @@ def dedupe_ticks(valid: DataFrame) -> DataFrame:
     )
 
 
-def with_positions(
-    df: DataFrame,
-    keys: Sequence[str] = ("symbol",),
-    order: Sequence[str] = ("ts", "event_id"),
-    bucket: Column | None = None,
-) -> DataFrame:
-    """Add ``_pos``: the 0-based position of each row in its series' order.
+def _hour(ts: str = "ts") -> Column:
+    return F.date_trunc("hour", F.col(ts))
+
 
-    Rows are bucketed (by hour of ``ts`` by default); per-bucket counts give
-    each bucket's offset, and a row's rank inside its bucket completes the
-    position. Only the small count table is ordered per series.
+def tick_returns(ticks: DataFrame, keys: Sequence[str] = ("symbol",), bucket: Column | None = None) -> DataFrame:
+    """``return`` against the series' previous tick by (ts, event_id); 0 for the first.
+
+    Ticks are ordered inside (symbol, hour) buckets, one shuffle of the tick
+    table. The first tick of a bucket takes the last close of the symbol's
+    previous non-empty bucket from a small per-bucket table, built with a
+    map-side partial aggregate and joined on the same bucket key.
     """
-    bucket = F.date_trunc("hour", F.col("ts")) if bucket is None else bucket
-    df = df.withColumn("_bucket", bucket)
-    counts = df.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.sum("_n").over(Window.partitionBy(*keys).orderBy("_bucket")) - F.col("_n")
-    ).drop("_n")
-    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
-    return ranked.join(offsets, [*keys, "_bucket"]).withColumn(
-        "_pos", F.col("_offset") + F.col("_rank") - F.lit(1)
-    ).drop("_bucket", "_offset", "_rank")
-
-
-def chunked(df: DataFrame, halo: int, chunk_rows: int = 200_000) -> DataFrame:
-    """Copy rows into fixed-size position chunks, plus a halo of the
-    ``halo`` rows before each chunk. ``_home`` marks a row's own chunk."""
-    home = F.floor(F.col("_pos") / F.lit(chunk_rows))
-    in_halo = (F.col("_pos") % F.lit(chunk_rows)) >= F.lit(chunk_rows - halo)
-    targets = F.when(in_halo, F.array(home, home + 1)).otherwise(F.array(home))
-    return df.withColumn("_home", home).withColumn("_chunk", F.explode(targets))
-
-
-def tick_returns(
-    ticks: DataFrame,
-    keys: Sequence[str] = ("symbol",),
-    chunk_rows: int = 200_000,
-) -> DataFrame:
-    """``return`` against the series' previous tick by (ts, event_id); 0 for the first."""
-    pos = chunked(with_positions(ticks, keys), 1, chunk_rows)
-    w = Window.partitionBy(*keys, "_chunk").orderBy("_pos")
-    prev = F.lag("close").over(w)
+    bucket = _hour() if bucket is None else bucket
+    order = F.struct("ts", "event_id")
+    rows = ticks.withColumn("_bucket", bucket)
+    last = rows.groupBy(*keys, "_bucket").agg(F.max_by("close", order).alias("_last"))
+    carry = last.select(
+        *keys, "_bucket", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry")
+    )
+    within = Window.partitionBy(*keys, "_bucket").orderBy("ts", "event_id")
+    prev = F.coalesce(F.lag("close").over(within), F.col("_carry"))
     ret = F.coalesce(F.try_divide(F.col("close"), prev) - F.lit(1.0), F.lit(0.0))
-    out = pos.withColumn("return", ret).where(F.col("_chunk") == F.col("_home"))
-    return out.drop("_pos", "_home", "_chunk")
+    return rows.join(carry, [*keys, "_bucket"]).withColumn("return", ret).drop("_bucket", "_carry")
+
+
+def _last_n(arr: Column, n: int) -> Column:
+    """The last ``n`` elements (all of them when there are fewer)."""
+    return F.slice(arr, F.greatest(F.size(arr) - F.lit(n - 1), F.lit(1)), F.lit(n))
 
 
 def trailing_sequences(
@@ -161,17 +145,44 @@ def trailing_sequences(
     value: str,
     steps: int = 20,
     keys: Sequence[str] = ("symbol",),
-    chunk_rows: int = 200_000,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """For each row, the latest ``steps`` values of its series up to and
-    including it, oldest first, with their count ``n_steps``."""
-    pos = chunked(with_positions(rows, keys), steps - 1, chunk_rows)
-    frame = Window.partitionBy(*keys, "_chunk").orderBy("_pos").rowsBetween(1 - steps, 0)
-    seq = F.collect_list(F.struct(F.col("_pos").alias("p"), F.col(value).alias("v"))).over(frame)
-    out = pos.withColumn("_seq", seq).where(F.col("_chunk") == F.col("_home"))
-    ordered = F.transform(F.array_sort("_seq"), lambda e: e["v"])
-    return out.withColumn("x", ordered).withColumn("n_steps", F.size("x").cast("int")).drop(
-        "_pos", "_home", "_chunk", "_seq"
+    including it, oldest first, with their count ``n_steps``.
+
+    Rows are ordered inside (symbol, hour) buckets (one shuffle of the
+    table). Each bucket contributes its last ``steps - 1`` values (a top-k
+    trimmed before its shuffle); a bucket's halo is the last ``steps - 1``
+    values of the preceding buckets, gathered from at most ``steps - 1``
+    non-empty buckets. Every list stays bounded by ``steps``.
+    """
+    bucket = _hour() if bucket is None else bucket
+    halo_n = steps - 1
+    item = F.struct(F.col("ts").alias("ts"), F.col("event_id").alias("event_id"), F.col(value).alias("v"))
+    data = rows.withColumn("_bucket", bucket).withColumn("_item", item)
+
+    latest_first = Window.partitionBy(*keys, "_bucket").orderBy(F.desc("ts"), F.desc("event_id"))
+    tails = (
+        data.withColumn("_r", F.row_number().over(latest_first))
+        .where(F.col("_r") <= halo_n)
+        .groupBy(*keys, "_bucket")
+        .agg(F.collect_list("_item").alias("_tail"))
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(-halo_n, -1)
+    halos = tails.select(
+        *keys,
+        "_bucket",
+        _last_n(F.array_sort(F.flatten(F.collect_list("_tail").over(earlier))), halo_n).alias("_halo"),
+    )
+    within = Window.partitionBy(*keys, "_bucket").orderBy("ts", "event_id").rowsBetween(-halo_n, 0)
+    own = F.collect_list("_item").over(within)
+    joined = data.join(halos, [*keys, "_bucket"]).withColumn("_own", own)
+    merged = F.array_sort(F.concat(F.coalesce(F.col("_halo"), F.array().cast(joined.schema["_own"].dataType)), F.col("_own")))
+    seq = _last_n(merged, steps)
+    return (
+        joined.withColumn("x", F.transform(seq, lambda e: e["v"]))
+        .withColumn("n_steps", F.size("x").cast("int"))
+        .drop("_bucket", "_item", "_halo", "_own")
     )
 
 

@@ -69,7 +69,8 @@ def test_sequences_equal_batch_windows(spark, sf001, scratch, landed):
     streamed = spark.read.parquet(path).select("event_id", "symbol", "n_steps", "x")
     rows = ticks.tick_returns(spark, sf001)
     rows = rows.withColumn("features", feature_vector(rows, model.feature_names))
-    batch = trailing_sequences(rows, "features", 20, chunk_rows=500).select("event_id", "symbol", "n_steps", "x")
+    # Minute buckets are sparse, so halos reach back over many buckets.
+    batch = trailing_sequences(rows, "features", 20, bucket=F.date_trunc("minute", "ts")).select("event_id", "symbol", "n_steps", "x")
     assert_same_rows(streamed, batch.toPandas(), ["event_id"], rel=1e-6)
 
 
