@@ -42,16 +42,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints and job tables.
 
     Read from the running context first, then from ``spark.checkpoint.dir``.
-    Raises when neither is set: a job must not invent a local folder.
+    When neither is set, job tables go under the session's warehouse folder
+    (``spark.sql.warehouse.dir``, also a cluster-named location); a job
+    never invents a machine-local temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, a cluster-wide mount) before running jobs that write tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+        root = f"{warehouse.rstrip('/')}/_marketflow_checkpoints"
     return root.rstrip("/")
 
 
