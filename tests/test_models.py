@@ -201,3 +201,17 @@ def test_per_group_training_is_independent_of_other_groups(spark):
     shared = three[three["group"] != "S2"].sort_values(["group", "epoch"]).reset_index(drop=True)
     np.testing.assert_array_equal(shared["loss"].to_numpy(), two.sort_values(["group", "epoch"])["loss"].to_numpy())
     assert len(three) == 15
+
+
+def test_saved_model_errors_and_comparison_follow_the_forecasts(spark, sf001):
+    from marketflow.plans import models
+
+    scored = models.regressor_forecasts(spark, sf001, (models.GRU_REGRESSOR, models.RNN_REGRESSOR)).toPandas()
+    got = {(r.model_id, r.split): r for r in models.saved_model_rmse(spark, sf001).collect()}
+    for mid in (models.GRU_REGRESSOR, models.RNN_REGRESSOR):
+        for split, part in scored.groupby("split"):
+            err = part["close"] - part[f"pred_{mid}"]
+            assert got[(mid, split)].n == len(part)
+            assert got[(mid, split)].rmse == pytest.approx(float(np.sqrt((err * err).mean())), rel=1e-9)
+    compared = models.compare_models(spark, sf001).toPandas()
+    assert len(compared) == int((scored["split"] == "train").sum())

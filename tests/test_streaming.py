@@ -114,3 +114,14 @@ def test_topic_messages_round_trip(spark, sf001):
     joined = parsed.select("m.event_id", F.col("m.return").alias("r")).join(returns, "event_id")
     assert joined.count() == returns.count()
     assert joined.where(F.abs(F.col("r") - F.col("return")) > 1e-12 * F.greatest(F.abs("return"), F.lit(1.0))).count() == 0
+
+
+@pytest.mark.parametrize("job,sql,key", [
+    (jobs.decode_ticks, ticks.DECODED_TICKS_SQL, ["partition", "offset"]),
+    (jobs.tick_rejects, ticks.TICK_REJECTS_SQL, ["partition", "offset"]),
+    (jobs.stream_features, ticks.STREAM_FEATURES_SQL, ["partition", "offset"]),
+    (jobs.dedupe_ticks, ticks.DEDUPED_TICKS_SQL, ["event_id"]),
+    (jobs.stream_returns, ticks.TICK_RETURNS_SQL, ["event_id"]),
+], ids=["decode", "rejects", "features", "dedupe", "returns"])
+def test_registered_stream_jobs_match_sql(spark, odd, job, sql, key):
+    check_against_sql(job(spark, odd), odd, sql, key)
