@@ -133,3 +133,14 @@ def test_format_metrics(spark):
     assert got["A"].sharpe_text == "0.54" and got["A"].mean_text == "0.00122"
     assert got["B"].sharpe_text == "-0.62" and got["B"].volatility_text == "0.03506"
     assert got["C"].sharpe_text == "n/a"
+
+
+def test_single_row_symbol_keeps_its_surface_rows(spark):
+    rows = [("ONE", day(2), 100.0, 0.9)] + [("A", day(d), 100.0 + d * (-1) ** d, 0.9 if d % 3 else 0.1) for d in range(2, 12)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    one = bt.sharpe_surface(df).where("symbol = 'ONE'").collect()
+    assert len(one) == 1600
+    assert all(r.n == 0 and r.mean_return is None and r.volatility is None and r.sharpe is None and not r.valid for r in one)
+    assert {r.symbol for r in bt.best_thresholds(bt.sharpe_surface(df)).collect()} == {"A"}
+    single = bt.backtest(df).where("symbol = 'ONE'").first()
+    assert single.n == 0 and single.sharpe is None
