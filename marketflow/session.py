@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Spark removes the checkpoint files it wrote once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One NumPy/BLAS thread per task: a Python task already owns one core,
     # and nested thread pools oversubscribe the executor.
     "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
