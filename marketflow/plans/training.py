@@ -36,7 +36,7 @@ REGRESSORS = {
     ),
 }
 GRU_CLASSIFIER = FitConfig(
-    arch="gru_classifier", hidden=128, layers=2, epochs=30, lr=9e-5, loss="bce", dropout=0.3, clip_norm=1.0
+    arch="gru_classifier", hidden=128, layers=2, epochs=30, lr=9e-5, loss="bce", dropout=0.3, layer_dropout=False, clip_norm=1.0
 )
 ATTENTION_CLASSIFIER = FitConfig(
     arch="gru_attention_classifier", hidden=128, layers=2, epochs=100, lr=1e-4, loss="bce_logit", dropout=0.3, clip_norm=1.0
