@@ -91,3 +91,15 @@ def test_log_loss_is_finite_at_certain_probabilities(spark):
     df = spark.createDataFrame([("A", 1, 0.0), ("A", 0, 1.0), ("A", 1, 1.0)], "symbol string, label int, prob double")
     r = evaluation.log_loss(df).first()
     assert r.n == 3 and r.log_loss == pytest.approx(200 / 3)
+
+
+def test_flatten_wide_bars_keeps_field_names(spark):
+    from marketflow.operators.frames import flatten_bars
+
+    wide = spark.createDataFrame(
+        [(dt.date(2024, 1, 2), 10.0, 5, None, None), (dt.date(2024, 1, 3), 11.0, None, 20.0, 7)],
+        "date date, close_AA double, volume_AA bigint, close_BB double, volume_BB bigint",
+    )
+    rows = sorted((r.symbol, r.date.day, r.close, r.volume) for r in flatten_bars(wide, ["AA", "BB"]).collect())
+    assert rows == [("AA", 2, 10.0, 5), ("AA", 3, 11.0, None), ("BB", 3, 20.0, 7)]
+    assert flatten_bars(wide, ["AA", "BB"]).columns == ["symbol", "date", "close", "volume"]
