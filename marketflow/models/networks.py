@@ -35,11 +35,12 @@ def softplus(x: np.ndarray) -> np.ndarray:
 # ---------------------------------------------------------------- one layer
 
 
-def layer_forward(cell: str, x: np.ndarray, w_ih, w_hh, b_ih, b_hh):
+def layer_forward(cell: str, x: np.ndarray, w_ih, w_hh, b_ih, b_hh, keep: bool = True):
     """Run one recurrent layer over time-major ``x`` [T, B, I] from a zero state.
 
     Returns the time-major outputs [T, B, H] and a cache for the backward
-    pass. Each step projects its own input, so memory stays per step.
+    pass (empty when ``keep`` is false, as in scoring). Each step projects
+    its own input, so memory stays per step.
     """
     t_len, b, _ = x.shape
     hidden = w_hh.shape[1]
@@ -52,14 +53,16 @@ def layer_forward(cell: str, x: np.ndarray, w_ih, w_hh, b_ih, b_hh):
         gh = h @ w_hh.T + b_hh
         if cell == "rnn":
             h_new = np.tanh(gi + gh)
-            steps.append((h, h_new))
+            if keep:
+                steps.append((h, h_new))
         elif cell == "gru":
             r = sigmoid(gi[:, :hidden] + gh[:, :hidden])
             z = sigmoid(gi[:, hidden : 2 * hidden] + gh[:, hidden : 2 * hidden])
             ghn = gh[:, 2 * hidden :]
             n = np.tanh(gi[:, 2 * hidden :] + r * ghn)
             h_new = (1.0 - z) * n + z * h
-            steps.append((h, r, z, n, ghn))
+            if keep:
+                steps.append((h, r, z, n, ghn))
         elif cell == "lstm":
             g_all = gi + gh
             i_g = sigmoid(g_all[:, :hidden])
@@ -69,7 +72,8 @@ def layer_forward(cell: str, x: np.ndarray, w_ih, w_hh, b_ih, b_hh):
             c_new = f_g * c + i_g * g_g
             tc = np.tanh(c_new)
             h_new = o_g * tc
-            steps.append((h, c, i_g, f_g, g_g, o_g, tc))
+            if keep:
+                steps.append((h, c, i_g, f_g, g_g, o_g, tc))
             c = c_new
         else:
             raise ValueError(f"unknown cell {cell!r}")
@@ -130,7 +134,7 @@ def layer_backward(cache, d_out: np.ndarray):
 # ------------------------------------------------------------------- stacks
 
 
-def stack_forward(params, cell: str, num_layers: int, x: np.ndarray, masks=None):
+def stack_forward(params, cell: str, num_layers: int, x: np.ndarray, masks=None, keep: bool = True):
     """Stacked layers over batch-major ``x`` [B, T, I]; returns [B, T, H].
 
     ``masks[k]`` (inverted dropout, [B, T, H]) applies to layer k's output.
@@ -146,6 +150,7 @@ def stack_forward(params, cell: str, num_layers: int, x: np.ndarray, masks=None)
             params[f"rnn.weight_hh_l{k}"],
             params[f"rnn.bias_ih_l{k}"],
             params[f"rnn.bias_hh_l{k}"],
+            keep,
         )
         mask = masks[k] if masks is not None and k < num_layers - 1 else None
         mask_tm = mask.transpose(1, 0, 2) if mask is not None else None
@@ -212,12 +217,13 @@ def conv_backward(xp, w, d_out):
     return dw, d_out.sum(axis=(0, 1))
 
 
-def forward(arch: str, params: dict, num_layers: int, x: np.ndarray, masks: dict | None = None):
+def forward(arch: str, params: dict, num_layers: int, x: np.ndarray, masks: dict | None = None, keep: bool = True):
     """Model output per sample and a cache for :func:`backward`.
 
     Regressors return the scaled forecast, the GRU classifier a probability,
     the attention classifier a logit. ``masks`` holds dropout masks when
-    training ("layers": per-layer [B, T, H], "head": [B, H]).
+    training ("layers": per-layer [B, T, H], "head": [B, H]); ``keep=False``
+    skips what only the backward pass needs.
     """
     cell = {"rnn_regressor": "rnn", "lstm_regressor": "lstm"}.get(arch, "gru")
     cache = {"arch": arch}
@@ -227,7 +233,7 @@ def forward(arch: str, params: dict, num_layers: int, x: np.ndarray, masks: dict
         cache["conv"] = (xp, pre)
         inp = np.maximum(pre, 0.0)
     layer_masks = masks.get("layers") if masks else None
-    seq, cache["stack"] = stack_forward(params, cell, num_layers, inp, layer_masks)
+    seq, cache["stack"] = stack_forward(params, cell, num_layers, inp, layer_masks, keep)
     head_mask = masks.get("head") if masks else None
     if arch in ("gru_regressor", "rnn_regressor", "lstm_regressor"):
         h = seq[:, -1, :]

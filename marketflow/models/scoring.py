@@ -85,7 +85,7 @@ def regressor_udf(spark: SparkSession, model: Model):
             arr, ok = stack_flat(x, width)
             out = np.full(len(x), np.nan)
             if ok.any():
-                y, _ = networks.forward(arch, params, layers, arr[ok])
+                y, _ = networks.forward(arch, params, layers, arr[ok], keep=False)
                 out[ok] = y
             yield pd.Series(out).where(ok, None)
 
@@ -118,7 +118,7 @@ def classifier_udf(spark: SparkSession, model: Model, cutoff: float = LIVE_CUTOF
             arr, ok = stack_flat(feats, model_width)
             logit = np.full(len(feats), np.nan)
             if ok.any():
-                z, _ = networks.forward(arch, params, layers, arr[ok])
+                z, _ = networks.forward(arch, params, layers, arr[ok], keep=False)
                 if arch == "gru_classifier":
                     z = np.log(z) - np.log1p(-z)
                 logit[ok] = z
@@ -164,7 +164,7 @@ def sequence_classifier_udf(spark: SparkSession, model: Model, cutoff: float = L
                 flat = seqs.iloc[idx].map(lambda v: np.concatenate([np.asarray(s, dtype=np.float64) if s is not None else np.full(width, np.nan) for s in v]))
                 arr, good = stack_flat(flat.reset_index(drop=True), width)
                 if good.any():
-                    z, _ = networks.forward(arch, params, layers, arr[good])
+                    z, _ = networks.forward(arch, params, layers, arr[good], keep=False)
                     if arch == "gru_classifier":
                         z = np.log(z) - np.log1p(-z)
                     logit[idx[good]] = z
