@@ -60,13 +60,20 @@ def run_events(
     close: bool = True,
     score: bool = True,
     max_files: int | None = None,
+    sequences: bool = False,
 ) -> str:
-    """Ordered, de-duplicated, (optionally scored) events into a Parquet table."""
+    """Ordered, de-duplicated, (optionally scored) events into a Parquet table.
+
+    ``sequences`` scores each tick over its trailing sequence instead of as
+    a single step.
+    """
 
     def start(clock_dir):
         valid = ticks.valid_ticks(ticks.decode_messages(_topic(spark, folder, glob, max_files)))
         events = live.order_events(valid, model.feature_names, clock=live.read_clock(spark, clock_dir))
-        if score:
+        if sequences:
+            events = live.with_sequence_scores(events, model, spark)
+        elif score:
             # Scoring needs one step per tick; the sequence column stays out of
             # the Arrow evaluation.
             events = live.with_scores(events.drop("x"), model, spark)
@@ -155,6 +162,13 @@ def stream_score(spark: SparkSession, base: str) -> DataFrame:
     return _events(spark, base, "stream_score", True).select("event_id", "symbol", "logit", "prob", "prediction")
 
 
+def stream_sequence_score(spark: SparkSession, base: str) -> DataFrame:
+    """Ticks scored as they become final, each over its trailing 20-step sequence."""
+    model = load(spark, base, LIVE_CLASSIFIER)
+    path = run_events(spark, base, new_run_dir(spark, "stream_sequence_score"), model, sequences=True)
+    return spark.read.parquet(path).select("event_id", "symbol", "n_steps", "logit", "prob", "prediction")
+
+
 def live_scoring(spark: SparkSession, base: str) -> DataFrame:
     model = load(spark, base, LIVE_CLASSIFIER)
     path = run_prediction_log(spark, base, new_run_dir(spark, "live_scoring"), model)

@@ -254,6 +254,14 @@ def order_events(
     return ordered.withColumn("ts", F.timestamp_micros("ts_us")).drop("ts_us")
 
 
+def with_sequence_scores(events: DataFrame, model: Model, spark: SparkSession) -> DataFrame:
+    """Add logit, prob and prediction from each tick's trailing sequence ``x``."""
+    score = scoring.sequence_classifier_udf(spark, model)
+    return events.select(
+        "event_id", "symbol", "ts", "n_steps", score(F.col("x")).alias("s")
+    ).select("event_id", "symbol", "ts", "n_steps", "s.logit", "s.prob", "s.prediction")
+
+
 def with_scores(events: DataFrame, model: Model, spark: SparkSession) -> DataFrame:
     """Add logit, prob and the live 0/1 prediction from the model's inputs."""
     score = scoring.classifier_udf(spark, model)

@@ -125,3 +125,9 @@ def test_topic_messages_round_trip(spark, sf001):
 ], ids=["decode", "rejects", "features", "dedupe", "returns"])
 def test_registered_stream_jobs_match_sql(spark, odd, job, sql, key):
     check_against_sql(job(spark, odd), odd, sql, key)
+
+
+def test_streamed_sequence_scores_equal_batch(spark, odd):
+    streamed = jobs.stream_sequence_score(spark, odd)
+    expected = models.sequence_score(spark, odd).toPandas()
+    assert_same_rows(streamed, expected, ["event_id"], rel=1e-9)
