@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,3 +177,36 @@ def sequence_classifier_udf(spark: SparkSession, model: Model, cutoff: float = L
             })
 
     return score
+
+
+def score_per_group(samples: DataFrame, tensors: DataFrame, arch: str, num_layers: int, width: int = 1, group: str = "symbol") -> DataFrame:
+    """Score each group's samples with that group's own model.
+
+    ``samples`` has ``group``, ``date`` and step arrays ``x``; ``tensors``
+    holds one model per group as (group, tensor, shape, values) rows. The two
+    are co-grouped, so each task sees one group's samples and one model's
+    weights; no model is broadcast to every worker.
+    """
+    s = samples.select(F.col(group).alias("group"), "date", F.flatten("x").cast("array<double>").alias("xf"))
+    t = tensors.select(F.col(group).alias("group"), "tensor", "shape", "values")
+    schema = T.StructType([
+        T.StructField("group", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("pred_scaled", T.DoubleType()),
+    ])
+
+    def run(sample_pdf: pd.DataFrame, tensor_pdf: pd.DataFrame) -> pd.DataFrame:
+        if not len(sample_pdf) or not len(tensor_pdf):
+            return pd.DataFrame({"group": [], "date": [], "pred_scaled": []})
+        params = {
+            r.tensor: np.asarray(r.values, dtype=np.float64).reshape([int(d) for d in r.shape])
+            for r in tensor_pdf.itertuples(index=False)
+        }
+        arr, ok = stack_flat(sample_pdf["xf"], width)
+        out = np.full(len(sample_pdf), np.nan)
+        if ok.any():
+            y, _ = networks.forward(arch, params, num_layers, arr[ok], keep=False)
+            out[ok] = y
+        return pd.DataFrame({"group": sample_pdf["group"], "date": sample_pdf["date"], "pred_scaled": pd.Series(out).where(ok, None)})
+
+    return s.groupBy("group").cogroup(t.groupBy("group")).applyInPandas(run, schema)

@@ -295,3 +295,48 @@ def fit_per_symbol(spark: SparkSession, base: str) -> DataFrame:
     finally:
         trained.unpersist()
     return spark.read.parquet(path)
+
+
+def per_symbol_rmse(spark: SparkSession, base: str) -> DataFrame:
+    """RMSE in price units of per-symbol GRU models against one pooled GRU.
+
+    Both are trained on the same training samples (same configuration and
+    initialisation); per-symbol models score their own symbol's samples
+    through a co-grouped pass, the pooled model through the broadcast
+    scorer. One row per (symbol, split).
+    """
+    out = new_run_dir(spark, "per_symbol_rmse")
+    paths = write_forecast_samples(spark, base, out)
+    samples = spark.read.parquet(paths["samples"])
+    cfg = REGRESSORS["gru"]
+    trained = fit_per_group(samples.where(F.col("split") == "train"), cfg, STEPS).persist()
+    try:
+        tensors = trained.where(F.col("tensor").isNotNull()).select(F.col("group").alias("symbol"), "tensor", "shape", "values")
+        tensor_path = write_table(tensors, f"{out}/per_symbol_tensors")
+    finally:
+        trained.unpersist()
+    own = scoring.score_per_group(samples, spark.read.parquet(tensor_path), cfg.arch, cfg.layers).select(
+        F.col("group").alias("symbol"), "date", F.col("pred_scaled").alias("own_scaled")
+    )
+    frame = training_frame(samples.where(F.col("split") == "train"), "y", partitions=_partitions(spark))
+    try:
+        pooled = fit_pooled(spark, frame, cfg, STEPS)
+    finally:
+        frame.unpersist()
+    pooled_udf = scoring.regressor_udf(spark, as_model("pooled", cfg, pooled, ["close"]))
+    scaler = spark.read.parquet(paths["scaler"])
+    cleaned = spark.read.parquet(paths["clean"]).select("symbol", "date", "close")
+    scored = (
+        samples.join(own, ["symbol", "date"])
+        .join(scaler, "symbol")
+        .join(cleaned, ["symbol", "date"])
+        .withColumn("own", features.invert_column("own_scaled"))
+        .withColumn("pooled", features.invert_column(pooled_udf(F.col("x"))))
+    )
+    own_err = F.col("close") - F.col("own")
+    pooled_err = F.col("close") - F.col("pooled")
+    return scored.groupBy("symbol", "split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg(own_err * own_err)).alias("per_symbol_rmse"),
+        F.sqrt(F.avg(pooled_err * pooled_err)).alias("pooled_rmse"),
+    )

@@ -215,3 +215,24 @@ def test_saved_model_errors_and_comparison_follow_the_forecasts(spark, sf001):
             assert got[(mid, split)].rmse == pytest.approx(float(np.sqrt((err * err).mean())), rel=1e-9)
     compared = models.compare_models(spark, sf001).toPandas()
     assert len(compared) == int((scored["split"] == "train").sum())
+
+
+def test_cogrouped_scoring_uses_each_groups_own_model(spark):
+    import datetime as dt
+
+    rng = np.random.default_rng(21)
+    models_by_group = {g: init_params("gru_regressor", 1, 4, 2, seed=s) for g, s in (("A", 1), ("B", 2))}
+    sample_rows, tensor_rows = [], []
+    for g in ("A", "B"):
+        for d in range(3):
+            sample_rows.append((g, dt.date(2024, 1, 1 + d), [[float(v)] for v in rng.normal(size=5)]))
+        for name, arr in models_by_group[g].items():
+            tensor_rows.append((g, name, list(arr.shape), [float(v) for v in arr.reshape(-1)]))
+    samples = spark.createDataFrame(sample_rows, "symbol string, date date, x array<array<float>>")
+    tensors = spark.createDataFrame(tensor_rows, "symbol string, tensor string, shape array<int>, values array<double>")
+    got = {(r.group, r.date): r.pred_scaled for r in scoring.score_per_group(samples, tensors, "gru_regressor", 2).collect()}
+    assert len(got) == 6
+    for g, d, x in sample_rows:
+        arr = np.array([[float(np.float32(v[0]))] for v in x])[None, :, :]
+        want, _ = networks.forward("gru_regressor", models_by_group[g], 2, arr)
+        assert got[(g, d)] == pytest.approx(float(want[0]), rel=1e-12)
