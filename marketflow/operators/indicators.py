@@ -217,3 +217,28 @@ def valuation_label(
     rich_n = hit(r > rich[0]) + hit(e > rich[1]) + hit(b > rich[2])
     cheap_n = hit(r < cheap[0]) + hit((e > 0) & (e < cheap[1])) + hit(b < cheap[2])
     return F.when(rich_n >= 2, "Overpriced").when(cheap_n >= 2, "Underpriced").otherwise("Fair")
+
+
+def rsi_rule_returns(
+    bars: DataFrame,
+    period: int = 14,
+    high: float = 70.0,
+    low: float = 30.0,
+    keys: Sequence[str] = ("symbol",),
+    order: str = "date",
+    price: str = "close",
+) -> DataFrame:
+    """Daily returns of trading the RSI zones.
+
+    Position +1 after an oversold day (buy), -1 after an overbought day
+    (sell), else flat; like the threshold rule, a day earns the market return
+    times the previous row's position, so no day trades on its own close.
+    """
+    with_rsi = with_rsi_simple(bars.select(*keys, order, price), period, keys, order, price)
+    r = F.col("rsi")
+    position = F.when(r < low, F.lit(1)).when(r > high, F.lit(-1)).otherwise(F.lit(0))
+    w = _w(keys, order)
+    market = safe_ratio(F.col(price), F.lag(price).over(w)) - F.lit(1.0)
+    return with_rsi.withColumn("position", position).select(
+        *keys, order, (market * F.lag("position").over(w)).alias("strategy_return")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.columns import SQRT_252, simple_return
+from marketflow.functions.columns import SQRT_252, annualised_sharpe, simple_return
 from marketflow.operators import cleaning, indicators
 from marketflow.operators.returns import series_window
 from marketflow.plans.bars import CLEAN_BARS_CTE, clean_closes
@@ -40,6 +40,17 @@ def price_rsi_table(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def rsi_strategy_sharpe(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol n, mean, volatility and Sharpe of trading the 14-period RSI zones."""
+    daily = indicators.rsi_rule_returns(clean_closes(spark, base), 14)
+    stats = daily.groupBy("symbol").agg(
+        F.count("strategy_return").alias("n"),
+        F.avg("strategy_return").alias("mean_return"),
+        F.stddev_samp("strategy_return").alias("volatility"),
+    )
+    return stats.withColumn("sharpe", annualised_sharpe("mean_return", "volatility"))
+
+
 def fundamentals_asof(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.fundamentals_asof(read_fundamentals(spark, base))
 
@@ -202,3 +213,16 @@ SELECT *,
        WHEN coalesce(rsi < 30, false)::INT + coalesce(pe > 0 AND pe < 10, false)::INT + coalesce(pb < 1, false)::INT >= 2 THEN 'Underpriced'
        ELSE 'Fair' END AS label
 FROM snap"""
+
+RSI_STRATEGY_SHARPE_SQL = f"""WITH {RSI_CTE},
+positioned AS (
+  SELECT symbol, date,
+         close / lag(close) OVER w - 1 AS market_return,
+         lag(CASE WHEN rsi < 30 THEN 1 WHEN rsi > 70 THEN -1 ELSE 0 END) OVER w AS prev_position
+  FROM rsi WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+stats AS (
+  SELECT symbol, count(sr) AS n, avg(sr) AS mean_return, stddev_samp(sr) AS volatility
+  FROM (SELECT symbol, market_return * prev_position AS sr FROM positioned) t GROUP BY symbol)
+SELECT symbol, n, mean_return, volatility,
+       CASE WHEN volatility > 0 THEN mean_return / volatility * sqrt(252) END AS sharpe
+FROM stats"""

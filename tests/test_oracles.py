@@ -35,6 +35,7 @@ CASES = [
     (indicators.moving_averages, indicators.MOVING_AVERAGES_SQL, ["symbol", "date"]),
     (indicators.crossover_signals, indicators.CROSSOVER_SIGNALS_SQL, ["symbol", "date"]),
     (indicators.price_rsi_table, indicators.PRICE_RSI_TABLE_SQL, ["symbol", "date"]),
+    (indicators.rsi_strategy_sharpe, indicators.RSI_STRATEGY_SHARPE_SQL, ["symbol"]),
     (indicators.fundamentals_asof, indicators.FUNDAMENTALS_ASOF_SQL, ["symbol", "report_date"]),
     (indicators.pe_ratio, indicators.PE_RATIO_SQL, ["symbol", "date"]),
     (indicators.pb_ratio, indicators.PB_RATIO_SQL, ["symbol", "date"]),
