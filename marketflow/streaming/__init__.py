@@ -1,0 +1 @@
+"""Structured Streaming: the live tick pipeline, bounded replays and payload intake."""
