@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from marketflow.operators import frames, news, sentiment
 from marketflow.plans.bars import CLEAN_BARS_CTE, clean_closes
@@ -77,6 +78,28 @@ def news_sentiment_daily(spark: SparkSession, base: str) -> DataFrame:
     return _with_bars(spark, base, sentiment.daily_mean(scored))
 
 
+def sentiment_return_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol, how the day's mean sentiment lines up with the next bar's return.
+
+    Daily sentiment (plain lexicon sum over the top articles) on trading days
+    is paired with the close-to-close return from that day to the symbol's
+    next clean bar; ``correlation`` is Pearson's r over those pairs, NULL
+    with fewer than three pairs or no variation.
+    """
+    daily = daily_sentiment(spark, base)
+    w = Window.partitionBy("symbol").orderBy("date")
+    bars = clean_closes(spark, base).select(
+        "symbol", "date", (F.try_divide(F.lead("close").over(w), F.col("close")) - F.lit(1.0)).alias("next_return")
+    )
+    pairs = daily.join(bars, ["symbol", "date"]).where(F.col("next_return").isNotNull())
+    stats = pairs.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.corr("sentiment", "next_return").alias("r"),
+    )
+    r = F.col("r")
+    return stats.select("symbol", "days", F.when((F.col("days") >= 3) & ~F.isnan(r), r).alias("correlation"))
+
+
 SCAN_NEWS_CTE = """
 scanned AS (
   SELECT fetch_id, CAST(pos AS INTEGER) AS pos, symbol, lang, fetched_at,
@@ -140,3 +163,16 @@ SELECT c.symbol, c.date, c.close, d.articles, d.sentiment
 FROM clean c LEFT JOIN daily d ON d.symbol = c.symbol AND d.date = c.date
 WHERE c.date BETWEEN DATE '2024-12-13' - INTERVAL 30 DAY AND DATE '2024-12-13'"""
 )
+
+SENTIMENT_RETURN_CORRELATION_SQL = (
+    f"WITH {DAILY_LEXICON_SUM_CTE},"
+    + CLEAN_BARS_CTE
+    + """,
+fwd AS (
+  SELECT symbol, date, lead(close) OVER (PARTITION BY symbol ORDER BY date) / close - 1 AS next_return FROM clean),
+pairs AS (
+  SELECT d.symbol, d.sentiment, f.next_return FROM daily d JOIN fwd f ON f.symbol = d.symbol AND f.date = d.date
+  WHERE f.next_return IS NOT NULL),
+stats AS (SELECT symbol, count(*) AS days, corr(sentiment, next_return) AS r FROM pairs GROUP BY symbol)
+SELECT symbol, days, CASE WHEN days >= 3 AND NOT isnan(r) THEN r END AS correlation FROM stats"""
+)

@@ -66,6 +66,7 @@ CASES = [
     (news.top_articles, news.TOP_ARTICLES_SQL, ["symbol", "url"]),
     (news.daily_sentiment, news.DAILY_SENTIMENT_SQL, ["symbol", "date"]),
     (news.join_sentiment, news.JOIN_SENTIMENT_SQL, ["symbol", "date"]),
+    (news.sentiment_return_correlation, news.SENTIMENT_RETURN_CORRELATION_SQL, ["symbol"]),
 ]
 
 
