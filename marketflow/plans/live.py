@@ -43,11 +43,15 @@ def _run_and_close(spark: SparkSession, out: str, start, close: bool) -> None:
     end-of-stream heartbeat only after that run, then run once more so the
     watermark passes every buffered tick."""
     clock_dir = _ensure_clock(spark, out)
-    for q in start(clock_dir):
+    with live.state_partitions(spark):
+        queries = start(clock_dir)
+    for q in queries:
         q.awaitTermination()
     if close:
         close_clock(spark, clock_dir)
-        for q in start(clock_dir):
+        with live.state_partitions(spark):
+            queries = start(clock_dir)
+        for q in queries:
             q.awaitTermination()
 
 

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -272,6 +273,24 @@ def with_scores(events: DataFrame, model: Model, spark: SparkSession) -> DataFra
 # -------------------------------------------------------------------- sinks
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start streaming queries with ``n`` state partitions (default: the
+    cluster's parallelism).
+
+    A stateful query fixes its partition count when it first starts and
+    keeps it in its checkpoint; each query runs on its own copy of the
+    session settings, so the session's value is restored right after start.
+    """
+    n = n or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def start_file_sink(df: DataFrame, fmt: str, path: str, checkpoint: str, partition_by: Sequence[str] = (), options: dict | None = None, available_now: bool = True):
     """An exactly-once file sink (append) with its own checkpoint."""
     writer = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
