@@ -60,3 +60,23 @@ def test_no_row_at_a_time_python_and_no_global_windows(spark, sf001):
         assert "BatchEvalPython" not in text, job.__name__
         assert "SinglePartition" not in text, job.__name__
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, job.__name__
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from marketflow.plans import indicators, ticks
+
+    def snapshot():
+        pe = indicators.pe_ratio(spark, sf001).select("symbol", "date", "pe")
+        instants = ticks.valid_ticks(spark, sf001).select("event_id", F.unix_micros("ts").alias("us"))
+        return sorted(map(tuple, pe.collect()), key=repr), sorted(map(tuple, instants.collect()))
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
