@@ -47,6 +47,11 @@ def backtest_fixed_thresholds(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def backtest_with_costs(spark: SparkSession, base: str) -> DataFrame:
+    """The 0.6 / 0.4 rule net of 10 basis points per unit of position change."""
+    return bt.backtest_with_costs(scores(spark, base), 0.6, 0.4, 10.0)
+
+
 def sharpe_surface(spark: SparkSession, base: str) -> DataFrame:
     return bt.sharpe_surface(scores(spark, base))
 
@@ -101,6 +106,21 @@ SELECT symbol, n, mean_return, volatility,
        CASE WHEN volatility > 0 THEN mean_return / volatility * sqrt(252) END AS sharpe
 FROM stats"""
 
+NET_OF_COSTS_SHARPE_SQL = f"""WITH {DAILY_RULE_CTE},
+net AS (
+  SELECT symbol, market_return * prev_signal AS sr,
+         abs(prev_signal - lag(prev_signal) OVER (PARTITION BY symbol ORDER BY date)) AS change
+  FROM daily),
+stats AS (
+  SELECT symbol, count(sr - coalesce(change, 0) * 0.001) AS n,
+         count(*) FILTER (WHERE change > 0) AS trades,
+         avg(sr - coalesce(change, 0) * 0.001) AS mean_return,
+         stddev_samp(sr - coalesce(change, 0) * 0.001) AS volatility
+  FROM net GROUP BY symbol)
+SELECT symbol, n, trades, mean_return, volatility,
+       CASE WHEN volatility > 0 THEN mean_return / volatility * sqrt(252) END AS sharpe
+FROM stats"""
+
 # Brute force over the 40 x 40 grid: every pair re-runs the rule.
 SHARPE_SURFACE_CTE = CLEAN_SCORES_CTE + """,
 grid AS (

@@ -12,6 +12,7 @@ CASES = [
     (backtest.previous_signal, backtest.PREVIOUS_SIGNAL_SQL, ["symbol", "date"]),
     (backtest.strategy_return, backtest.STRATEGY_RETURN_SQL, ["symbol", "date"]),
     (backtest.backtest_fixed_thresholds, backtest.SHARPE_AT_FIXED_THRESHOLDS_SQL, ["symbol"]),
+    (backtest.backtest_with_costs, backtest.NET_OF_COSTS_SHARPE_SQL, ["symbol"]),
     (backtest.sharpe_surface, backtest.SHARPE_SURFACE_SQL, ["symbol", "upper", "lower"]),
     (backtest.valid_candidates, backtest.VALID_CANDIDATES_SQL, ["symbol", "upper", "lower"]),
     (backtest.threshold_search_best, backtest.BEST_THRESHOLD_PAIR_SQL, ["symbol"]),
