@@ -133,3 +133,23 @@ def sequence_score(spark: SparkSession, base: str, steps: int = 20) -> DataFrame
     return seqs.select("event_id", "symbol", "n_steps", score(F.col("x")).alias("s")).select(
         "event_id", "symbol", "n_steps", "s.logit", "s.prob", "s.prediction"
     )
+
+
+def live_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Daily hit rates of the live classifier per symbol and UTC day.
+
+    Ticks that carry a target (the realised direction) are scored one step
+    at a time with the live rule; counts and accuracy, precision, recall and
+    F1 for class 1 follow per (symbol, day).
+    """
+    from marketflow.functions.columns import utc_date
+
+    model = load(spark, base, LIVE_CLASSIFIER)
+    rows = tick_features(spark, base, model).where(F.col("target").isNotNull())
+    score = scoring.classifier_udf(spark, model)
+    scored = rows.select(
+        "symbol", utc_date("ts").alias("date"), F.col("target").alias("label"), score(F.col("features")).alias("s")
+    ).where(F.col("s.prediction").isNotNull())
+    return evaluation.classification_metrics(
+        scored.select("symbol", "date", "label", F.col("s.prediction").alias("prediction")), ["symbol", "date"]
+    )

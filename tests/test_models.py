@@ -236,3 +236,22 @@ def test_cogrouped_scoring_uses_each_groups_own_model(spark):
         arr = np.array([[float(np.float32(v[0]))] for v in x])[None, :, :]
         want, _ = networks.forward("gru_regressor", models_by_group[g], 2, arr)
         assert got[(g, d)] == pytest.approx(float(want[0]), rel=1e-12)
+
+
+def test_live_accuracy_counts_match_scored_ticks(spark, odd):
+    from pyspark.sql import functions as F
+
+    from marketflow.functions.columns import utc_date
+    from marketflow.plans import models, ticks
+
+    preds = models.predict_classifier(spark, odd).select("event_id", "prediction")
+    targets = ticks.deduped_ticks(spark, odd).select("event_id", "symbol", utc_date("ts").alias("date"), "target")
+    joined = preds.join(targets, "event_id").where(F.col("target").isNotNull() & F.col("prediction").isNotNull())
+    want = {
+        (r.symbol, r.date): (r.tp, r.n)
+        for r in joined.groupBy("symbol", "date").agg(
+            F.count_if((F.col("target") == 1) & (F.col("prediction") == 1)).alias("tp"), F.count(F.lit(1)).alias("n")
+        ).collect()
+    }
+    got = {(r.symbol, r.date): (r.tp, r.tp + r.fp + r.fn + r.tn) for r in models.live_accuracy(spark, odd).collect()}
+    assert got == want
