@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketflow.functions.columns import binary_label as probability_rule
 from marketflow.operators import evaluation, features, indicators
 from marketflow.operators.returns import series_window
 from marketflow.plans.backtest import CLEAN_SCORES_CTE, scores
@@ -147,9 +148,8 @@ def classified_frame(spark: SparkSession, base: str) -> DataFrame:
 
 
 def binary_label(spark: SparkSession, base: str) -> DataFrame:
-    from marketflow.functions.columns import binary_label as rule
-
-    return scores(spark, base).select("symbol", "date", "pred_prob", rule("pred_prob").alias("prediction"))
+    """0/1 prediction per scored day by the evaluation rule (probability >= 0.5)."""
+    return scores(spark, base).select("symbol", "date", "pred_prob", probability_rule("pred_prob").alias("prediction"))
 
 
 def classified(spark: SparkSession, base: str) -> DataFrame:
