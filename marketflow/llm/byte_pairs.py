@@ -13,7 +13,6 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,8 +30,8 @@ SPLIT_PATTERN = r""" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Texts are encoded in groups of about this many characters, and a task
 # forgets its pieces when it holds so many.
-GROUP_CHARS = 8_000_000
-KNOWN_PIECES = 800_000
+GROUP_CHARS = 3_000_000
+KNOWN_PIECES = 400_000
 # Bits of a token id in the key of a pair.
 ID_BITS = 20
 
@@ -79,8 +78,8 @@ class MergeTable:
         return np.where((left >= 0) & (right >= 0) & (self.keys[at] == keys), self.made[at], -1)
 
 
-def replay_merges(pieces: list[bytes], table: MergeTable) -> list[list[int]]:
-    """Token ids of each piece: merges applied to all pieces together, in rank order.
+def replay_merges(pieces: list[bytes], table: MergeTable) -> list[bytes]:
+    """Token ids of each piece, as packed 32-bit numbers: merges applied to all pieces together, in rank order.
 
     All bytes lie in one array of parts, with a -1 around every piece;
     ``after`` and ``before`` link the parts that are left. ``places`` maps
@@ -140,12 +139,12 @@ def replay_merges(pieces: list[bytes], table: MergeTable) -> list[list[int]]:
         if len(later):
             note(later, np.full(len(later), rank))
     left = np.flatnonzero(parts >= 0)
-    ids, cuts = parts[left].tolist(), np.searchsorted(left, ends).tolist()
+    ids, cuts = parts[left].astype(np.int32).tobytes(), (4 * np.searchsorted(left, ends)).tolist()
     return [ids[start:end] for start, end in zip(cuts, cuts[1:], strict=False)]
 
 
 def encode_texts(
-    texts: list[str], pattern: regex.Pattern, ranks: dict[bytes, int], merges: MergeTable, known: dict[str, list[int]]
+    texts: list[str], pattern: regex.Pattern, ranks: dict[bytes, int], merges: MergeTable, known: dict[str, bytes]
 ) -> list[np.ndarray]:
     """Token ids of each text; ``known`` keeps the pieces encoded so far."""
     split = [pattern.findall(text) for text in texts]
@@ -153,30 +152,37 @@ def encode_texts(
     for piece in [piece for piece in set().union(*split) if piece not in known]:
         data = piece.encode("utf-8", "replace")
         if data in ranks:
-            known[piece] = [ranks[data]]
+            known[piece] = np.int32(ranks[data]).tobytes()
         else:
             new.append((piece, data))
     if new:
         for (piece, _), ids in zip(new, replay_merges([data for _, data in new], merges), strict=True):
             known[piece] = ids
-    return [np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32) for pieces in split]
+    return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in split]
 
 
-def encode(df: DataFrame, path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def token_bytes(ids: np.ndarray | None, tokens: dict[int, bytes]) -> bytes:
+    return b"" if ids is None else b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
+def encode(df: DataFrame, path: str, pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """``df`` with ``ids``, the token ids of ``text`` by the rank file at ``path``.
 
+    With ``decoded``, the bytes that the ids stand for follow in a column of
+    that name, made in the same pass, and ``text`` is left out.
+
     Special tokens are ordinary text. A null or empty text has no ids. An
     existing column ``ids`` is replaced; all others are kept.
     """
     name = rank_file(df.sparkSession, path)
-    kept = df.drop("ids")
+    kept = df.drop("ids", "decoded") if decoded else df.drop("ids")
     # White space as Unicode has it; without this, some control characters count too.
     compiled = pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(
         r"\s", r"\p{White_Space}")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         split, ranks, known = regex.compile(compiled), shipped_ranks(name), {}
-        merges = MergeTable(ranks)
+        merges, tokens = MergeTable(ranks), {rank: token for token, rank in ranks.items()}
         for batch in batches:
             texts = [text or "" for text in batch["text"]]
             start, size = 0, 0
@@ -187,10 +193,15 @@ def encode(df: DataFrame, path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
                         known.clear()
                     part = batch.iloc[start:end].copy()
                     part["ids"] = encode_texts(texts[start:end], split, ranks, merges, known)
+                    if decoded:
+                        part["decoded"] = [token_bytes(ids, tokens) for ids in part["ids"]]
+                        del part["text"]
                     yield part
                     start, size = end, 0
 
-    return kept.mapInPandas(run, StructType([*kept.schema, StructField("ids", ArrayType(IntegerType()))]))
+    fields = [field for field in kept.schema if not (decoded and field.name == "text")]
+    fields.append(StructField("ids", ArrayType(IntegerType())))
+    return kept.mapInPandas(run, StructType(fields + [StructField("decoded", BinaryType())] * decoded))
 
 
 def decode(df: DataFrame, path: str) -> DataFrame:
@@ -201,9 +212,7 @@ def decode(df: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = {rank: token for token, rank in shipped_ranks(name).items()}
         for batch in batches:
-            batch["decoded"] = [
-                b"" if ids is None else b"".join(map(tokens.__getitem__, ids.tolist())) for ids in batch["ids"]
-            ]
+            batch["decoded"] = [token_bytes(ids, tokens) for ids in batch["ids"]]
             yield batch
 
     return kept.mapInPandas(run, StructType([*kept.schema, StructField("decoded", BinaryType())]))
@@ -214,7 +223,7 @@ def token_digests(docs: DataFrame, path: str, keep_ids: bool = False) -> DataFra
 
     With ``keep_ids`` the token ids are returned too.
     """
-    coded = decode(encode(docs.select("doc_id", "text"), path).select("doc_id", "ids"), path)
+    coded = encode(docs.select("doc_id", "text"), path, decoded=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -102,7 +102,7 @@ def repeated_tokens(streams: list[np.ndarray]) -> list[np.ndarray]:
     rank = np.unique(joined, return_inverse=True)[1].astype(np.int64)
     width = 1
     for _ in range(RUN_DOUBLINGS):
-        following = np.append(rank[width:], np.arange(-width, 0))
+        following = np.append(rank[width:], np.arange(-min(width, len(rank)), 0))
         rank = np.unique(rank * (2 * len(rank) + 2) + following + width, return_inverse=True)[1].astype(np.int64)
         width *= 2
     pages = np.bincount(np.unique(np.column_stack([rank, page]), axis=0)[:, 0], minlength=rank.max() + 1)
