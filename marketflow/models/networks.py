@@ -39,17 +39,19 @@ def layer_forward(cell: str, x: np.ndarray, w_ih, w_hh, b_ih, b_hh, keep: bool =
     """Run one recurrent layer over time-major ``x`` [T, B, I] from a zero state.
 
     Returns the time-major outputs [T, B, H] and a cache for the backward
-    pass (empty when ``keep`` is false, as in scoring). Each step projects
-    its own input, so memory stays per step.
+    pass (empty when ``keep`` is false, as in scoring). Training projects the
+    inputs of all steps in one product; scoring projects each step's own, so
+    its memory stays per step. All arithmetic has the precision of ``x``.
     """
     t_len, b, _ = x.shape
     hidden = w_hh.shape[1]
-    h = np.zeros((b, hidden))
-    c = np.zeros((b, hidden))
-    out = np.empty((t_len, b, hidden))
+    h = np.zeros((b, hidden), x.dtype)
+    c = np.zeros((b, hidden), x.dtype)
+    out = np.empty((t_len, b, hidden), x.dtype)
     steps = []
+    projected = matmul3(x, w_ih.T) + b_ih if keep else None
     for t in range(t_len):
-        gi = x[t] @ w_ih.T + b_ih
+        gi = projected[t] if keep else x[t] @ w_ih.T + b_ih
         gh = h @ w_hh.T + b_hh
         if cell == "rnn":
             h_new = np.tanh(gi + gh)
@@ -90,10 +92,11 @@ def layer_backward(cache, d_out: np.ndarray):
     cell, x, w_ih, w_hh, steps = cache
     t_len, b, _ = x.shape
     hidden = w_hh.shape[1]
-    g = {"w_ih": np.zeros_like(w_ih), "w_hh": np.zeros_like(w_hh), "b_ih": np.zeros(w_ih.shape[0]), "b_hh": np.zeros(w_hh.shape[0])}
-    dx = np.empty_like(x)
-    dh_next = np.zeros((b, hidden))
-    dc_next = np.zeros((b, hidden))
+    # Gate gradients of all steps; each weight's gradient is one product of them after the loop.
+    d_in = np.empty((t_len, b, w_ih.shape[0]), x.dtype)
+    d_hidden = np.empty_like(d_in) if cell == "gru" else d_in
+    dh_next = np.zeros((b, hidden), x.dtype)
+    dc_next = np.zeros((b, hidden), x.dtype)
     for t in range(t_len - 1, -1, -1):
         dh = d_out[t] + dh_next
         if cell == "rnn":
@@ -120,15 +123,17 @@ def layer_backward(cache, d_out: np.ndarray):
             dgi = dgh = np.concatenate(
                 [di * i_g * (1 - i_g), df * f_g * (1 - f_g), dg * (1 - g_g * g_g), do * o_g * (1 - o_g)], axis=1
             )
-        g["w_ih"] += dgi.T @ x[t]
-        g["b_ih"] += dgi.sum(axis=0)
-        g["w_hh"] += dgh.T @ h_prev
-        g["b_hh"] += dgh.sum(axis=0)
-        dx[t] = dgi @ w_ih
+        d_in[t], d_hidden[t] = dgi, dgh
         dh_next = dgh @ w_hh
         if cell == "gru":
             dh_next = dh_next + dh * z
-    return dx, g
+    flat_in, flat_hidden = d_in.reshape(t_len * b, -1), d_hidden.reshape(t_len * b, -1)
+    previous = np.concatenate([step[0] for step in steps])
+    g = {
+        "w_ih": flat_in.T @ x.reshape(t_len * b, -1), "b_ih": flat_in.sum(axis=0),
+        "w_hh": flat_hidden.T @ previous, "b_hh": flat_hidden.sum(axis=0),
+    }
+    return matmul3(d_in, w_ih), g
 
 
 # ------------------------------------------------------------------- stacks
@@ -203,7 +208,7 @@ def conv_forward(x, w, b):
     """1-d convolution over time, width 3, padding 1: [B, T, I] -> [B, T, F]."""
     xp = np.pad(x, ((0, 0), (1, 1), (0, 0)))
     t_len = x.shape[1]
-    out = np.zeros((x.shape[0], t_len, w.shape[0])) + b
+    out = np.zeros((x.shape[0], t_len, w.shape[0]), x.dtype) + b
     for k in range(w.shape[2]):
         out += matmul3(np.ascontiguousarray(xp[:, k : k + t_len, :]), w[:, :, k].T)
     return out, xp

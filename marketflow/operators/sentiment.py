@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 # Whitespace in the Unicode sense (includes the no-break space).
 TOKEN_SPLIT = r"(?U)\s+"
-MAX_BROADCAST_LEXICON_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -42,10 +41,10 @@ class RuleWeights:
     alpha: float = 15.0  # normalisation: s / sqrt(s^2 + alpha)
 
 
-def _lexicon_side(lexicon: DataFrame) -> DataFrame:
-    """The lexicon, broadcast when its size is checked to be small."""
-    n = lexicon.count()
-    return F.broadcast(lexicon) if n <= MAX_BROADCAST_LEXICON_ROWS else lexicon
+def _lookup_key(token: Column, keys: Sequence[str]) -> Column:
+    """The token, or for an article's NULL element a value of its own that no
+    lexicon holds, so these rows spread over all tasks of the join."""
+    return F.coalesce(token, F.concat(F.lit("\x00"), F.xxhash64(*keys).cast("string")))
 
 
 def normalise(s: Column, alpha: float = 15.0) -> Column:
@@ -75,8 +74,8 @@ def lexicon_sum_score(
     """
     pieces = articles.select(
         *keys, *carry, F.explode(_with_sentinel(F.split(F.lower(F.col(text)), TOKEN_SPLIT))).alias("piece")
-    ).withColumn("token", F.regexp_replace("piece", r"[.,!?]+$", ""))
-    valence = _lexicon_side(lexicon.where(F.col("kind") == "valence").select("token", "weight"))
+    ).withColumn("token", _lookup_key(F.regexp_replace("piece", r"[.,!?]+$", ""), keys))
+    valence = lexicon.where(F.col("kind") == "valence").select("token", "weight")
     kept = pieces.join(valence, "token", "left").where(F.col("weight").isNotNull() | F.col("piece").isNull())
     sums = kept.groupBy(*keys).agg(
         F.coalesce(F.sum("weight"), F.lit(0.0)).alias("s"), *[F.any_value(c).alias(c) for c in carry]
@@ -129,9 +128,9 @@ def rule_score(
         "pos",
         "raw",
         (_is_caps(F.col("raw")) & F.col("mixed_case")).alias("caps"),
-        F.lower(F.when(F.length(stripped) > 0, stripped).otherwise(F.col("raw"))).alias("token"),
+        _lookup_key(F.lower(F.when(F.length(stripped) > 0, stripped).otherwise(F.col("raw"))), keys).alias("token"),
     )
-    entries = _lexicon_side(lexicon.select("token", "kind", "weight"))
+    entries = lexicon.select("token", "kind", "weight")
     matched = exploded.join(entries, "token", "left").where(F.col("kind").isNotNull() | F.col("raw").isNull())
 
     w = Window.partitionBy(*keys).orderBy("pos")
@@ -150,13 +149,14 @@ def rule_score(
     v = F.col("weight")
     sign = F.signum(v)
     v = v + F.when(F.col("caps"), sign * F.lit(weights.caps_boost)).otherwise(F.lit(0.0))
-    for k, damp in zip((1, 2, 3), weights.damping):
-        near = F.col(f"p{k}") >= F.col("pos") - k
-        booster = near & (F.col(f"k{k}") == "booster")
-        scalar = (F.col(f"w{k}") + F.when(F.col(f"c{k}"), F.lit(weights.caps_boost)).otherwise(F.lit(0.0))) * sign * F.lit(damp)
+    # The last three lexicon words include all that stand among the last three tokens.
+    for k in (1, 2, 3):
+        damp = F.get(F.array(*map(F.lit, weights.damping)), F.col("pos") - F.col(f"p{k}") - 1)
+        booster = damp.isNotNull() & (F.col(f"k{k}") == "booster")
+        scalar = (F.col(f"w{k}") + F.when(F.col(f"c{k}"), F.lit(weights.caps_boost)).otherwise(F.lit(0.0))) * sign * damp
         v = v + F.when(booster, scalar).otherwise(F.lit(0.0))
     for k in (1, 2, 3):
-        near = F.col(f"p{k}") >= F.col("pos") - k
+        near = F.col(f"p{k}") >= F.col("pos") - 3
         v = v * F.when(near & (F.col(f"k{k}") == "negator"), F.col(f"w{k}")).otherwise(F.lit(1.0))
     cpos = F.col("contrast_pos")
     v = v * (

@@ -58,11 +58,14 @@ def decode_messages(log: DataFrame) -> DataFrame:
 
     Reasons, in order: ``bad_json`` (not a JSON object, or no integer
     event_id), ``bad_symbol`` (empty after trimming), ``bad_timestamp``,
-    ``bad_close`` (missing, null, quoted or not > 0). Fields that fail to
+    ``bad_close`` (missing, null, quoted, not finite or not > 0). Fields that fail to
     convert read as NULL, so one bad field never hides the others.
     """
-    msg = F.from_json("value", MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = log.select("partition", "offset", "arrival_ts", "value", msg.alias("m"))
+    # As the only element of an array, so text after the object or a second object shows.
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    found = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(MESSAGE_SCHEMA), options)
+    parsed = log.select("partition", "offset", "arrival_ts", "value", found.alias("found")).select(
+        "partition", "offset", "arrival_ts", "value", F.when(F.size("found") == 1, F.get("found", F.lit(0))).alias("m"))
     symbol = F.upper(F.trim(F.col("m.symbol")))
     ts = parse_tick_time(F.col("m.timestamp"))
     close = F.col("m.Close")
@@ -70,7 +73,7 @@ def decode_messages(log: DataFrame) -> DataFrame:
         F.when(F.col("m.event_id").isNull(), F.lit("bad_json"))
         .when(F.coalesce(F.length(symbol), F.lit(0)) == 0, F.lit("bad_symbol"))
         .when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(close.isNull() | ~(close > 0), F.lit("bad_close"))
+        .when(close.isNull() | F.isnan(close) | ~((close > 0) & (close < float("inf"))), F.lit("bad_close"))
     )
     return parsed.select(
         "partition",

@@ -109,7 +109,7 @@ FROM stats"""
 NET_OF_COSTS_SHARPE_SQL = f"""WITH {DAILY_RULE_CTE},
 net AS (
   SELECT symbol, market_return * prev_signal AS sr,
-         abs(prev_signal - lag(prev_signal) OVER (PARTITION BY symbol ORDER BY date)) AS change
+         abs(prev_signal - coalesce(lag(prev_signal) OVER (PARTITION BY symbol ORDER BY date), 0)) AS change
   FROM daily),
 stats AS (
   SELECT symbol, count(sr - coalesce(change, 0) * 0.001) AS n,

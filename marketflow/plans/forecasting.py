@@ -14,7 +14,7 @@ from marketflow.functions.columns import binary_label as probability_rule
 from marketflow.operators import evaluation, features, indicators
 from marketflow.operators.returns import series_window
 from marketflow.plans.backtest import CLEAN_SCORES_CTE, scores
-from marketflow.plans.bars import CLEAN_BARS_CTE, clean_closes, write_clean_bars
+from marketflow.plans.bars import CLEAN_BARS_CTE, CLEAN_BARS_SCHEMA, clean_closes, write_clean_bars
 from marketflow.session import new_run_dir
 from marketflow.sources.sinks import write_table
 from marketflow.sources.tables import read_bars
@@ -99,7 +99,7 @@ def write_forecast_samples(spark: SparkSession, base: str, out_dir: str) -> dict
     deduplication is not recomputed and its lineage is cut.
     """
     clean_path, quarantine_path = write_clean_bars(spark, read_bars(spark, base), out_dir)
-    cleaned = spark.read.parquet(clean_path)
+    cleaned = spark.read.schema(CLEAN_BARS_SCHEMA).parquet(clean_path)
     scaler_path = write_table(features.minmax_fit(cleaned), f"{out_dir}/scaler")
     samples = forecast_frame(cleaned).select("symbol", "date", "x", "y", "split")
     samples_path = write_table(samples, f"{out_dir}/samples")

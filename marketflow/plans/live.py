@@ -18,6 +18,12 @@ TOPIC_FILE = "tick_log.parquet"
 
 
 def _topic(spark: SparkSession, folder: str, glob: str | None, max_files: int | None = None):
+    """The topic table, whether it is one file or a folder of part files."""
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{glob}") if glob else None
+    if table is not None:
+        store = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if store.exists(table) and store.getFileStatus(table).isDirectory():
+            return live.read_topic(spark, f"{folder}/{glob}", None, max_files)
     return live.read_topic(spark, folder, glob, max_files)
 
 

@@ -8,6 +8,7 @@ Each job writes what it trains beside its outputs: a ``model_specs`` row and
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from marketflow.models import scoring
 from marketflow.models.training import FitConfig, FitResult, fit_per_group, fit_pooled, training_frame
 from marketflow.models.weights import Model
 from marketflow.operators import evaluation, features
-from marketflow.plans.bars import clean_closes
+from marketflow.plans.bars import CLEAN_BARS_SCHEMA, clean_closes
 from marketflow.plans.forecasting import LOOKBACK, direction_frame, write_forecast_samples
 from marketflow.session import new_run_dir
 from marketflow.sources.sinks import write_table
@@ -42,6 +43,12 @@ ATTENTION_CLASSIFIER = FitConfig(
     arch="gru_attention_classifier", hidden=128, layers=2, epochs=100, lr=1e-4, loss="bce_logit", dropout=0.3, clip_norm=1.0
 )
 
+
+def _fit(spark: SparkSession, frame: DataFrame, cfg: FitConfig) -> FitResult:
+    """Pooled training in 32-bit arithmetic, which halves its time."""
+    return fit_pooled(spark, frame, replace(cfg, precision="float32"), STEPS)
+
+
 TENSOR_SCHEMA = T.StructType(list(schemas.MODEL_TENSORS.fields))
 
 
@@ -102,7 +109,7 @@ def fit_regressor(spark: SparkSession, base: str, name: str) -> DataFrame:
     _, frame = _forecast_training(spark, base, out)
     cfg = REGRESSORS[name]
     try:
-        res = fit_pooled(spark, frame, cfg, STEPS)
+        res = _fit(spark, frame, cfg)
     finally:
         frame.unpersist()
     save_models(spark, out, [(f"close_{name}", cfg, res, ["close"], "scaled_close", None)])
@@ -132,7 +139,7 @@ def _train_regressors(spark: SparkSession, base: str, out: str):
     results = {}
     try:
         for name, cfg in REGRESSORS.items():
-            results[name] = fit_pooled(spark, frame, cfg, STEPS)
+            results[name] = _fit(spark, frame, cfg)
     finally:
         frame.unpersist()
     save_models(spark, out, [(f"close_{n}", REGRESSORS[n], r, ["close"], "scaled_close", None) for n, r in results.items()])
@@ -161,7 +168,7 @@ def forecast_train_eval(spark: SparkSession, base: str) -> DataFrame:
     out = new_run_dir(spark, "forecast_train_eval")
     samples, results = _train_regressors(spark, base, out)
     scaler = spark.read.parquet(f"{out}/scaler")
-    cleaned = spark.read.parquet(f"{out}/clean_bars")
+    cleaned = spark.read.schema(CLEAN_BARS_SCHEMA).parquet(f"{out}/clean_bars")
     scored = samples.join(scaler, "symbol").join(cleaned.select("symbol", "date", "close"), ["symbol", "date"])
     cols = []
     for name, res in results.items():
@@ -206,7 +213,7 @@ def _fit_classifier(spark: SparkSession, frame: DataFrame, which: str) -> tuple[
         if pw is None:
             return None
         cfg = FitConfig(**{**ATTENTION_CLASSIFIER.__dict__, "pos_weight": pw})
-    return cfg, fit_pooled(spark, frame, cfg, STEPS)
+    return cfg, _fit(spark, frame, cfg)
 
 
 def _fit_classifier_job(spark: SparkSession, base: str, which: str) -> DataFrame:
@@ -320,12 +327,12 @@ def per_symbol_rmse(spark: SparkSession, base: str) -> DataFrame:
     )
     frame = training_frame(samples.where(F.col("split") == "train"), "y", partitions=_partitions(spark))
     try:
-        pooled = fit_pooled(spark, frame, cfg, STEPS)
+        pooled = _fit(spark, frame, cfg)
     finally:
         frame.unpersist()
     pooled_udf = scoring.regressor_udf(spark, as_model("pooled", cfg, pooled, ["close"]))
     scaler = spark.read.parquet(paths["scaler"])
-    cleaned = spark.read.parquet(paths["clean"]).select("symbol", "date", "close")
+    cleaned = spark.read.schema(CLEAN_BARS_SCHEMA).parquet(paths["clean"]).select("symbol", "date", "close")
     scored = (
         samples.join(own, ["symbol", "date"])
         .join(scaler, "symbol")

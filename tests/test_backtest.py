@@ -148,6 +148,6 @@ def test_single_row_symbol_keeps_its_surface_rows(spark):
 
 def test_costs_on_the_worked_example(spark):
     r = bt.backtest_with_costs(worked_example(spark), 0.6, 0.4, 10.0).first()
-    # Positions held: -, 1, -1, 0, 0, -1 -> changes of 2, 1 and 1 units.
-    assert r.n == 5 and r.trades == 3
-    assert r.mean_return == pytest.approx((0.1 + 0.098 - 0.001 + 0.0 - 0.101) / 5, abs=1e-12)
+    # Positions held: -, 1, -1, 0, 0, -1 -> changes of 1, 2, 1 and 1 units.
+    assert r.n == 5 and r.trades == 4
+    assert r.mean_return == pytest.approx((0.099 + 0.098 - 0.001 + 0.0 - 0.101) / 5, abs=1e-12)

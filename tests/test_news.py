@@ -121,3 +121,14 @@ def test_csv_and_local_frames_round_trip(spark, scratch):
         ("A", dt.date(2024, 1, 2), 100.0, 0.7),
         ("A", dt.date(2024, 1, 3), 101.5, None),
     ]
+
+
+def test_negators_and_boosters_count_by_their_real_distance(spark):
+    lexicon = spark.createDataFrame(
+        [("strong", "valence", 2.0), ("not", "negator", -0.74), ("really", "booster", 0.3)], "token string, kind string, weight double")
+    texts = ["strong", "not a strong", "not a really strong", "really strong", "really a strong", "not one of all strong"]
+    articles = spark.createDataFrame([("A", str(i), t) for i, t in enumerate(texts)], "symbol string, url string, text string")
+    got = {int(r.url): r.score for r in sentiment.rule_score(articles, lexicon).collect()}
+    squash = lambda s: s / (s * s + 15) ** 0.5
+    want = [2.0, -1.48, -0.74 * 2.3, 2.3, 2 + 0.3 * 0.95, 2.0]
+    assert [got[i] for i in range(6)] == pytest.approx([squash(s) for s in want])

@@ -85,3 +85,23 @@ def test_streamed_returns_across_batches(spark, scratch):
     assert [r["return"] for r in rows] == pytest.approx([0.0, 0.1, -0.1])
     assert [r.copies for r in rows] == [2, 1, 1]
     assert [r.n_steps for r in rows] == [1, 2, 3]
+
+
+def test_malformed_messages_are_rejected(spark):
+    """Deliberately corrupted messages: bare and quoted non-numbers, single quotes, trailing text, two objects."""
+    good = message(1, "QXRT", "2024-12-02T14:30:00Z", 10.0)
+    bad = [
+        good.replace("10.0", "NaN"), good.replace("10.0", "Infinity"), good.replace("10.0", '"NaN"'),
+        good.replace("10.0", '"Infinity"'), good.replace('"', "'"), good + " tail", good + good, good + "," + good,
+    ]
+    decoded = ticks.decode_messages(log_frame(spark, [good, *bad]))
+    assert ticks.valid_ticks(decoded).count() == 1
+    assert ticks.rejected_ticks(decoded).count() == len(bad)
+
+
+def test_topic_of_one_file_or_many_reads_alike(spark, sf0001, scratch):
+    table = spark.read.parquet(os.path.join(sf0001, "tick_log.parquet")).limit(300)
+    folder = os.path.join(scratch, "topic-of-many-files")
+    table.repartition(3).write.parquet(os.path.join(folder, "tick_log.parquet"))
+    out = jobs.run_decoder(spark, folder, os.path.join(scratch, "decoded-many"))
+    assert spark.read.parquet(out).count() == 300
