@@ -37,10 +37,11 @@ def annualised_sharpe(mean: str | Column, vol: str | Column, periods: int = 252)
     return F.when(vol > 0, col(mean) / vol * F.lit(math.sqrt(periods)))
 
 
-def threshold_signal(prob: str | Column, upper: float = 0.6, lower: float = 0.4) -> Column:
+def threshold_signal(prob: str | Column, upper: float | Column = 0.6, lower: float | Column = 0.4) -> Column:
     """Long (1) above ``upper``, short (-1) below ``lower``, else flat (0).
 
-    Both tests are strict; a NULL probability is flat.
+    Both tests are strict; a NULL probability is flat. Thresholds may be
+    numbers or columns.
     """
     p = col(prob)
     return (

@@ -139,43 +139,53 @@ def layer_backward(cache, d_out: np.ndarray):
 # ------------------------------------------------------------------- stacks
 
 
+def layer_weights(params: dict, k: int, direction: str = "") -> list[np.ndarray]:
+    return [params[f"rnn.{name}_l{k}{direction}"] for name in ("weight_ih", "weight_hh", "bias_ih", "bias_hh")]
+
+
 def stack_forward(params, cell: str, num_layers: int, x: np.ndarray, masks=None, keep: bool = True):
     """Stacked layers over batch-major ``x`` [B, T, I]; returns [B, T, H].
 
     ``masks[k]`` (inverted dropout, [B, T, H]) applies to layer k's output.
-    The layers run time-major; only views are transposed at the ends.
+    The layers run time-major; only views are transposed at the ends. A layer
+    with ``_reverse`` weights also runs from the last step to the first and
+    passes on both outputs, forward first.
     """
     caches = []
     inp = np.ascontiguousarray(x.transpose(1, 0, 2))
     for k in range(num_layers):
-        out, cache = layer_forward(
-            cell,
-            inp,
-            params[f"rnn.weight_ih_l{k}"],
-            params[f"rnn.weight_hh_l{k}"],
-            params[f"rnn.bias_ih_l{k}"],
-            params[f"rnn.bias_hh_l{k}"],
-            keep,
-        )
+        out, cache = layer_forward(cell, inp, *layer_weights(params, k), keep)
+        back_cache = None
+        if f"rnn.weight_ih_l{k}_reverse" in params:
+            back, back_cache = layer_forward(cell, inp[::-1], *layer_weights(params, k, "_reverse"), keep)
+            out = np.concatenate([out, back[::-1]], axis=2)
         mask = masks[k] if masks is not None and k < num_layers - 1 else None
         mask_tm = mask.transpose(1, 0, 2) if mask is not None else None
-        caches.append((cache, mask_tm))
+        caches.append((cache, back_cache, mask_tm))
         inp = out * mask_tm if mask_tm is not None else out
     return inp.transpose(1, 0, 2), caches
 
 
+def keep_layer_gradients(grads: dict, k: int, g: dict, direction: str = "") -> None:
+    grads[f"rnn.weight_ih_l{k}{direction}"] = g["w_ih"]
+    grads[f"rnn.weight_hh_l{k}{direction}"] = g["w_hh"]
+    grads[f"rnn.bias_ih_l{k}{direction}"] = g["b_ih"]
+    grads[f"rnn.bias_hh_l{k}{direction}"] = g["b_hh"]
+
+
 def stack_backward(caches, d_top: np.ndarray, grads: dict):
     """Backward through the stack; ``d_top`` and the result are batch-major."""
     d = np.ascontiguousarray(d_top.transpose(1, 0, 2))
     for k in range(len(caches) - 1, -1, -1):
-        cache, mask = caches[k]
-        if mask is not None:
-            d = d * mask
-        d, g = layer_backward(cache, d)
-        grads[f"rnn.weight_ih_l{k}"] = g["w_ih"]
-        grads[f"rnn.weight_hh_l{k}"] = g["w_hh"]
-        grads[f"rnn.bias_ih_l{k}"] = g["b_ih"]
-        grads[f"rnn.bias_hh_l{k}"] = g["b_hh"]
+        cache, back_cache, mask = caches[k]
+        top = d * mask if mask is not None else d
+        hidden = cache[3].shape[1]
+        d, g = layer_backward(cache, top[:, :, :hidden])
+        keep_layer_gradients(grads, k, g)
+        if back_cache is not None:
+            d_back, g = layer_backward(back_cache, top[::-1, :, hidden:])
+            keep_layer_gradients(grads, k, g, "_reverse")
+            d = d + d_back[::-1]
     return d.transpose(1, 0, 2)
 
 

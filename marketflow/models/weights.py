@@ -32,21 +32,23 @@ def expected_tensors(specs: DataFrame) -> DataFrame:
     """
     gates = F.when(F.col("arch").startswith("lstm"), 4).when(F.col("arch").startswith("rnn"), 1).otherwise(3)
     h = F.col("hidden_size")
-    layer_in = F.when(F.col("k") == 0, F.col("rnn_input")).otherwise(h)
+    directions = F.when(F.col("bidirectional"), 2).otherwise(1)
+    layer_in = F.when(F.col("k") == 0, F.col("rnn_input")).otherwise(h * F.size("ends"))
     per_layer = specs.select(
         "model_id",
         "arch",
         "hidden_size",
         gates.alias("g"),
         F.when(F.col("arch") == "conv_gru_regressor", F.lit(16)).otherwise(F.col("input_size")).alias("rnn_input"),
+        F.slice(F.array(F.lit(""), F.lit("_reverse")), F.lit(1), directions).alias("ends"),
         F.explode(F.sequence(F.lit(0), F.col("num_layers") - 1)).alias("k"),
-    )
+    ).withColumn("end", F.explode("ends"))
     gh = F.col("g") * h
 
     def row(name, *dims):
         return F.struct(name.alias("tensor"), F.array(*[d.cast("int") for d in dims]).alias("shape"))
 
-    k = F.col("k").cast("string")
+    k = F.concat(F.col("k").cast("string"), "end")
     layer_rows = per_layer.select(
         "model_id",
         F.inline(
@@ -59,6 +61,7 @@ def expected_tensors(specs: DataFrame) -> DataFrame:
         ),
     )
     one = F.lit(1)
+    h = h * directions
     arch = F.col("arch")
     extras = specs.select(
         "model_id",

@@ -153,6 +153,18 @@ def profile_samples(samples: DataFrame, keys: Sequence[str] = ("symbol",)) -> Da
     )
 
 
+def with_train_range(df: DataFrame, keys: Sequence[str] = ("symbol",), order: str = "date", value: str = "close") -> DataFrame:
+    """Add ``lo`` and ``hi`` of the rows up to the series' last one whose ``split`` is 'train'.
+
+    The test period stays unseen, so its scaled values may leave [-1, 1].
+    Series without a 'train' row get NULLs.
+    """
+    whole = Window.partitionBy(*keys)
+    seen = F.when(F.col(order) <= F.col("_last_train"), F.col(value))
+    with_last = df.withColumn("_last_train", F.max(F.when(F.col("split") == "train", F.col(order))).over(whole))
+    return with_last.withColumn("lo", F.min(seen).over(whole)).withColumn("hi", F.max(seen).over(whole)).drop("_last_train")
+
+
 def with_range(df: DataFrame, keys: Sequence[str] = ("symbol",), value: str = "close") -> DataFrame:
     """Add the series' ``lo`` and ``hi`` as window aggregates.
 

@@ -64,6 +64,16 @@ def threshold_search_best(spark: SparkSession, base: str) -> DataFrame:
     return bt.best_thresholds(sharpe_surface(spark, base))
 
 
+def threshold_holdout(spark: SparkSession, base: str) -> DataFrame:
+    """Thresholds tuned on each symbol's first four fifths of scores, measured on the last fifth."""
+    return bt.threshold_holdout(scores(spark, base))
+
+
+def portfolio_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Daily return and growth of an equally weighted portfolio under the 0.6 / 0.4 rule."""
+    return bt.portfolio(bt.with_strategy_returns(scores(spark, base)))
+
+
 def format_metrics(spark: SparkSession, base: str) -> DataFrame:
     return bt.format_metrics(bt.backtest(scores(spark, base), 0.6, 0.4))
 
@@ -154,3 +164,37 @@ tied AS (
   FROM surface s JOIN top t ON s.symbol = t.symbol
   WHERE s.valid AND s.sharpe >= t.top - abs(t.top) * 1e-9)
 SELECT symbol, upper, lower, sharpe FROM tied WHERE rn = 1"""
+
+PORTFOLIO_SQL = f"""WITH {DAILY_RULE_CTE},
+means AS (
+  SELECT date, count(*) AS symbols, avg(market_return * prev_signal) AS portfolio_return
+  FROM daily WHERE market_return * prev_signal IS NOT NULL GROUP BY date)
+SELECT date, symbols, portfolio_return, product(1 + portfolio_return) OVER (ORDER BY date) AS growth FROM means"""
+
+# The surface over the tuning rows alone, then the chosen pair on the held-out rows.
+THRESHOLD_HOLDOUT_SQL = f"""WITH {CLEAN_SCORES_CTE},
+placed AS (
+  SELECT symbol, date, close / NULLIF(lag(close) OVER w, 0) - 1 AS r, lag(pred_prob) OVER w AS pp,
+         row_number() OVER w > count(*) OVER (PARTITION BY symbol) - round(0.2 * count(*) OVER (PARTITION BY symbol)) AS test
+  FROM scores WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+grid AS (
+  SELECT CAST(u.range AS DOUBLE) / 100 AS upper, CAST(l.range AS DOUBLE) / 100 AS lower
+  FROM range(50, 90) u, range(10, 50) l),
+pairs AS (
+  SELECT symbol, test, upper, lower, r * CASE WHEN pp > upper THEN 1 WHEN pp < lower THEN -1 ELSE 0 END AS sr
+  FROM placed, grid),
+tuning AS (
+  SELECT symbol, upper, lower, avg(sr) / stddev_samp(sr) * sqrt(252) AS sharpe
+  FROM pairs WHERE NOT test GROUP BY symbol, upper, lower HAVING stddev_samp(sr) > 0),
+best AS (
+  SELECT symbol, upper, lower, sharpe FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY upper, lower) AS rn
+    FROM (SELECT *, max(sharpe) OVER (PARTITION BY symbol) AS top FROM tuning) t
+    WHERE sharpe >= top - abs(top) * 1e-9) c
+  WHERE rn = 1),
+stats AS (
+  SELECT b.symbol, b.upper, b.lower, b.sharpe AS tuned_sharpe, count(p.sr) AS n, avg(p.sr) AS mean_return,
+         stddev_samp(p.sr) AS volatility
+  FROM best b LEFT JOIN pairs p ON p.symbol = b.symbol AND p.upper = b.upper AND p.lower = b.lower AND p.test
+  GROUP BY ALL)
+SELECT *, CASE WHEN volatility > 0 THEN mean_return / volatility * sqrt(252) END AS sharpe FROM stats"""

@@ -164,6 +164,15 @@ def stream_returns(spark: SparkSession, base: str) -> DataFrame:
     return _events(spark, base, "stream_returns", False).select("event_id", "symbol", "ts", "close", "return")
 
 
+def stream_minute_bars(spark: SparkSession, base: str) -> DataFrame:
+    """One-minute bars from the events that the stream has made final.
+
+    The stream removes copies and keeps each event once across restarts; the
+    bars are an aggregate of its table, so they may be rebuilt at any time.
+    """
+    return ticks.minute_bars(_events(spark, base, "stream_minute_bars", False))
+
+
 def stream_sequences(spark: SparkSession, base: str) -> DataFrame:
     return _events(spark, base, "stream_sequences", False).select("event_id", "symbol", "n_steps", "x")
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketflow.functions.columns import utc_date
+from marketflow.functions.columns import binary_label, utc_date
 from marketflow.models import scoring, weights
 from marketflow.operators import evaluation, features, ticks
 from marketflow.plans.bars import clean_closes
 from marketflow.plans.forecasting import LOOKBACK, TEST_SHARE, forecast_frame, scaled_bars
 from marketflow.plans.ticks import tick_returns
-from marketflow.sources.tables import read_model_specs, read_model_tensors
+from marketflow.sources.tables import read_model_specs, read_model_tensors, read_table
 
 GRU_REGRESSOR = "close_gru_v1"
 RNN_REGRESSOR = "close_rnn_v1"
@@ -99,6 +101,86 @@ def compare_models(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def next_close_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Each symbol's next, not yet known close, forecast from its latest bars.
+
+    Symbols with fewer bars than a sample has steps give no row.
+    """
+    steps = LOOKBACK - 1
+    newest = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    latest = scaled_bars(clean_closes(spark, base)).withColumn("age", F.row_number().over(newest)).where(F.col("age") <= steps)
+    samples = latest.groupBy("symbol", "lo", "hi").agg(
+        F.max("date").alias("last_date"), F.max_by("close", "date").alias("last_close"),
+        F.array_sort(F.collect_list(F.struct("date", F.col("scaled").cast("float").alias("v")))).alias("rows"),
+    ).where(F.size("rows") == steps).withColumn("x", F.transform("rows", lambda row: F.array(row["v"])))
+    ids = (GRU_REGRESSOR, RNN_REGRESSOR)
+    scored = samples.select("*", *[scoring.regressor_udf(spark, load(spark, base, m))(F.col("x")).alias(m) for m in ids])
+    forecasts = [F.struct(F.lit(m).alias("model_id"), "last_date", "last_close", features.invert_column(m).alias("pred")) for m in ids]
+    return scored.select("symbol", F.inline(F.array(*forecasts)))
+
+
+def scaler_leak_check(spark: SparkSession, base: str) -> DataFrame:
+    """Test error of the saved regressors with the scaler fitted on all bars and on the training period alone."""
+    steps = features.with_forecast_steps(scaled_bars(clean_closes(spark, base)), LOOKBACK)
+    marked = features.with_split(steps, TEST_SHARE, flag="is_sample").select(
+        "symbol", "date", "close", "split", F.struct("lo", "hi", "x").alias("full"))
+    ranged = features.with_train_range(marked).withColumn("scaled", features.scale_column("close"))
+    frame = features.with_forecast_steps(ranged, LOOKBACK).where(F.col("split") == "test")
+    errors = []
+    for model_id in (GRU_REGRESSOR, RNN_REGRESSOR):
+        udf = scoring.regressor_udf(spark, load(spark, base, model_id))
+        frame = frame.withColumn(f"train_{model_id}", udf(F.col("x"))).withColumn(f"full_{model_id}", udf(F.col("full.x")))
+        errors.append(F.struct(
+            F.lit(model_id).alias("model_id"),
+            (features.invert_column(f"train_{model_id}") - F.col("close")).alias("train"),
+            F.col(f"full_{model_id}").alias("full_scaled")))
+    long = frame.select("symbol", "close", F.col("full.lo").alias("lo"), F.col("full.hi").alias("hi"), F.inline(F.array(*errors)))
+    full = features.invert_column("full_scaled") - F.col("close")
+    return long.groupBy("model_id", "symbol").agg(
+        F.count("*").alias("n"), F.sqrt(F.avg(full * full)).alias("rmse_full"),
+        F.sqrt(F.avg(F.col("train") * F.col("train"))).alias("rmse_train"))
+
+
+def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    """Every model saved by a training run with its test metrics.
+
+    Regressors forecast all test samples; classifiers score every labelled
+    tick that has all their features, with the label 1 from a probability of
+    one half. All models of a kind are scored in one pass over its rows.
+    """
+    specs, tensors = read_table(spark, base, "run_specs"), read_table(spark, base, "run_tensors")
+    saved = [weights.load_model(specs, tensors, row["model_id"]) for row in specs.select("model_id").collect()]
+    regressors = [m for m in saved if m.arch.endswith("regressor")]
+    classifiers = [m for m in saved if m.arch.endswith("classifier")]
+    metrics = []
+    if regressors:
+        frame = forecast_frame(clean_closes(spark, base)).where(F.col("split") == "test")
+        scored = frame.select("close", "lo", "hi", *[
+            scoring.regressor_udf(spark, m)(F.col("x")).alias(f"m{i}") for i, m in enumerate(regressors)])
+        long = scored.select(F.col("close").alias("actual"), F.inline(F.array(*[
+            F.struct(F.lit(m.model_id).alias("model_id"), features.invert_column(f"m{i}").alias("pred"))
+            for i, m in enumerate(regressors)])))
+        metrics.append(evaluation.rmse(long, ["model_id"]))
+    if classifiers:
+        ticked = tick_returns(spark, base).where(F.col("target").isin(0, 1))
+        scored = ticked.select(F.col("target").alias("label"), *[
+            scoring.classifier_udf(spark, m)(ticks.feature_vector(ticked, m.feature_names)).alias(f"m{i}")
+            for i, m in enumerate(classifiers)])
+        long = scored.select("label", F.inline(F.array(*[
+            F.struct(F.lit(m.model_id).alias("model_id"), binary_label(F.col(f"m{i}.prob")).alias("prediction"))
+            for i, m in enumerate(classifiers)]))).where(F.col("prediction").isNotNull())
+        cells = evaluation.classification_metrics(long, ["model_id"])
+        metrics.append(cells.select("model_id", (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n"), "accuracy", "f1"))
+    board = specs.select("run_id", "model_id", "arch")
+    if not metrics:
+        metrics = [spark.createDataFrame([], "model_id string, n long")]
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), metrics)
+    for column in {"rmse", "accuracy", "f1"} - set(found.columns):
+        found = found.withColumn(column, F.lit(None).cast("double"))
+    return board.join(found, "model_id", "left").select(
+        "run_id", "model_id", "arch", F.coalesce("n", F.lit(0)).alias("n"), "rmse", "accuracy", "f1")
+
+
 def tick_features(spark: SparkSession, base: str, model: weights.Model) -> DataFrame:
     """De-duplicated ticks with returns and the model's input vector."""
     rows = tick_returns(spark, base)

@@ -24,6 +24,7 @@ from marketflow.plans.bars import CLEAN_BARS_SCHEMA, clean_closes
 from marketflow.plans.forecasting import LOOKBACK, direction_frame, write_forecast_samples
 from marketflow.session import new_run_dir
 from marketflow.sources.sinks import write_table
+from marketflow.sources.tables import table_path
 
 STEPS = LOOKBACK - 1
 
@@ -59,7 +60,7 @@ def _partitions(spark: SparkSession) -> int:
 def model_rows(spark: SparkSession, model_id: str, cfg: FitConfig, params: dict, feature_names: list[str], output: str, cutoff: float | None):
     """The spec row and tensor rows of a trained model."""
     spec = spark.createDataFrame(
-        [(model_id, cfg.arch, cfg.input_size, cfg.hidden, cfg.layers, cfg.dropout, False, LOOKBACK, output, cutoff,
+        [(model_id, cfg.arch, cfg.input_size, cfg.hidden, cfg.layers, cfg.dropout, cfg.bidirectional, LOOKBACK, output, cutoff,
           feature_names, dt.datetime.now(dt.timezone.utc))],
         schemas.MODEL_SPECS,
     )
@@ -71,13 +72,14 @@ def model_rows(spark: SparkSession, model_id: str, cfg: FitConfig, params: dict,
 
 
 def save_models(spark: SparkSession, out: str, models: list[tuple[str, FitConfig, FitResult, list[str], str, float | None]]) -> None:
+    """Write the models where :func:`marketflow.plans.models.load` finds them, given the folder ``out``."""
     specs, tensors = None, None
     for model_id, cfg, res, names, output, cutoff in models:
         s, t = model_rows(spark, model_id, cfg, res.params, names, output, cutoff)
         specs = s if specs is None else specs.unionByName(s)
         tensors = t if tensors is None else tensors.unionByName(t)
-    write_table(specs, f"{out}/model_specs")
-    write_table(tensors, f"{out}/model_tensors")
+    write_table(specs, table_path(out, "model_specs"))
+    write_table(tensors, table_path(out, "model_tensors"))
 
 
 def as_model(model_id: str, cfg: FitConfig, res: FitResult, names: list[str]) -> Model:
@@ -103,9 +105,12 @@ def _history_frame(spark: SparkSession, res: FitResult, cols: list[str]) -> Data
     return spark.createDataFrame(pdf, schema)
 
 
-def fit_regressor(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Train one pooled regressor on all symbols' training samples."""
-    out = new_run_dir(spark, f"fit_{name}")
+def fit_regressor(spark: SparkSession, base: str, name: str, out: str | None = None) -> DataFrame:
+    """Train one pooled regressor on all symbols' training samples.
+
+    The model is saved as ``close_<name>`` in ``out`` (default: a new run folder).
+    """
+    out = out or new_run_dir(spark, f"fit_{name}")
     _, frame = _forecast_training(spark, base, out)
     cfg = REGRESSORS[name]
     try:
@@ -216,8 +221,9 @@ def _fit_classifier(spark: SparkSession, frame: DataFrame, which: str) -> tuple[
     return cfg, _fit(spark, frame, cfg)
 
 
-def _fit_classifier_job(spark: SparkSession, base: str, which: str) -> DataFrame:
-    out = new_run_dir(spark, f"fit_{which}")
+def fit_classifier(spark: SparkSession, base: str, which: str, out: str | None = None) -> DataFrame:
+    """Train a direction classifier; it is saved as ``dir5_<which>`` in ``out`` (default: a new run folder)."""
+    out = out or new_run_dir(spark, f"fit_{which}")
     _, frame = _direction_training(spark, base, out)
     try:
         fitted = _fit_classifier(spark, frame, which)
@@ -234,11 +240,11 @@ def _fit_classifier_job(spark: SparkSession, base: str, which: str) -> DataFrame
 
 
 def fit_gru_classifier(spark: SparkSession, base: str) -> DataFrame:
-    return _fit_classifier_job(spark, base, "gru_classifier")
+    return fit_classifier(spark, base, "gru_classifier")
 
 
 def fit_attention_classifier(spark: SparkSession, base: str) -> DataFrame:
-    return _fit_classifier_job(spark, base, "attention_classifier")
+    return fit_classifier(spark, base, "attention_classifier")
 
 
 def direction_train_eval(spark: SparkSession, base: str) -> DataFrame:

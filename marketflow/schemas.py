@@ -85,6 +85,9 @@ MODEL_SPECS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+# Models saved by training runs: the same columns and the run.
+RUN_SPECS = T.StructType([*MODEL_SPECS.fields, T.StructField("run_id", T.StringType())])
+
 MODEL_TENSORS = T.StructType([
     T.StructField("model_id", T.StringType()),
     T.StructField("tensor", T.StringType()),
@@ -107,4 +110,6 @@ TABLES = {
     "lexicon": LEXICON,
     "model_specs": MODEL_SPECS,
     "model_tensors": MODEL_TENSORS,
+    "run_specs": RUN_SPECS,
+    "run_tensors": MODEL_TENSORS,
 }

@@ -16,6 +16,8 @@ CASES = [
     (backtest.sharpe_surface, backtest.SHARPE_SURFACE_SQL, ["symbol", "upper", "lower"]),
     (backtest.valid_candidates, backtest.VALID_CANDIDATES_SQL, ["symbol", "upper", "lower"]),
     (backtest.threshold_search_best, backtest.BEST_THRESHOLD_PAIR_SQL, ["symbol"]),
+    (backtest.threshold_holdout, backtest.THRESHOLD_HOLDOUT_SQL, ["symbol"]),
+    (backtest.portfolio_backtest, backtest.PORTFOLIO_SQL, ["date"]),
     (bars.load_bars, bars.LOAD_BARS_SQL, None),
     (bars.clean_bars, bars.CLEAN_BARS_SQL, ["symbol", "date"]),
     (bars.close_series, bars.CLOSE_SERIES_SQL, ["symbol", "date"]),
