@@ -61,33 +61,42 @@ def _run_and_close(spark: SparkSession, out: str, start, close: bool) -> None:
             q.awaitTermination()
 
 
+def _start_quarantine(spark: SparkSession, folder: str, out: str, glob: str | None, max_files: int | None):
+    """A second checkpointed query over the topic, for the messages that give no event."""
+    unused = live.unused_messages(ticks.decode_messages(_topic(spark, folder, glob, max_files)))
+    return live.start_file_sink(unused, "parquet", f"{out}/quarantine", f"{out}/_checkpoints/quarantine")
+
+
 def run_events(
     spark: SparkSession,
     folder: str,
     out: str,
-    model: Model,
+    model: Model | None,
     glob: str | None = TOPIC_FILE,
     close: bool = True,
     score: bool = True,
     max_files: int | None = None,
     sequences: bool = False,
+    steps: int = live.DEFAULT_STEPS,
 ) -> str:
     """Ordered, de-duplicated, (optionally scored) events into a Parquet table.
 
-    ``sequences`` scores each tick over its trailing sequence instead of as
-    a single step.
+    ``sequences`` scores each tick over its trailing sequence of ``steps``
+    instead of as a single step. Messages that give no event go to the table
+    ``quarantine`` in ``out``.
     """
 
     def start(clock_dir):
-        valid = ticks.valid_ticks(ticks.decode_messages(_topic(spark, folder, glob, max_files)))
-        events = live.order_events(valid, model.feature_names, clock=live.read_clock(spark, clock_dir))
+        valid = live.punctual(ticks.valid_ticks(ticks.decode_messages(_topic(spark, folder, glob, max_files))))
+        events = live.order_events(valid, model.feature_names if model else [], steps, clock=live.read_clock(spark, clock_dir))
         if sequences:
             events = live.with_sequence_scores(events, model, spark)
         elif score:
             # Scoring needs one step per tick; the sequence column stays out of
             # the Arrow evaluation.
             events = live.with_scores(events.drop("x"), model, spark)
-        return [live.start_file_sink(events, "parquet", f"{out}/events", f"{out}/_checkpoints/events")]
+        sink = live.start_file_sink(events, "parquet", f"{out}/events", f"{out}/_checkpoints/events")
+        return [sink, _start_quarantine(spark, folder, out, glob, max_files)]
 
     _run_and_close(spark, out, start, close)
     return f"{out}/events"
@@ -107,18 +116,13 @@ def run_prediction_log(
 
     def start(clock_dir):
         decoded = ticks.decode_messages(_topic(spark, folder, glob, max_files))
-        events = live.order_events(ticks.valid_ticks(decoded), model.feature_names, clock=live.read_clock(spark, clock_dir))
+        valid = live.punctual(ticks.valid_ticks(decoded))
+        events = live.order_events(valid, model.feature_names, 0, clock=live.read_clock(spark, clock_dir))
         scored = live.prediction_log_rows(live.with_scores(events, model, spark))
         log = live.start_file_sink(
             scored, "csv", f"{out}/predictions", f"{out}/_checkpoints/predictions", options=live.PREDICTION_LOG_OPTIONS
         )
-        rejects = live.start_file_sink(
-            ticks.rejected_ticks(ticks.decode_messages(_topic(spark, folder, glob, max_files))),
-            "parquet",
-            f"{out}/quarantine",
-            f"{out}/_checkpoints/quarantine",
-        )
-        return [log, rejects]
+        return [log, _start_quarantine(spark, folder, out, glob, max_files)]
 
     _run_and_close(spark, out, start, close)
     return f"{out}/predictions"
@@ -150,9 +154,10 @@ def stream_features(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/features")
 
 
-def _events(spark: SparkSession, base: str, job: str, score: bool) -> DataFrame:
-    model = load(spark, base, LIVE_CLASSIFIER)
-    path = run_events(spark, base, new_run_dir(spark, job), model, score=score)
+def _events(spark: SparkSession, base: str, job: str, score: bool, steps: int = 0) -> DataFrame:
+    """The job's events; the model tables are read only for scores and sequences."""
+    model = load(spark, base, LIVE_CLASSIFIER) if score or steps else None
+    path = run_events(spark, base, new_run_dir(spark, job), model, score=score, steps=steps)
     return spark.read.parquet(path)
 
 
@@ -174,7 +179,7 @@ def stream_minute_bars(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_sequences(spark: SparkSession, base: str) -> DataFrame:
-    return _events(spark, base, "stream_sequences", False).select("event_id", "symbol", "n_steps", "x")
+    return _events(spark, base, "stream_sequences", False, live.DEFAULT_STEPS).select("event_id", "symbol", "n_steps", "x")
 
 
 def stream_score(spark: SparkSession, base: str) -> DataFrame:
@@ -210,9 +215,8 @@ def archive_topic(spark: SparkSession, base: str) -> DataFrame:
 
 def write_topic(spark: SparkSession, base: str) -> DataFrame:
     """Feature messages keyed by symbol, published to a (file-backed) topic."""
-    model = load(spark, base, LIVE_CLASSIFIER)
     out = new_run_dir(spark, "write_topic")
-    events_path = run_events(spark, base, out, model, score=False)
+    events_path = run_events(spark, base, out, None, score=False, steps=0)
     messages = live.topic_messages(live_events_stream(spark, events_path))
     live.start_topic_sink(messages, f"{out}/_checkpoints/topic", path=f"{out}/topic").awaitTermination()
     return spark.read.parquet(f"{out}/topic")

@@ -13,6 +13,10 @@
   batch definition whatever the arrival order, micro-batch boundaries or
   restarts. The state per symbol is bounded: the ticks inside the lateness
   window plus the last ``steps - 1`` emitted vectors.
+* Ticks later than that window and ticks from the future are held back with
+  the unusable messages, so none is lost without a record;
+  :func:`marketflow.plans.ticks.tick_returns` gives the whole topic's result
+  with them.
 * Scoring is a stateless pandas UDF with broadcast weights.
 * File sinks are exactly-once through their metadata log and checkpoint.
 
@@ -31,7 +35,7 @@ from contextlib import contextmanager
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
@@ -44,6 +48,8 @@ from marketflow.schemas import TICK_FIELDS, TICK_LOG
 
 PAYLOAD = [c for c in ticks.FEATURE_COLUMNS.values() if c != "close"]
 DEFAULT_LATENESS = "6 hours"
+# How far a tick's time may lie after its arrival, for clocks that differ.
+CLOCK_ERROR = "1 hour"
 DEFAULT_STEPS = 20
 
 EVENT_SCHEMA = T.StructType(
@@ -177,16 +183,16 @@ def _event_function(feature_names: Sequence[str], steps: int):
                 ret = closes / prevs - 1.0
             ret = np.where(np.isfinite(ret), ret, 0.0)
             final = final.assign(**{"return": ret})
-            vecs = [
-                [None if pd.isna(v) else float(v) for v in row]
-                for row in final[feature_cols].itertuples(index=False, name=None)
-            ]
-            all_vecs = list(history["vec"]) + vecs
-            offset = len(history)
-            xs = [all_vecs[max(0, offset + i - steps + 1) : offset + i + 1] for i in range(len(vecs))]
+            vecs = xs = [None] * len(final)
+            if steps:
+                values = final[feature_cols].to_numpy(dtype="float64")
+                vecs = np.where(np.isnan(values), None, values).tolist()
+                all_vecs = list(history["vec"]) + vecs
+                offset = len(history)
+                xs = [all_vecs[max(0, offset + i - steps + 1) : offset + i + 1] for i in range(len(vecs))]
             out = final.assign(
                 symbol=symbol,
-                n_steps=[len(x) for x in xs],
+                n_steps=[len(x) if x else 0 for x in xs],
                 x=xs,
                 copies=final["copies"].astype("int64"),
             )
@@ -196,7 +202,7 @@ def _event_function(feature_names: Sequence[str], steps: int):
                 "close": final["close"],
                 "vec": vecs,
             })
-            history = pd.concat([history, tail], ignore_index=True).iloc[-(steps - 1) :] if steps > 1 else history.iloc[0:0]
+            history = pd.concat([history, tail], ignore_index=True).iloc[-max(steps - 1, 1) :]
         if len(pending) or len(history):
             state.update((_to_bytes(pending.reset_index(drop=True)), _to_bytes(history.reset_index(drop=True))))
             if len(pending):
@@ -211,6 +217,27 @@ def _event_function(feature_names: Sequence[str], steps: int):
     return step
 
 
+def held_back_reason(lateness: str = DEFAULT_LATENESS) -> Column:
+    """'late_arrival' or 'future_timestamp' for a valid tick that must not reach :func:`order_events`, else NULL.
+
+    It depends on the tick's own times alone. A tick from the future would
+    push the watermark past ticks still to come, and one later than
+    ``lateness`` could find its successors already emitted.
+    """
+    return F.when(F.col("ts") > F.col("arrival_ts") + F.expr(f"interval {CLOCK_ERROR}"), "future_timestamp").when(
+        F.col("ts") < F.col("arrival_ts") - F.expr(f"interval {lateness}"), "late_arrival")
+
+
+def punctual(valid: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    return valid.where(held_back_reason(lateness).isNull())
+
+
+def unused_messages(decoded: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Messages that give no event in the stream, with the reason: malformed, late or from the future."""
+    reason = F.coalesce("reason", held_back_reason(lateness))
+    return decoded.withColumn("reason", reason).where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+
+
 def order_events(
     valid: DataFrame,
     feature_names: Sequence[str],
@@ -220,8 +247,9 @@ def order_events(
 ) -> DataFrame:
     """Final, de-duplicated ticks per symbol with return and trailing sequence.
 
-    Works on a stream of decoded valid ticks; output columns are those of
-    ``EVENT_SCHEMA`` with ``ts`` restored as a timestamp.
+    Works on a stream of decoded valid ticks that :func:`punctual` lets
+    through; output columns are those of ``EVENT_SCHEMA`` with ``ts`` restored
+    as a timestamp. With ``steps`` 0 no sequences are kept and ``x`` is NULL.
     """
     rows = valid.select(
         "event_id",
@@ -242,7 +270,7 @@ def order_events(
         ).select(*ticks_cols)
         rows = rows.unionByName(beats)
     ordered = (
-        rows.withWatermark("ts", lateness)
+        rows.withWatermark("ts", f"{lateness} {CLOCK_ERROR}")
         .groupBy("symbol")
         .applyInPandasWithState(
             _event_function(feature_names, steps),

@@ -1,0 +1,24 @@
+"""Made-up ticks: one ten hours late and one dated 2099 are recorded, and later ticks still come through."""
+
+import json
+from datetime import datetime, timedelta
+
+from marketflow.plans import live
+from marketflow.schemas import TICK_LOG
+
+
+def test_late_and_future_ticks_are_recorded(spark, scratch):
+    topic, start = f"{scratch}/topic-held-back", datetime(2024, 12, 2, 15)
+    arrivals = [(1, 0, 0), (2, 1, 1), (3, 2, 75 * 365 * 24), (4, 12, 2), (5, 13, 13), (6, 20, 20)]
+    for offset, (event, arrived, happened) in enumerate(arrivals):
+        value = json.dumps({"event_id": event, "symbol": "AAAA", "Close": 10.0 + event,
+                            "timestamp": f"{start + timedelta(hours=happened):%Y-%m-%dT%H:%M:%SZ}"})
+        row = ("t", 0, offset, start + timedelta(hours=arrived), None, value)
+        spark.createDataFrame([row], TICK_LOG).coalesce(1).write.mode("append").parquet(topic)
+    out = f"{scratch}/events-held-back"
+    path = live.run_events(spark, topic, out, None, glob=None, score=False, max_files=1, steps=0)
+    events = {r.event_id: r["return"] for r in spark.read.parquet(path).collect()}
+    assert set(events) == {1, 2, 5, 6}
+    assert events[1] == 0 and abs(events[5] - (15 / 12 - 1)) < 1e-12 and abs(events[6] - (16 / 15 - 1)) < 1e-12
+    held = {(r.offset, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert held == {(2, "future_timestamp"), (3, "late_arrival")}
