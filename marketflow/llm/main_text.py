@@ -1,16 +1,17 @@
 """Main text of web pages, with repeated runs found by suffix arrays per host.
 
-Markup settles what lies in an article or in menus, headers and the like.
-For text in neither, the token streams of a host's pages are concatenated and
-sorted by suffix; runs that occur on several pages are boilerplate, and blocks
-that they cover are removed.
+Markup tells articles from menus, headers and the like. The token streams of
+a host's pages are concatenated and sorted by suffix. Runs that several pages
+repeat are boilerplate in text outside articles; inside articles, which may
+share passages, those that half of the host's pages repeat. Blocks that such
+runs cover are removed.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
-from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -23,10 +24,13 @@ from marketflow.llm.common import read_table, stored
 # Pages of one host that are compared in one go, about.
 GROUP_PAGES = 500
 MAX_LARGE_HOSTS = 1_000_000
-# A run of this many tokens on this many pages is boilerplate; a block goes when this share of it is covered.
-RUN_DOUBLINGS = 3
+# A run of this many tokens (a power of two) on this many pages is boilerplate; a block goes when this share of it is covered.
+RUN_TOKENS = 8
 RUN_PAGES = 3
 COVERED = 0.5
+# Inside articles, a run must be on this share of the host's pages, and on more than a few articles may share.
+SITE_SHARE = 0.5
+SITE_PAGES = 5
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|title|iframe|object)\b.*?(?:</\1\s*>|\Z)"
@@ -90,68 +94,100 @@ def page_blocks(page: str | None) -> list[tuple[int, str]]:
     return blocks
 
 
-def repeated_tokens(streams: list[np.ndarray]) -> list[np.ndarray]:
-    """For each page's tokens, which lie in a run that several pages share.
-
-    The suffixes of all streams together are ranked by their first 1, 2, 4, 8
-    tokens; equal ranks are equal runs.
-    """
-    page = np.repeat(np.arange(len(streams)), [len(s) + 1 for s in streams])
-    # A separator of its own ends each page, so no run crosses pages.
+def token_streams(pages: list[list[tuple[int, str]]]) -> tuple[list[np.ndarray], list[list[int]]]:
+    """Two streams of hashed tokens per page, outside and inside its article, and the size of each block in page order."""
+    streams, sizes, known = [], [], {}
+    for page in pages:
+        sides, lengths = ([], []), []
+        for zone, text in page:
+            words = text.split()
+            for word in words:
+                if word not in known:
+                    known[word] = crc32(word.encode())
+            sides[int(zone == ARTICLE)].extend(map(known.__getitem__, words))
+            lengths.append(len(words))
+        streams += [np.array(side, np.int64) for side in sides]
+        sizes.append(lengths)
+    return streams, sizes
+
+
+def joined_streams(streams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All streams in one, each ended by a separator of its own; each token's stream; and where a whole run begins."""
+    lengths = np.array([len(s) + 1 for s in streams])
     joined = np.concatenate([np.append(s, -1 - i) for i, s in enumerate(streams)])
+    left = np.repeat(np.cumsum(lengths) - 1, lengths) - np.arange(len(joined))
+    return joined, np.repeat(np.arange(len(streams)), lengths), left >= RUN_TOKENS
+
+
+def run_ranks(joined: np.ndarray) -> np.ndarray:
+    """The suffixes ranked by their first 1, 2, 4, 8 tokens; equal ranks are equal runs."""
     rank = np.unique(joined, return_inverse=True)[1].astype(np.int64)
     width = 1
-    for _ in range(RUN_DOUBLINGS):
+    while width < RUN_TOKENS:
         following = np.append(rank[width:], np.arange(-min(width, len(rank)), 0))
         rank = np.unique(rank * (2 * len(rank) + 2) + following + width, return_inverse=True)[1].astype(np.int64)
         width *= 2
-    pages = np.bincount(np.unique(np.column_stack([rank, page]), axis=0)[:, 0], minlength=rank.max() + 1)
-    starts = (pages[rank] >= RUN_PAGES).astype(np.int64)
-    covered = np.convolve(starts, np.ones(width, np.int64))[: len(starts)] > 0
-    ends = np.cumsum([len(s) + 1 for s in streams])
-    return [covered[end - len(s) - 1 : end - 1] for s, end in zip(streams, ends, strict=True)]
-
-
-def unique_texts(group: pd.DataFrame) -> pd.DataFrame:
-    """The blocks to keep of a group of pages of one host, joined by empty lines."""
-    blocks = [page_blocks(page) for page in group["html"]]
-    # Text in the open is compared with all that stands outside articles.
-    loose = [[text for zone, text in page if zone != ARTICLE] for page in blocks]
-    tokens = [[[crc32(w.encode()) for w in text.split()] for text in page] for page in loose]
-    covered = repeated_tokens([np.array([t for text in page for t in text], np.int64) for page in tokens])
+    return rank
+
+
+def texts_left(pages: list[list[tuple[int, str]]], sizes: list[list[int]], of: np.ndarray, starts: np.ndarray) -> list[str]:
+    """The text of each page without the blocks that repeated runs, which begin at ``starts``, cover."""
+    covered = np.append(0, np.cumsum(np.convolve(starts, np.ones(RUN_TOKENS, np.int64))[: len(starts)] > 0))
+    begins = np.searchsorted(of, np.arange(2 * len(pages)))
     out = []
-    for page, sizes, marks in zip(blocks, tokens, covered, strict=True):
-        has_article, at, keep = any(zone == ARTICLE for zone, _ in page), 0, []
-        shares = []
-        for text in sizes:
-            shares.append(marks[at : at + len(text)].mean())
-            at += len(text)
-        share = iter(shares)
-        for zone, text in page:
-            if zone == ARTICLE or (next(share) < COVERED and zone == OPEN and not has_article):
+    for i, (page, lengths) in enumerate(zip(pages, sizes, strict=True)):
+        at, wanted, keep = [begins[2 * i], begins[2 * i + 1]], max((zone for zone, _ in page), default=OPEN), []
+        for (zone, text), size in zip(page, lengths, strict=True):
+            inside = int(zone == ARTICLE)
+            share = (covered[at[inside] + size] - covered[at[inside]]) / size
+            at[inside] += size
+            if zone == wanted != OUTSIDE and share < COVERED:
                 keep.append(text)
-        out.append("\n\n".join(keep))
-    return group[["page_id", "url"]].assign(text=out)
+        # An article that is repeated as a whole is a copy, not boilerplate.
+        out.append("\n\n".join(keep or [text for zone, text in page if zone == ARTICLE]))
+    return out
+
+
+def site_wide(pages: int) -> int:
+    """On how many of a host's pages a run must be to count as boilerplate inside articles too."""
+    return max(SITE_PAGES, math.ceil(SITE_SHARE * pages))
+
+
+def first_look(group: pd.DataFrame) -> pd.DataFrame:
+    """Texts of the pages of a host, or of a part of it."""
+    pages = [page_blocks(page) for page in group["html"]]
+    streams, sizes = token_streams(pages)
+    joined, of, whole = joined_streams(streams)
+    rank, article = run_ranks(joined), of % 2 == 1
+
+    def pages_with(where: np.ndarray) -> np.ndarray:
+        pairs = np.sort(rank[where] * len(pages) + of[where] // 2)
+        return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // len(pages), minlength=len(rank))
+
+    outside, anywhere = pages_with(whole & ~article), pages_with(whole)
+    starts = np.where(article, anywhere[rank] >= site_wide(len(pages)), outside[rank] >= RUN_PAGES) & whole
+    return group[["page_id", "url"]].assign(text=texts_left(pages, sizes, of, starts))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text.
 
     ``text`` holds the blocks of the page's article in page order, joined by
-    an empty line, with white space inside a block made single. A page
-    without an article gives its open text that no other pages of the host
-    repeat. Null and empty html give an empty text. A url without a host, or
-    null, stands for a host of its own. Repeated rows are pages of their own.
+    an empty line, with white space inside a block made single, without
+    blocks that half of the host's pages repeat. A page without an article
+    gives its open text that no other pages of the host repeat. Null and
+    empty html give an empty text. A url without a host, or null, stands for
+    a host of its own. Repeated rows are pages of their own.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     named = pages.select("page_id", "url", "html", host.alias("host"))
     most = max(GROUP_PAGES, pages.count() // MAX_LARGE_HOSTS)
     # No more than MAX_LARGE_HOSTS hosts can have so many pages, so this table may be sent to every task.
-    large = stored(named.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") > most), "main_text")
+    large = stored(named.groupBy("host").agg(F.count("*").alias("host_pages")).where(F.col("host_pages") > most), "main_text")
     groups = named.join(F.broadcast(large), "host", "left").withColumn(
-        "part", F.expr(f"pmod(xxhash64(page_id, url), coalesce(ceil(pages / {most}), 1))"))
+        "part", F.expr(f"pmod(xxhash64(page_id, monotonically_increasing_id()), coalesce(ceil(host_pages / {most}), 1))"))
     return groups.select("host", "part", "page_id", "url", "html").groupBy("host", "part").applyInPandas(
-        unique_texts, "page_id long, url string, text string")
+        first_look, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

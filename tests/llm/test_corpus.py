@@ -150,7 +150,7 @@ def test_vectors_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _ in odd)
 
 
-def test_main_text_keeps_the_article_and_unrepeated_runs(spark):
+def test_main_text_keeps_what_the_host_does_not_repeat(spark):
     """Made-up pages: some with an article, some with only plain blocks."""
     shared = "Sign up for our letter and get ten stories every single week"
     rows = [(i, f"http://a.example/{i}", f"<div>{shared}</div><div>{made_text(i, 20)}</div>") for i in range(5)]
@@ -159,7 +159,19 @@ def test_main_text_keeps_the_article_and_unrepeated_runs(spark):
     found = {r.page_id: r.text for r in main_text.main_texts(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(found[i] == made_text(i, 20) for i in range(5))
-    assert found[8] == "" and found[9] == "T & U\n\none two three\n\n" + shared
+    assert found[8] == "" and found[9] == "T & U\n\none two three"
+
+
+def test_main_text_drops_site_wide_notices_inside_articles(spark):
+    """Made-up articles: a notice on every page, a passage on every fifth, and a host of copies."""
+    notice, passage = "Sign up for our letter and get ten stories every single week", made_text(900, 15)
+    rows = [(i, f"http://b.example/{i}", f"<article><p>{made_text(i, 20)}</p><p>{notice}</p>{f'<p>{passage}</p>' * (i % 5 == 0)}</article>")
+            for i in range(1200)]
+    rows += [(i, f"http://c.example/{i}", f"<article>{passage}</article>") for i in range(2000, 2006)]
+    found = {r.page_id: r.text for r in main_text.main_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == made_text(i, 20) + f"\n\n{passage}" * (i % 5 == 0) for i in range(1200))
+    assert len(found) == 1206 and all(found[i] == passage for i in range(2000, 2006))
 
 
 def test_archive_round_trip(spark):
