@@ -130,6 +130,16 @@ def run_ranks(joined: np.ndarray) -> np.ndarray:
     return rank
 
 
+def run_names(joined: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the run at each token, the same in every part of a host."""
+    name, width = joined.astype(np.uint64), 1
+    while width < RUN_TOKENS:
+        name = (name ^ (name >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        name = name * np.uint64(0x9E3779B97F4A7C15) + np.append(name[width:], np.zeros(min(width, len(name)), np.uint64))
+        width *= 2
+    return (name ^ (name >> np.uint64(32))).view(np.int64)
+
+
 def texts_left(pages: list[list[tuple[int, str]]], sizes: list[list[int]], of: np.ndarray, starts: np.ndarray) -> list[str]:
     """The text of each page without the blocks that repeated runs, which begin at ``starts``, cover."""
     covered = np.append(0, np.cumsum(np.convolve(starts, np.ones(RUN_TOKENS, np.int64))[: len(starts)] > 0))
@@ -154,7 +164,12 @@ def site_wide(pages: int) -> int:
 
 
 def first_look(group: pd.DataFrame) -> pd.DataFrame:
-    """Texts of the pages of a host, or of a part of it."""
+    """Texts of the pages of a host, or of a part of it.
+
+    In a part, pages whose text depends on the host's other parts give their
+    blocks instead, and the first row holds the part's runs with the number of
+    pages that have them outside articles and anywhere.
+    """
     pages = [page_blocks(page) for page in group["html"]]
     streams, sizes = token_streams(pages)
     joined, of, whole = joined_streams(streams)
@@ -165,7 +180,38 @@ def first_look(group: pd.DataFrame) -> pd.DataFrame:
         return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // len(pages), minlength=len(rank))
 
     outside, anywhere = pages_with(whole & ~article), pages_with(whole)
-    starts = np.where(article, anywhere[rank] >= site_wide(len(pages)), outside[rank] >= RUN_PAGES) & whole
+    out = group[["host", "part", "host_pages", "page_id", "url"]].assign(
+        text=None, zones=None, blocks=None, runs=None, outside=None, anywhere=None)
+    host_pages = group["host_pages"].iloc[0]
+    if pd.isna(host_pages):
+        starts = np.where(article, anywhere[rank] >= site_wide(len(pages)), outside[rank] >= RUN_PAGES) & whole
+        return out.assign(text=texts_left(pages, sizes, of, starts))
+    # Pages are dealt to parts by hash, so a run on half of them is on far more than a tenth of each part.
+    common = anywhere >= len(pages) * SITE_SHARE / 5
+    open_pages = np.array([max((zone for zone, _ in page), default=OUTSIDE) == OPEN for page in pages])
+    unsure = open_pages.copy()
+    unsure[of[whole & article & common[rank]] // 2] = True
+    texts = texts_left(pages, sizes, of, np.zeros(len(of), np.int64))
+    out["text"] = [None if u else text for u, text in zip(unsure, texts, strict=True)]
+    out["zones"] = [[zone for zone, _ in page] if u else None for u, page in zip(unsure, pages, strict=True)]
+    out["blocks"] = [[text for _, text in page] if u else None for u, page in zip(unsure, pages, strict=True)]
+    ranks, at = np.unique(np.where(whole & (common | (outside > 0))[rank], rank, -1), return_index=True)
+    ranks, at = ranks[ranks >= 0], at[ranks >= 0]
+    for column, values in (("runs", run_names(joined)[at]), ("outside", outside[ranks]), ("anywhere", anywhere[ranks])):
+        out[column] = [values] + [None] * (len(out) - 1)
+    return out
+
+
+def second_look(group: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
+    """Texts of a part's remaining pages, given those of its runs that the whole host repeats."""
+    if group.empty:
+        return group[["page_id", "url"]].assign(text="")
+    pages = [list(zip(*page, strict=True)) for page in zip(group["zones"], group["blocks"], strict=True)]
+    streams, sizes = token_streams(pages)
+    joined, of, whole = joined_streams(streams)
+    names = run_names(joined)
+    inside, outside = (np.isin(names, repeated["run"][repeated[where].astype(bool)]) for where in ("in_articles", "in_open"))
+    starts = np.where(of % 2 == 1, inside, outside) & whole
     return group[["page_id", "url"]].assign(text=texts_left(pages, sizes, of, starts))
 
 
@@ -178,6 +224,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     gives its open text that no other pages of the host repeat. Null and
     empty html give an empty text. A url without a host, or null, stands for
     a host of its own. Repeated rows are pages of their own.
+
+    Large hosts are sorted in parts; the pages that have a run are summed over
+    all parts, so the result does not depend on the size of a host.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     named = pages.select("page_id", "url", "html", host.alias("host"))
@@ -186,8 +235,21 @@ def main_texts(pages: DataFrame) -> DataFrame:
     large = stored(named.groupBy("host").agg(F.count("*").alias("host_pages")).where(F.col("host_pages") > most), "main_text")
     groups = named.join(F.broadcast(large), "host", "left").withColumn(
         "part", F.expr(f"pmod(xxhash64(page_id, monotonically_increasing_id()), coalesce(ceil(host_pages / {most}), 1))"))
-    return groups.select("host", "part", "page_id", "url", "html").groupBy("host", "part").applyInPandas(
-        first_look, "page_id long, url string, text string")
+    looked = stored(
+        groups.groupBy("host", "part").applyInPandas(
+            first_look, "host string, part long, host_pages long, page_id long, url string, text string, zones array<int>, "
+            "blocks array<string>, runs array<long>, outside array<long>, anywhere array<long>"), "main_text")
+    runs = looked.where("runs is not null").select(
+        "host", "part", "host_pages", F.inline(F.arrays_zip(F.col("runs").alias("run"), "outside", "anywhere")))
+    needed = F.greatest(F.lit(SITE_PAGES), F.ceil(F.first("host_pages") * SITE_SHARE))
+    repeated = runs.groupBy("host", "run").agg(
+        (F.sum("outside") >= RUN_PAGES).alias("in_open"), (F.sum("anywhere") >= needed).alias("in_articles"),
+    ).where("in_open or in_articles")
+    found = stored(runs.select("host", "part", "run").join(repeated, ["host", "run"]), "main_text")
+    unsure = looked.where("text is null").select("host", "part", "page_id", "url", "zones", "blocks")
+    settled = unsure.groupBy("host", "part").cogroup(found.groupBy("host", "part")).applyInPandas(
+        second_look, "page_id long, url string, text string")
+    return looked.where("text is not null").select("page_id", "url", "text").union(settled)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -174,6 +174,15 @@ def test_main_text_drops_site_wide_notices_inside_articles(spark):
     assert len(found) == 1206 and all(found[i] == passage for i in range(2000, 2006))
 
 
+def test_main_text_counts_repeats_over_the_whole_host(spark):
+    """Made-up pages of one large host: a line on four of 3,000 pages goes as it would on a small host."""
+    line = "All offers end on the last day of this month at noon"
+    rows = [(i, f"http://d.example/{i}", f"<div>{made_text(i, 20)}</div>" + f"<div>{line}</div>" * (i % 750 == 0)) for i in range(3000)]
+    found = {r.page_id: r.text for r in main_text.main_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == made_text(i, 20) for i in range(3000))
+
+
 def test_archive_round_trip(spark):
     rows = [(1, "http://a/1", "same"), (2, "http://a/2", "same"), (3, None, None), (4, "u", ""), (5, "u", "é" * 5000), (None, "u", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
