@@ -29,6 +29,10 @@ LETTERS = re.compile(r"[^\W_]+")
 TOKEN = re.compile(r"[^\W_]+|[\"“”„«»!]")
 QUOTES = frozenset("\"“”„«»")
 REPORTING = frozenset("said says wrote writes called quoted quote word term phrase".split())
+# Texts without insults must hold a word so often for it to be a word of its own, not a misspelling.
+ORDINARY = 3
+# Remembered automaton states, at most; then they are made anew.
+STATES = 20_000
 ADDRESSING = frozenset("you your youre ur u !".split())
 
 
@@ -39,8 +43,9 @@ class LexiconAutomaton:
     reach. States and their successors are made when first needed.
     """
 
-    def __init__(self, terms: dict[str, bool]) -> None:
-        """``terms`` maps each term to whether it is a stem; stems match exactly, and any ending."""
+    def __init__(self, terms: dict[str, bool], ordinary: frozenset[str] = frozenset()) -> None:
+        """``terms`` maps each term to whether it is a stem, which may have any ending; ``ordinary`` words are no misspellings."""
+        self.ordinary = ordinary
         self.children: list[dict[str, int]] = [{}]
         self.allowed = [-1]
         self.stem = [False]
@@ -53,37 +58,37 @@ class LexiconAutomaton:
                     self.allowed.append(-1)
                     self.stem.append(False)
                 node = self.children[node][letter]
-            self.allowed[node] = 0 if is_stem else next((edits for size, edits in EDITS if len(term) >= size), 0)
+            self.allowed[node] = next((edits for size, edits in EDITS if len(term) >= size), 0)
             self.stem[node] = is_stem
         # Most edits that any term below a node may have; children come after their parents.
         self.most = list(self.allowed)
         for node in reversed(range(len(self.children))):
             self.most[node] = max([self.allowed[node], *(self.most[child] for child in self.children[node].values())])
         self.states: dict[frozenset, dict] = {}
-        # A misspelling keeps the first letter.
-        self.start = {letter: self.state({(child, 0)}) for letter, child in self.children[0].items()}
+        self.start = self.state({(0, 0)})
 
     def state(self, reached: set[tuple[int, int]]) -> dict:
         """The remembered state for these positions and those a missing letter leads to."""
-        todo = list(reached)
+        least, todo = {}, list(reached)
         while todo:
             node, used = todo.pop()
-            new = {(child, used + 1) for child in self.children[node].values() if used < self.most[child]} - reached
-            reached |= new
-            todo += new
-        key = frozenset(reached)
+            if least.get(node, used + 1) > used:
+                least[node] = used
+                todo += [(child, used + 1) for child in self.children[node].values() if used < self.most[child]]
+        key = frozenset(least.items())
         if key not in self.states:
-            ends = [used for node, used in key if used <= self.allowed[node]]
-            stems = any(self.stem[node] and used == 0 for node, used in key)
-            self.states[key] = {"": key, "edits": 0 if stems else min(ends, default=-1), "stem": stems}
+            ends = [(used, self.stem[node]) for node, used in key if used <= self.allowed[node]]
+            self.states[key] = {"": key, "edits": min((used for used, _ in ends), default=-1),
+                                "stem": min((used for used, stem in ends if stem), default=-1)}
         return self.states[key]
 
     def edits(self, word: str) -> int:
         """Edits between a word and the closest term within its limit, or -1."""
-        state = self.start.get(word[:1])
-        if state is None:
-            return -1
-        for letter in word[1:]:
+        if len(self.states) > STATES:
+            self.states.clear()
+            self.start = self.state({(0, 0)})
+        state, found = self.start, []
+        for letter in word:
             if letter not in state:
                 reached = set()
                 for node, used in state[""]:
@@ -96,10 +101,15 @@ class LexiconAutomaton:
                 state[letter] = self.state(reached) if reached else None
             state = state[letter]
             if state is None:
-                return -1
-            if state["stem"]:
-                return 0
-        return state["edits"]
+                break
+            if state["stem"] >= 0:
+                found.append(state["stem"])
+                if not state["stem"]:
+                    return 0
+        if state is not None and state["edits"] >= 0:
+            found.append(state["edits"])
+        least = min(found, default=-1)
+        return -1 if least > 0 and word in self.ordinary else least
 
 
 def term_features(text: str | None, automaton: LexiconAutomaton, known: dict[str, int]) -> list[float]:
@@ -126,9 +136,11 @@ def term_features(text: str | None, automaton: LexiconAutomaton, known: dict[str
     return [float(np.log1p(x)) for x in (exact, near, quoted, addressed)]
 
 
-def learn_terms(rated: DataFrame) -> dict[str, bool]:
+def learn_terms(rated: DataFrame) -> tuple[dict[str, bool], frozenset[str]]:
     """Words and stems that toxic documents hold far more often than chance allows; true for stems.
 
+    With them come the ordinary words that are spelled almost like a term.
+
     Not documents are counted but the different words that follow a term in
     them, so copies of one text prove nothing. A term must pass the binomial
     bound over all words seen and be rare in other documents. Of stems that
@@ -137,7 +149,7 @@ def learn_terms(rated: DataFrame) -> dict[str, bool]:
     low, high = STEM
     totals = rated.agg(F.sum("toxic"), F.count("*")).first()
     if not totals[0] or totals[0] == totals[1]:
-        return {}
+        return {}, frozenset()
     split = rated.select("toxic", F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)")).alias("words"))
     following = F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1)))
     pairs = F.arrays_zip(F.col("words").alias("word"), following.alias("next"))
@@ -150,17 +162,26 @@ def learn_terms(rated: DataFrame) -> dict[str, bool]:
     found = (
         words.select("*", F.explode(F.expr(
             f"transform(sequence({low}, least({high}, length(word))), n -> left(word, n))")).alias("stem"))
-        .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("words"))
+        .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("words"),
+             F.min("word").alias("word"))
         .where((F.col("toxic") >= need) & (F.col("clean") * 20 <= F.col("toxic")))
         .orderBy(F.desc("toxic"), "stem").limit(TERMS).collect()
     )
-    counts, endings = {r["stem"]: r["toxic"] for r in found}, {r["stem"]: r["words"] for r in found}
+    counts, forms = {r["stem"]: r["toxic"] for r in found}, {r["stem"]: (r["words"], r["word"]) for r in found}
     terms: dict[str, bool] = {}
     for stem in sorted(counts, key=len):
         longer = any(len(s) == len(stem) + 1 and s.startswith(stem) and counts[s] == counts[stem] for s in counts)
         if not longer and not any(stem[:n] in terms for n in range(low, len(stem))):
-            terms[stem] = endings[stem] > 1
-    return terms
+            words_seen, word = forms[stem]
+            terms[stem if words_seen > 1 else word] = words_seen > 1
+
+    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        automaton = LexiconAutomaton(terms)
+        for batch in batches:
+            yield batch[[automaton.edits(word) > 0 for word in batch["word"]]]
+
+    own = words.where((F.col("clean") >= ORDINARY) & (F.col("clean") > F.col("toxic"))).select("word")
+    return terms, frozenset(r["word"] for r in own.mapInPandas(similar, "word string").collect())
 
 
 def fit_weights(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -191,12 +212,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRA
     )
     # The sample is bounded, so it may be sent to every task.
     rated = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), job)
-    terms = learn_terms(rated)
+    terms, ordinary = learn_terms(rated)
     if not terms:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton, known = LexiconAutomaton(terms), {}
+        automaton, known = LexiconAutomaton(terms, ordinary), {}
         for batch in batches:
             rows = []
             for text in batch["text"]:

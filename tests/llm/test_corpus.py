@@ -122,11 +122,24 @@ def test_grades_are_ordered_and_learned(spark):
 
 
 def test_lexicon_automaton_finds_misspelled_terms():
-    automaton = toxicity.LexiconAutomaton({"loser": False, "disgusting": False, "scum": False, "lowei": True})
+    automaton = toxicity.LexiconAutomaton({"loser": False, "disgusting": False, "scum": False, "lowei": True}, frozenset(["closer"]))
     found = {w: automaton.edits(w) for w in ("loser", "losr", "looser", "closer", "disgustin", "disqustng", "scam", "loweichen", "")}
     assert found == {"loser": 0, "losr": 1, "looser": 1, "closer": -1, "disgustin": 1, "disqustng": 2, "scam": -1, "loweichen": 0, "": -1}
 
 
+def test_lexicon_automaton_edits_first_letters_and_stems():
+    automaton = toxicity.LexiconAutomaton({"idiot": False, "bomentec": True})
+    found = {w: automaton.edits(w) for w in ("ldiot", "diot", "xidiot", "bomentechs", "bomemtechs", "domentec", "bamemtec")}
+    assert found == {"ldiot": 1, "diot": 1, "xidiot": 1, "bomentechs": 0, "bomemtechs": 1, "domentec": 1, "bamemtec": -1}
+
+
+def test_long_terms_are_learned_whole(spark):
+    """Made-up insult of 17 letters in every fifth text."""
+    rows = [(made_text(i, 30) + " you snarglefuxbottler " * (i % 5 == 0) + made_text(i + 5000, 30), int(i % 5 == 0)) for i in range(500)]
+    terms, _ = toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert terms == {"snarglefuxbottler": False}
+
+
 def test_toxicity_on_held_out_labels(spark):
     """Made-up insults in every fifth text."""
     rows = [(i, made_text(i, 30) + (f" you {('blorft', 'snargle')[i % 2]} " if i % 5 == 0 else " ") + made_text(i + 5000, 30), int(i % 5 == 0))
