@@ -21,11 +21,13 @@ KEY_WORDS = r"(?i)token|secret|passw|pwd|api.?key|access.?key|credential|auth|pr
 DIGEST_WORDS = r"(?i)sha\d|md5|digest|checksum|commit|integrity|etag|uuid|guid|revision"
 # Access keys of cloud, code and chat services, and signed web tokens.
 ISSUED_KEY = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_\w{36}|^xox[abprs]-|^sk[-_]|^AIza[\w-]{35}$|^eyJ[\w-]{10,}"
+# The words of a name, also of one written together with inner capitals.
+NAME_PART = r"[A-Z][a-z]{2,}|[a-z]{3,}|[A-Z]{3,}(?![a-z])"
 PLACEHOLDER = r"(?i)example|placeholder|changeme|your|dummy|xxxx|0000000|1234567"
 UUID = r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$"
 TEST_PATH = r"(?i)test|example|sample|fixture|mock|doc"
 LOCK_PATH = r"(?i)lock|sum$|checksum|manifest"
-# Documents that must hold a word for it to count as a dictionary word.
+# Different texts that must hold a word for it to count as a dictionary word.
 DICTIONARY_DOCS = 3
 # Labelled findings that the forest learns from, at most.
 TRAINING_ROWS = 50_000
@@ -55,17 +57,21 @@ def candidates(docs: DataFrame, path: str) -> DataFrame:
 
 
 def dictionary(docs: DataFrame) -> DataFrame:
-    """Words of three or more letters that several documents hold."""
-    letters = F.array_distinct(F.split(F.lower("text"), "[^a-z]+"))
+    """Words of three or more letters that several different texts hold outside candidates.
+
+    The letters of a key do not become words by being copied.
+    """
+    letters = F.array_distinct(F.split(F.lower(F.regexp_replace("text", CANDIDATE, " ")), "[^a-z]+"))
     return (
-        docs.select(F.explode(letters).alias("piece")).where("length(piece) >= 3")
-        .groupBy("piece").agg(F.count("*").alias("docs")).where(F.col("docs") >= DICTIONARY_DOCS).select("piece")
+        docs.select(F.xxhash64("text").alias("copy"), F.explode(letters).alias("piece")).where("length(piece) >= 3")
+        .groupBy("piece").agg(F.count_distinct("copy").alias("docs")).where(F.col("docs") >= DICTIONARY_DOCS).select("piece")
     )
 
 
 def with_features(found: DataFrame, known: DataFrame) -> DataFrame:
     """``found`` (stored, with a column ``id``) and the forest's features."""
-    pieces = found.select("id", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("([a-z]{3,})"))).alias("piece"))
+    pieces = found.select("id", F.explode(F.regexp_extract_all("value", F.lit(f"({NAME_PART})"))).alias("piece")).withColumn(
+        "piece", F.lower("piece"))
     covered = pieces.join(known, "piece").groupBy("id").agg(F.sum(F.length("piece")).alias("covered"))
     length = F.length("value")
 
@@ -92,11 +98,14 @@ def clear_cases() -> Column:
     """1 for issued keys and values assigned to a key name, 0 for digests, ids, numbers, names and placeholders, null when unclear."""
     no = (
         F.col("value").rlike(r"^[0-9_/+-]+$") | F.col("value").rlike(UUID) | F.col("value").rlike(PLACEHOLDER)
-        | (F.col("digest_near") == 1) | (F.col("coverage") >= 0.6)
+        | (F.col("digest_near") == 1)
     )
+    worded = F.col("coverage") >= 0.6
+    # Code assigns names too, but neither in quotes nor with digits.
+    name = worded & (F.col("quoted") == 0) & (F.col("digits") == 0)
     yes = (F.col("key_near") == 1) & (F.col("assigned") == 1) & (F.col("variety") * F.col("length") >= 8)
     issued = (F.col("issued") == 1) & ~F.col("value").rlike(PLACEHOLDER)
-    return F.when(issued, 1.0).when(no, 0.0).when(yes, 1.0)
+    return F.when(issued, 1.0).when(no | name, 0.0).when(yes, 1.0).when(worded, 0.0)
 
 
 def judged_findings(docs: DataFrame, path: str = "source", labelled: DataFrame | None = None) -> DataFrame:

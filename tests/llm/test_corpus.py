@@ -217,6 +217,19 @@ def test_secrets_are_found_and_blanked(spark):
     assert clean[0] == 'so token = "[SECRET]" here' and all(clean[i] == t for i, t in enumerate(texts) if i % 6)
 
 
+def test_copied_secrets_are_blanked(spark):
+    """Made-up key of mixed case that many texts share, one of them in several copies, beside digests and names."""
+    key, digest = "kQzWvbTrmPlxHgdNsYcf7JwqRtz", hashlib.sha256(b"made up").hexdigest()[:40]
+    texts = [f'so token = "{key}" here', f'so token = "{key}" here', f'now secret: "{key}" there {made_text(1)}',
+             f"commit {digest} done", "auth = readHeaderValueFromRequest", "read header value from request"] * 5
+    texts = [f"{t} {i}" if i % 6 == 5 else t for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    clean = {r.doc_id: r.text for r in secrets.redact(docs).collect()}
+    assert clean == {i: t.replace(key, "[SECRET]") for i, t in enumerate(texts)}
+    words = spark.createDataFrame([(f"{w} words {key}",) for w in ("one", "two", "six", "six", "six")], "text string")
+    assert [r.piece for r in secrets.dictionary(words).collect()] == ["words"]
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
