@@ -15,10 +15,10 @@ TABLES = [
 ]
 
 
-def duckdb_frame(base: str, sql: str) -> pd.DataFrame:
+def duckdb_frame(base: str, sql: str, tables=TABLES) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in tables:
         path = os.path.join(base, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
