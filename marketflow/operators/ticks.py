@@ -53,6 +53,11 @@ def parse_tick_time(s: Column) -> Column:
     return F.when(shaped, F.try_to_timestamp(norm, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")))
 
 
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as a generated column: filters and columns that use it don't repeat its computation."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
 def decode_messages(log: DataFrame) -> DataFrame:
     """Parse every message and classify it: ``reason`` is NULL when usable.
 
@@ -64,15 +69,15 @@ def decode_messages(log: DataFrame) -> DataFrame:
     # As the only element of an array, so text after the object or a second object shows.
     options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
     found = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(MESSAGE_SCHEMA), options)
-    parsed = log.select("partition", "offset", "arrival_ts", "value", found.alias("found")).select(
-        "partition", "offset", "arrival_ts", "value", F.when(F.size("found") == 1, F.get("found", F.lit(0))).alias("m"))
+    parsed = _computed_once(log.select("partition", "offset", "arrival_ts", "value"), "found", found)
+    parsed = parsed.withColumn("m", F.when(F.size("found") == 1, F.get("found", F.lit(0))))
+    parsed = _computed_once(parsed, "ts", parse_tick_time(F.col("m.timestamp")))
     symbol = F.upper(F.trim(F.col("m.symbol")))
-    ts = parse_tick_time(F.col("m.timestamp"))
     close = F.col("m.Close")
     reason = (
         F.when(F.col("m.event_id").isNull(), F.lit("bad_json"))
         .when(F.coalesce(F.length(symbol), F.lit(0)) == 0, F.lit("bad_symbol"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
+        .when(F.col("ts").isNull(), F.lit("bad_timestamp"))
         .when(close.isNull() | F.isnan(close) | ~((close > 0) & (close < float("inf"))), F.lit("bad_close"))
     )
     return parsed.select(
@@ -82,7 +87,7 @@ def decode_messages(log: DataFrame) -> DataFrame:
         "value",
         F.col("m.event_id").alias("event_id"),
         symbol.alias("symbol"),
-        ts.alias("ts"),
+        "ts",
         *[F.col(f"m.{f}").alias(c) for f, c in FEATURE_COLUMNS.items()],
         F.col("m.target").alias("target"),
         reason.alias("reason"),

@@ -6,13 +6,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketflow.models.weights import Model
 from marketflow.operators import ticks
 from marketflow.plans.models import LIVE_CLASSIFIER, load
+from marketflow.plans.ticks import TICK_STEPS
 from marketflow.session import new_run_dir
 from marketflow.streaming import live
-from marketflow.streaming.replay import close_clock, open_clock
+from marketflow.streaming.store import EventStore
 
 TOPIC_FILE = "tick_log.parquet"
 
@@ -36,96 +38,44 @@ def run_decoder(spark: SparkSession, folder: str, out: str, glob: str | None = T
     return f"{out}/decoded"
 
 
-def _ensure_clock(spark: SparkSession, out: str) -> str:
-    """The job's clock folder; each run appends one empty file, so the folder
-    exists for the clock stream and no earlier file is touched."""
-    clock_dir = f"{out}/clock"
-    open_clock(spark, clock_dir)
-    return clock_dir
+EVENT = ", ".join([
+    "event_id long, symbol string, ts timestamp", *[f"{c} double" for c in ticks.FEATURE_COLUMNS.values()],
+    "target int, arrival_ts timestamp, partition int, offset long, copies long, `return` double",
+])
 
 
-def _run_and_close(spark: SparkSession, out: str, start, close: bool) -> None:
-    """Run the replay over everything landed; when closing, write the
-    end-of-stream heartbeat only after that run, then run once more so the
-    watermark passes every buffered tick."""
-    clock_dir = _ensure_clock(spark, out)
-    with live.state_partitions(spark):
-        queries = start(clock_dir)
-    for q in queries:
-        q.awaitTermination()
-    if close:
-        close_clock(spark, clock_dir)
-        with live.state_partitions(spark):
-            queries = start(clock_dir)
-        for q in queries:
-            q.awaitTermination()
-
-
-def _start_quarantine(spark: SparkSession, folder: str, out: str, glob: str | None, max_files: int | None):
-    """A second checkpointed query over the topic, for the messages that give no event."""
-    unused = live.unused_messages(ticks.decode_messages(_topic(spark, folder, glob, max_files)))
-    return live.start_file_sink(unused, "parquet", f"{out}/quarantine", f"{out}/_checkpoints/quarantine")
-
-
-def run_events(
-    spark: SparkSession,
-    folder: str,
-    out: str,
-    model: Model | None,
-    glob: str | None = TOPIC_FILE,
-    close: bool = True,
-    score: bool = True,
-    max_files: int | None = None,
-    sequences: bool = False,
-    steps: int = live.DEFAULT_STEPS,
-) -> str:
-    """Ordered, de-duplicated, (optionally scored) events into a Parquet table.
-
-    ``sequences`` scores each tick over its trailing sequence of ``steps``
-    instead of as a single step. Messages that give no event go to the table
-    ``quarantine`` in ``out``.
+def event_store(
+    spark: SparkSession, out: str, model: Model | None = None, score: bool = True, steps: int = 0, log: bool = False
+) -> EventStore:
+    """The table of ordered events with their returns, kept in ``out``.
+
+    With ``steps`` each event has the model's inputs of the latest ``steps``
+    ticks in ``x``. With a ``model`` and ``score`` it is scored, over that
+    sequence or else as a single step. ``log`` adds the CSV prediction log.
     """
 
-    def start(clock_dir):
-        valid = live.punctual(ticks.valid_ticks(ticks.decode_messages(_topic(spark, folder, glob, max_files))))
-        events = live.order_events(valid, model.feature_names if model else [], steps, clock=live.read_clock(spark, clock_dir))
-        if sequences:
-            events = live.with_sequence_scores(events, model, spark)
-        elif score:
-            # Scoring needs one step per tick; the sequence column stays out of
-            # the Arrow evaluation.
-            events = live.with_scores(events.drop("x"), model, spark)
-        sink = live.start_file_sink(events, "parquet", f"{out}/events", f"{out}/_checkpoints/events")
-        return [sink, _start_quarantine(spark, folder, out, glob, max_files)]
-
-    _run_and_close(spark, out, start, close)
-    return f"{out}/events"
-
-
-def run_prediction_log(
-    spark: SparkSession,
-    folder: str,
-    out: str,
-    model: Model,
-    glob: str | None = TOPIC_FILE,
-    close: bool = True,
-    max_files: int | None = None,
-) -> str:
-    """The live job: topic to scored ticks appended to a CSV log, with rejects
-    quarantined by a second checkpointed query over the same topic."""
-
-    def start(clock_dir):
-        decoded = ticks.decode_messages(_topic(spark, folder, glob, max_files))
-        valid = live.punctual(ticks.valid_ticks(decoded))
-        events = live.order_events(valid, model.feature_names, 0, clock=live.read_clock(spark, clock_dir))
-        scored = live.prediction_log_rows(live.with_scores(events, model, spark))
-        log = live.start_file_sink(
-            scored, "csv", f"{out}/predictions", f"{out}/_checkpoints/predictions", options=live.PREDICTION_LOG_OPTIONS
-        )
-        return [log, _start_quarantine(spark, folder, out, glob, max_files)]
-
-    _run_and_close(spark, out, start, close)
-    return f"{out}/predictions"
+    def derive(held: DataFrame) -> DataFrame:
+        events = ticks.tick_returns(held, bucket=F.col("cell"))
+        if steps:
+            inputs = events.withColumn("features", ticks.feature_vector(events, model.feature_names))
+            events = ticks.trailing_sequences(inputs, "features", steps, bucket=F.col("cell"))
+        if not (model and score):
+            return events
+        return live.with_sequence_scores(events, model, held.sparkSession) if steps else live.with_scores(events, model, held.sparkSession)
+
+    columns = EVENT + (", n_steps int, x array<array<float>>" if steps else "")
+    columns += ", logit double, prob double, prediction int" if model and score else ""
+    published = ("csv", live.PREDICTION_LOG_OPTIONS) if log else None
+    # A changed tick changes the next return, and a sequence holds the returns of all its steps.
+    return EventStore(out, derive, T.StructType.fromDDL(columns), max(steps, 1), published, live.PREDICTION_LOG_SCHEMA)
+
+
+def run_events(spark: SparkSession, folder: str, store: EventStore, glob: str | None = TOPIC_FILE, max_files: int | None = None) -> EventStore:
+    """Bring ``store`` up to date with everything landed in ``folder``."""
+    with live.state_partitions(spark):
+        query = store.start(_topic(spark, folder, glob, max_files))
+    query.awaitTermination()
+    return store
 
 
 # ------------------------------------------------------------ registered jobs
@@ -135,7 +85,7 @@ def decode_ticks(spark: SparkSession, base: str) -> DataFrame:
     """Valid decoded messages of the topic (rejects are in the same table)."""
     path = run_decoder(spark, base, new_run_dir(spark, "decode_ticks"))
     d = spark.read.parquet(path).where(F.col("status") == "valid")
-    return d.select("partition", "offset", "arrival_ts", "event_id", "symbol", "ts", "close", "target")
+    return d.select(*ticks.DECODED_COLUMNS)
 
 
 def tick_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -154,49 +104,47 @@ def stream_features(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/features")
 
 
-def _events(spark: SparkSession, base: str, job: str, score: bool, steps: int = 0) -> DataFrame:
+def _events(spark: SparkSession, base: str, job: str, score: bool, steps: int = 0, log: bool = False) -> EventStore:
     """The job's events; the model tables are read only for scores and sequences."""
     model = load(spark, base, LIVE_CLASSIFIER) if score or steps else None
-    path = run_events(spark, base, new_run_dir(spark, job), model, score=score, steps=steps)
-    return spark.read.parquet(path)
+    return run_events(spark, base, event_store(spark, new_run_dir(spark, job), model, score, steps, log))
 
 
 def dedupe_ticks(spark: SparkSession, base: str) -> DataFrame:
-    return _events(spark, base, "dedupe_ticks", False).select("event_id", "symbol", "ts", "close", "copies")
+    return _events(spark, base, "dedupe_ticks", False).events(spark).select("event_id", "symbol", "ts", "close", "copies")
 
 
 def stream_returns(spark: SparkSession, base: str) -> DataFrame:
-    return _events(spark, base, "stream_returns", False).select("event_id", "symbol", "ts", "close", "return")
+    return _events(spark, base, "stream_returns", False).events(spark).select("event_id", "symbol", "ts", "close", "return")
 
 
 def stream_minute_bars(spark: SparkSession, base: str) -> DataFrame:
-    """One-minute bars from the events that the stream has made final.
+    """One-minute bars from the events that the stream keeps up to date.
 
-    The stream removes copies and keeps each event once across restarts; the
+    The stream removes copies and holds each event once across restarts; the
     bars are an aggregate of its table, so they may be rebuilt at any time.
     """
-    return ticks.minute_bars(_events(spark, base, "stream_minute_bars", False))
+    return ticks.minute_bars(_events(spark, base, "stream_minute_bars", False).events(spark))
 
 
 def stream_sequences(spark: SparkSession, base: str) -> DataFrame:
-    return _events(spark, base, "stream_sequences", False, live.DEFAULT_STEPS).select("event_id", "symbol", "n_steps", "x")
+    store = _events(spark, base, "stream_sequences", False, TICK_STEPS)
+    return store.events(spark).select("event_id", "symbol", "n_steps", "x")
 
 
 def stream_score(spark: SparkSession, base: str) -> DataFrame:
-    return _events(spark, base, "stream_score", True).select("event_id", "symbol", "logit", "prob", "prediction")
+    return _events(spark, base, "stream_score", True).events(spark).select("event_id", "symbol", "logit", "prob", "prediction")
 
 
 def stream_sequence_score(spark: SparkSession, base: str) -> DataFrame:
-    """Ticks scored as they become final, each over its trailing 20-step sequence."""
-    model = load(spark, base, LIVE_CLASSIFIER)
-    path = run_events(spark, base, new_run_dir(spark, "stream_sequence_score"), model, sequences=True)
-    return spark.read.parquet(path).select("event_id", "symbol", "n_steps", "logit", "prob", "prediction")
+    """Streamed ticks, each scored over its trailing 20-step sequence."""
+    store = _events(spark, base, "stream_sequence_score", True, TICK_STEPS)
+    return store.events(spark).select("event_id", "symbol", "n_steps", "logit", "prob", "prediction")
 
 
 def live_scoring(spark: SparkSession, base: str) -> DataFrame:
-    model = load(spark, base, LIVE_CLASSIFIER)
-    path = run_prediction_log(spark, base, new_run_dir(spark, "live_scoring"), model)
-    return live.read_prediction_log(spark, path)
+    """The live job: topic to scored ticks in a CSV log, with unusable messages in quarantine, as one query."""
+    return _events(spark, base, "live_scoring", True, log=True).published(spark)
 
 
 def append_predictions(spark: SparkSession, base: str) -> DataFrame:
@@ -216,13 +164,8 @@ def archive_topic(spark: SparkSession, base: str) -> DataFrame:
 def write_topic(spark: SparkSession, base: str) -> DataFrame:
     """Feature messages keyed by symbol, published to a (file-backed) topic."""
     out = new_run_dir(spark, "write_topic")
-    events_path = run_events(spark, base, out, None, score=False, steps=0)
-    messages = live.topic_messages(live_events_stream(spark, events_path))
-    live.start_topic_sink(messages, f"{out}/_checkpoints/topic", path=f"{out}/topic").awaitTermination()
+    store = run_events(spark, base, event_store(spark, out))
+    store.events(spark).write.parquet(f"{out}/settled")
+    settled = spark.readStream.schema(store.schema).parquet(f"{out}/settled")
+    live.start_topic_sink(live.topic_messages(settled), f"{out}/_checkpoints/topic", path=f"{out}/topic").awaitTermination()
     return spark.read.parquet(f"{out}/topic")
-
-
-def live_events_stream(spark: SparkSession, events_path: str) -> DataFrame:
-    """The ordered-events table read as a stream (downstream publishers)."""
-    schema = spark.read.parquet(events_path).schema
-    return spark.readStream.schema(schema).parquet(events_path)

@@ -1,44 +1,22 @@
-"""Live tick pipeline on Structured Streaming.
-
-    topic -> decode -> order per symbol (state) -> score -> prediction log
-
-* Decoding is stateless (:func:`marketflow.operators.ticks.decode_messages`);
-  rejects go to their own checkpointed quarantine sink.
-* :func:`order_events` is the one stateful operator, keyed by symbol. It
-  buffers each symbol's ticks until the event-time watermark passes them,
-  drops re-sent copies (counting them), and then emits each tick exactly
-  once, in (ts, event_id) order, with its return against the previous tick
-  and its trailing sequence of feature vectors. Because a tick is emitted
-  only when no earlier tick can still arrive, the emitted rows equal the
-  batch definition whatever the arrival order, micro-batch boundaries or
-  restarts. The state per symbol is bounded: the ticks inside the lateness
-  window plus the last ``steps - 1`` emitted vectors.
-* Ticks later than that window and ticks from the future are held back with
-  the unusable messages, so none is lost without a record;
-  :func:`marketflow.plans.ticks.tick_returns` gives the whole topic's result
-  with them.
-* Scoring is a stateless pandas UDF with broadcast weights.
-* File sinks are exactly-once through their metadata log and checkpoint.
+"""Live tick pipeline on Structured Streaming: sources, scoring and sinks.
+
+    topic -> decode -> ordered events -> score -> prediction log
 
-An optional ``clock`` stream of timestamps joins the tick stream before the
-watermark. A live deployment can feed it wall-clock heartbeats so quiet
-symbols still flush; a bounded replay closes the stream with one final
-timestamp (:mod:`marketflow.streaming.replay`).
+* Decoding is stateless (:func:`marketflow.operators.ticks.decode_messages`).
+* :class:`marketflow.streaming.store.EventStore` keeps the ordered events. It
+  takes ticks in any order and at any delay.
+* Scoring is a pandas UDF with broadcast weights.
+* File sinks are exactly-once through their metadata log and checkpoint.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import contextmanager
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 
 from marketflow.functions.columns import utc_date
 from marketflow.models import scoring
@@ -46,32 +24,6 @@ from marketflow.models.weights import Model
 from marketflow.operators import ticks
 from marketflow.schemas import TICK_FIELDS, TICK_LOG
 
-PAYLOAD = [c for c in ticks.FEATURE_COLUMNS.values() if c != "close"]
-DEFAULT_LATENESS = "6 hours"
-# How far a tick's time may lie after its arrival, for clocks that differ.
-CLOCK_ERROR = "1 hour"
-DEFAULT_STEPS = 20
-
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("ts_us", T.LongType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("target", T.IntegerType()),
-    ]
-    + [T.StructField(c, T.DoubleType()) for c in PAYLOAD]
-    + [
-        T.StructField("return", T.DoubleType()),
-        T.StructField("copies", T.LongType()),
-        T.StructField("n_steps", T.IntegerType()),
-        T.StructField("x", T.ArrayType(T.ArrayType(T.FloatType()))),
-    ]
-)
-STATE_SCHEMA = T.StructType([T.StructField("pending", T.BinaryType()), T.StructField("history", T.BinaryType())])
-CLOCK_SCHEMA = T.StructType([T.StructField("ts", T.TimestampType())])
-
-
 # ------------------------------------------------------------------ sources
 
 
@@ -114,181 +66,13 @@ def read_broker_topic(spark: SparkSession, bootstrap: str, topic: str, max_offse
     )
 
 
-def read_clock(spark: SparkSession, folder: str) -> DataFrame:
-    """Heartbeat timestamps (one column ``ts``) landed as Parquet files."""
-    return spark.readStream.schema(CLOCK_SCHEMA).parquet(folder)
-
-
-# ------------------------------------------------------------- serialisation
-
-
-def _to_bytes(pdf: pd.DataFrame) -> bytes:
-    table = pa.Table.from_pandas(pdf, preserve_index=False)
-    sink = io.BytesIO()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue()
-
-
-def _from_bytes(blob) -> pd.DataFrame:
-    with pa.ipc.open_stream(io.BytesIO(bytes(blob))) as reader:
-        return reader.read_all().to_pandas()
-
-
-# ------------------------------------------------------------ ordered state
-
-
-def _event_function(feature_names: Sequence[str], steps: int):
-    """The per-symbol state function of :func:`order_events`."""
-    feature_cols = [ticks.FEATURE_COLUMNS.get(n, n) for n in feature_names]
-    buffer_cols = ["event_id", "ts_us", "arrival_us", "partition", "offset", "close", "target", *PAYLOAD]
-    out_cols = [f.name for f in EVENT_SCHEMA.fields]
-
-    def load(state: GroupState):
-        if state.exists:
-            pending_blob, history_blob = state.get
-            return _from_bytes(pending_blob), _from_bytes(history_blob)
-        empty = pd.DataFrame({c: pd.Series(dtype="float64") for c in buffer_cols + ["copies"]})
-        hist = pd.DataFrame({"ts_us": pd.Series(dtype="int64"), "event_id": pd.Series(dtype="int64"),
-                             "close": pd.Series(dtype="float64"), "vec": pd.Series(dtype="object")})
-        return empty, hist
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        symbol = key[0]
-        if symbol is None:  # clock rows only move the watermark
-            for _ in batches:
-                pass
-            return
-        pending, history = load(state)
-        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-        new = [b for b in batches if len(b)]
-        if new:
-            rows = pd.concat(new, ignore_index=True)
-            rows = rows[rows["ts_us"] >= watermark_us]  # older rows are past the lateness bound
-            rows = rows.assign(copies=1)[buffer_cols + ["copies"]]
-            merged = pd.concat([pending, rows], ignore_index=True) if len(pending) else rows
-            merged = merged.sort_values(["event_id", "arrival_us", "partition", "offset"], kind="mergesort")
-            counts = merged.groupby("event_id", sort=False)["copies"].transform("sum")
-            merged = merged.assign(copies=counts).drop_duplicates("event_id", keep="first")
-            pending = merged
-        pending = pending.copy()
-        final = pending[pending["ts_us"] < watermark_us].sort_values(["ts_us", "event_id"], kind="mergesort")
-        pending = pending[pending["ts_us"] >= watermark_us]
-        out = None
-        if len(final):
-            prev_close = history["close"].iloc[-1] if len(history) else np.nan
-            closes = final["close"].to_numpy(dtype="float64")
-            prevs = np.concatenate([[prev_close], closes[:-1]])
-            with np.errstate(divide="ignore", invalid="ignore"):
-                ret = closes / prevs - 1.0
-            ret = np.where(np.isfinite(ret), ret, 0.0)
-            final = final.assign(**{"return": ret})
-            vecs = xs = [None] * len(final)
-            if steps:
-                values = final[feature_cols].to_numpy(dtype="float64")
-                vecs = np.where(np.isnan(values), None, values).tolist()
-                all_vecs = list(history["vec"]) + vecs
-                offset = len(history)
-                xs = [all_vecs[max(0, offset + i - steps + 1) : offset + i + 1] for i in range(len(vecs))]
-            out = final.assign(
-                symbol=symbol,
-                n_steps=[len(x) if x else 0 for x in xs],
-                x=xs,
-                copies=final["copies"].astype("int64"),
-            )
-            tail = pd.DataFrame({
-                "ts_us": final["ts_us"].astype("int64"),
-                "event_id": final["event_id"].astype("int64"),
-                "close": final["close"],
-                "vec": vecs,
-            })
-            history = pd.concat([history, tail], ignore_index=True).iloc[-max(steps - 1, 1) :]
-        if len(pending) or len(history):
-            state.update((_to_bytes(pending.reset_index(drop=True)), _to_bytes(history.reset_index(drop=True))))
-            if len(pending):
-                state.setTimeoutTimestamp(int(pending["ts_us"].min() // 1000) + 1)
-        else:
-            state.remove()
-        if out is not None:
-            out = out.assign(event_id=out["event_id"].astype("int64"), ts_us=out["ts_us"].astype("int64"))
-            out["target"] = out["target"].astype("Int32")
-            yield out[out_cols]
-
-    return step
-
-
-def held_back_reason(lateness: str = DEFAULT_LATENESS) -> Column:
-    """'late_arrival' or 'future_timestamp' for a valid tick that must not reach :func:`order_events`, else NULL.
-
-    It depends on the tick's own times alone. A tick from the future would
-    push the watermark past ticks still to come, and one later than
-    ``lateness`` could find its successors already emitted.
-    """
-    return F.when(F.col("ts") > F.col("arrival_ts") + F.expr(f"interval {CLOCK_ERROR}"), "future_timestamp").when(
-        F.col("ts") < F.col("arrival_ts") - F.expr(f"interval {lateness}"), "late_arrival")
-
-
-def punctual(valid: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    return valid.where(held_back_reason(lateness).isNull())
-
-
-def unused_messages(decoded: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Messages that give no event in the stream, with the reason: malformed, late or from the future."""
-    reason = F.coalesce("reason", held_back_reason(lateness))
-    return decoded.withColumn("reason", reason).where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-
-
-def order_events(
-    valid: DataFrame,
-    feature_names: Sequence[str],
-    steps: int = DEFAULT_STEPS,
-    lateness: str = DEFAULT_LATENESS,
-    clock: DataFrame | None = None,
-) -> DataFrame:
-    """Final, de-duplicated ticks per symbol with return and trailing sequence.
-
-    Works on a stream of decoded valid ticks that :func:`punctual` lets
-    through; output columns are those of ``EVENT_SCHEMA`` with ``ts`` restored
-    as a timestamp. With ``steps`` 0 no sequences are kept and ``x`` is NULL.
-    """
-    rows = valid.select(
-        "event_id",
-        "symbol",
-        "ts",
-        F.unix_micros("ts").alias("ts_us"),
-        F.unix_micros("arrival_ts").alias("arrival_us"),
-        "partition",
-        "offset",
-        "close",
-        "target",
-        *PAYLOAD,
-    )
-    if clock is not None:
-        ticks_cols = rows.columns
-        beats = clock.select(
-            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ticks_cols if c != "ts"], "ts"
-        ).select(*ticks_cols)
-        rows = rows.unionByName(beats)
-    ordered = (
-        rows.withWatermark("ts", f"{lateness} {CLOCK_ERROR}")
-        .groupBy("symbol")
-        .applyInPandasWithState(
-            _event_function(feature_names, steps),
-            EVENT_SCHEMA,
-            STATE_SCHEMA,
-            "append",
-            "EventTimeTimeout",
-        )
-    )
-    return ordered.withColumn("ts", F.timestamp_micros("ts_us")).drop("ts_us")
+# ------------------------------------------------------------------ scoring
 
 
 def with_sequence_scores(events: DataFrame, model: Model, spark: SparkSession) -> DataFrame:
     """Add logit, prob and prediction from each tick's trailing sequence ``x``."""
     score = scoring.sequence_classifier_udf(spark, model)
-    return events.select(
-        "event_id", "symbol", "ts", "n_steps", score(F.col("x")).alias("s")
-    ).select("event_id", "symbol", "ts", "n_steps", "s.logit", "s.prob", "s.prediction")
+    return events.withColumn("s", score(F.col("x"))).select("*", "s.logit", "s.prob", "s.prediction").drop("s")
 
 
 def with_scores(events: DataFrame, model: Model, spark: SparkSession) -> DataFrame:
@@ -303,12 +87,13 @@ def with_scores(events: DataFrame, model: Model, spark: SparkSession) -> DataFra
 
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None = None):
-    """Start streaming queries with ``n`` state partitions (default: the
+    """Start streaming queries with ``n`` shuffle partitions (default: the
     cluster's parallelism).
 
-    A stateful query fixes its partition count when it first starts and
-    keeps it in its checkpoint; each query runs on its own copy of the
-    session settings, so the session's value is restored right after start.
+    Micro-batches are small and not resized while they run. A stateful query
+    also fixes its partition count when it first starts. Each query runs on
+    its own copy of the session settings, so the session's value is restored
+    right after start.
     """
     n = n or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
@@ -362,18 +147,6 @@ PREDICTION_LOG_SCHEMA = T.StructType([
 ])
 
 
-def prediction_log_rows(scored: DataFrame) -> DataFrame:
-    return scored.select(*[f.name for f in PREDICTION_LOG_SCHEMA.fields])
-
-
-def read_prediction_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV prediction log back with its declared schema."""
-    reader = spark.read.schema(PREDICTION_LOG_SCHEMA)
-    for k, v in PREDICTION_LOG_OPTIONS.items():
-        reader = reader.option(k, v)
-    return reader.csv(path)
-
-
 def archive_frame(raw: DataFrame) -> DataFrame:
     """Every raw message with its UTC arrival date, value unchanged."""
     return raw.select("partition", "offset", "arrival_ts", "value", utc_date("arrival_ts").alias("arrival_date"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from marketflow.plans import live as jobs
 from marketflow.plans import models, ticks
 from marketflow.sources.tables import read_tick_log
-from marketflow.streaming import live
 from tests.oracle import assert_same_rows, check_against_sql
 
 
@@ -46,12 +45,11 @@ def test_events_equal_batch_after_restart(spark, sf001, scratch, landed):
     os.makedirs(topic)
     # First run sees half of the topic, one file per micro-batch.
     link(landed[:2], topic)
-    jobs.run_events(spark, topic, out, model, glob=None, close=False, score=True, max_files=1)
-    # Restart from the checkpoint with the rest of the topic, then close.
+    jobs.run_events(spark, topic, jobs.event_store(spark, out, model), glob=None, max_files=1)
+    # Restart from the checkpoint with the rest of the topic.
     link(landed[2:], topic)
-    jobs.run_events(spark, topic, out, model, glob=None, close=False, score=True, max_files=1)
-    path = jobs.run_events(spark, topic, out, model, glob=None, close=True, score=True, max_files=1)
-    events = spark.read.parquet(path)
+    store = jobs.run_events(spark, topic, jobs.event_store(spark, out, model), glob=None, max_files=1)
+    events = store.events(spark)
     check_against_sql(events.select("event_id", "symbol", "ts", "close", "return"), sf001, ticks.TICK_RETURNS_SQL, ["event_id"])
     check_against_sql(events.select("event_id", "symbol", "ts", "close", "copies"), sf001, ticks.DEDUPED_TICKS_SQL, ["event_id"])
     expected = models.predict_classifier(spark, sf001).toPandas()
@@ -65,8 +63,8 @@ def test_sequences_equal_batch_windows(spark, sf001, scratch, landed):
     topic = os.path.join(scratch, "topic-seq")
     os.makedirs(topic)
     link(landed, topic)
-    path = jobs.run_events(spark, topic, os.path.join(scratch, "events-seq"), model, glob=None, score=False, max_files=2)
-    streamed = spark.read.parquet(path).select("event_id", "symbol", "n_steps", "x")
+    store = jobs.event_store(spark, os.path.join(scratch, "events-seq"), model, score=False, steps=20)
+    streamed = jobs.run_events(spark, topic, store, glob=None, max_files=2).events(spark).select("event_id", "symbol", "n_steps", "x")
     rows = ticks.tick_returns(spark, sf001)
     rows = rows.withColumn("features", feature_vector(rows, model.feature_names))
     # Minute buckets are sparse, so halos reach back over many buckets.
@@ -77,18 +75,17 @@ def test_sequences_equal_batch_windows(spark, sf001, scratch, landed):
 def test_prediction_log_is_exactly_once_across_restart(spark, sf001, scratch, landed):
     model = models.load(spark, sf001, models.LIVE_CLASSIFIER)
     topic = os.path.join(scratch, "topic-log")
-    out = os.path.join(scratch, "log-restart")
+    store = jobs.event_store(spark, os.path.join(scratch, "log-restart"), model, log=True)
     os.makedirs(topic)
     link(landed[:3], topic)
-    jobs.run_prediction_log(spark, topic, out, model, glob=None, close=False, max_files=1)
-    jobs.run_prediction_log(spark, topic, out, model, glob=None, close=False, max_files=1)
+    jobs.run_events(spark, topic, store, glob=None, max_files=1)
+    jobs.run_events(spark, topic, store, glob=None, max_files=1)
     link(landed[3:], topic)
-    path = jobs.run_prediction_log(spark, topic, out, model, glob=None, close=True, max_files=1)
-    log = live.read_prediction_log(spark, path)
+    log = jobs.run_events(spark, topic, store, glob=None, max_files=1).published(spark)
     expected = models.predict_classifier(spark, sf001)
     assert log.count() == expected.count() == log.select("event_id").distinct().count()
     assert_same_rows(log.select("event_id", "symbol", "logit", "prob", "prediction"), expected.toPandas(), ["event_id"], rel=1e-9)
-    assert spark.read.parquet(f"{out}/quarantine").count() == check_reject_count(spark, sf001)
+    assert store.quarantine(spark).count() == check_reject_count(spark, sf001)
 
 
 def check_reject_count(spark, base):

@@ -76,11 +76,11 @@ def test_streamed_returns_across_batches(spark, scratch):
     closes = [100.0, 110.0, 99.0]
     for i, close in enumerate(closes):
         land(log_frame(spark, [message(100 + i, "ABCD", f"2024-12-02T14:3{i}:00Z", close)], start_offset=i), landing, topic, f"batch-{i}")
-        jobs.run_events(spark, topic, out, model, glob=None, close=False, score=False)
+        jobs.run_events(spark, topic, jobs.event_store(spark, out, model, score=False, steps=20), glob=None)
     # A re-sent copy of the first tick arrives after the others.
     land(log_frame(spark, [message(100, "ABCD", "2024-12-02T14:30:00Z", 100.0)], start_offset=9), landing, topic, "late")
-    jobs.run_events(spark, topic, out, model, glob=None, close=True, score=False)
-    rows = spark.read.parquet(os.path.join(out, "events")).orderBy("ts").collect()
+    store = jobs.run_events(spark, topic, jobs.event_store(spark, out, model, score=False, steps=20), glob=None)
+    rows = store.events(spark).orderBy("ts").collect()
     assert [r.event_id for r in rows] == [100, 101, 102]
     assert [r["return"] for r in rows] == pytest.approx([0.0, 0.1, -0.1])
     assert [r.copies for r in rows] == [2, 1, 1]
@@ -105,3 +105,9 @@ def test_topic_of_one_file_or_many_reads_alike(spark, sf0001, scratch):
     table.repartition(3).write.parquet(os.path.join(folder, "tick_log.parquet"))
     out = jobs.run_decoder(spark, folder, os.path.join(scratch, "decoded-many"))
     assert spark.read.parquet(out).count() == 300
+
+
+def test_each_message_is_parsed_once(spark, sf0001):
+    valid = ticks.valid_ticks(ticks.decode_messages(spark.read.parquet(os.path.join(sf0001, "tick_log.parquet"))))
+    plan = valid._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
