@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketflow.models.published import PublishedModels
 from marketflow.models.weights import Model
 from marketflow.operators import ticks
 from marketflow.plans.models import LIVE_CLASSIFIER, load
@@ -45,13 +46,16 @@ EVENT = ", ".join([
 
 
 def event_store(
-    spark: SparkSession, out: str, model: Model | None = None, score: bool = True, steps: int = 0, log: bool = False
+    spark: SparkSession, out: str, model: Model | None = None, score: bool = True, steps: int = 0, log: bool = False,
+    published: PublishedModels | None = None,
 ) -> EventStore:
     """The table of ordered events with their returns, kept in ``out``.
 
     With ``steps`` each event has the model's inputs of the latest ``steps``
     ticks in ``x``. With a ``model`` and ``score`` it is scored, over that
-    sequence or else as a single step. ``log`` adds the CSV prediction log.
+    sequence or else as a single step. With ``published`` models each event is
+    scored by the one that was live when it arrived. ``log`` adds the CSV
+    prediction log.
     """
 
     def derive(held: DataFrame) -> DataFrame:
@@ -59,15 +63,18 @@ def event_store(
         if steps:
             inputs = events.withColumn("features", ticks.feature_vector(events, model.feature_names))
             events = ticks.trailing_sequences(inputs, "features", steps, bucket=F.col("cell"))
+        if published:
+            return live.with_live_scores(events, published)
         if not (model and score):
             return events
         return live.with_sequence_scores(events, model, held.sparkSession) if steps else live.with_scores(events, model, held.sparkSession)
 
     columns = EVENT + (", n_steps int, x array<array<float>>" if steps else "")
-    columns += ", logit double, prob double, prediction int" if model and score else ""
-    published = ("csv", live.PREDICTION_LOG_OPTIONS) if log else None
+    columns += ", model_id string" if published else ""
+    columns += ", logit double, prob double, prediction int" if published or model and score else ""
+    log_format = ("csv", live.PREDICTION_LOG_OPTIONS) if log else None
     # A changed tick changes the next return, and a sequence holds the returns of all its steps.
-    return EventStore(out, derive, T.StructType.fromDDL(columns), max(steps, 1), published, live.PREDICTION_LOG_SCHEMA)
+    return EventStore(out, derive, T.StructType.fromDDL(columns), max(steps, 1), log_format, live.PREDICTION_LOG_SCHEMA)
 
 
 def run_events(spark: SparkSession, folder: str, store: EventStore, glob: str | None = TOPIC_FILE, max_files: int | None = None) -> EventStore:

@@ -11,20 +11,24 @@ import datetime as dt
 from dataclasses import replace
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketflow import schemas
 from marketflow.models import scoring
+from marketflow.models.published import PublishedModels
+from marketflow.models.scoring import LIVE_CUTOFF
 from marketflow.models.training import FitConfig, FitResult, fit_per_group, fit_pooled, training_frame
 from marketflow.models.weights import Model
-from marketflow.operators import evaluation, features
+from marketflow.operators import evaluation, features, ticks
 from marketflow.plans.bars import CLEAN_BARS_SCHEMA, clean_closes
 from marketflow.plans.forecasting import LOOKBACK, direction_frame, write_forecast_samples
+from marketflow.plans.models import LIVE_CLASSIFIER
+from marketflow.plans.ticks import tick_returns
 from marketflow.session import new_run_dir
 from marketflow.sources.sinks import write_table
-from marketflow.sources.tables import table_path
+from marketflow.sources.tables import read_model_specs, table_path
 
 STEPS = LOOKBACK - 1
 
@@ -50,6 +54,7 @@ def _fit(spark: SparkSession, frame: DataFrame, cfg: FitConfig) -> FitResult:
     return fit_pooled(spark, frame, replace(cfg, precision="float32"), STEPS)
 
 
+RETRAINED = "event_id long, symbol string, ts timestamp, target int, logit double, prob double, prediction int"
 TENSOR_SCHEMA = T.StructType(list(schemas.MODEL_TENSORS.fields))
 
 
@@ -281,6 +286,60 @@ def direction_train_eval(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def latest_share(rows: DataFrame, share: float) -> Column:
+    """Whether a row is among the last ``round(share * M)`` of all M ``rows`` by (ts, event_id).
+
+    Minutes are counted first, so only the minute with the boundary is put in order.
+    """
+    minute = F.date_trunc("minute", "ts")
+    counts = rows.groupBy(minute.alias("minute")).agg(F.count("*").alias("n"))
+    wanted = int(rows.count() * share + 0.5)
+    if not wanted:
+        return F.lit(False)
+    later = Window.orderBy(F.desc("minute"))
+    edge = counts.withColumn("through", F.sum("n").over(later)).where(F.col("through") >= wanted).orderBy(F.desc("minute")).first()
+    rank = F.row_number().over(Window.orderBy(F.desc("ts"), F.desc("event_id")))
+    within = rows.where(minute == F.lit(edge["minute"])).select("ts", "event_id", rank.alias("rank"))
+    last = within.where(F.col("rank") == wanted - (edge["through"] - edge["n"])).first()
+    return (F.col("ts") > F.lit(last["ts"])) | ((F.col("ts") == F.lit(last["ts"])) & (F.col("event_id") >= last["event_id"]))
+
+
+def retrain_live_model(spark: SparkSession, base: str, epochs: int = 100) -> DataFrame:
+    """Train the live classifier anew on labelled ticks, publish it and score the latest fifth of them with it.
+
+    The new model has the configuration and inputs of the saved one. It is
+    published as the live job expects it, for ticks that arrive after the
+    ones it has seen, and loaded from there for the scores.
+    """
+    out = new_run_dir(spark, "retrain_live_model")
+    spec = read_model_specs(spark, base).where(F.col("model_id") == LIVE_CLASSIFIER).first()
+    ticked = tick_returns(spark, base)
+    ticked = ticked.withColumn("features", ticks.feature_vector(ticked, spec["feature_names"]))
+    usable = F.col("target").isin(0, 1) & ~F.exists("features", lambda value: value.isNull() | F.isnan(value))
+    rows = spark.read.parquet(write_table(ticked.where(usable), f"{out}/samples"))
+    test = latest_share(rows, 0.2)
+    frame = training_frame(rows.where(~test).withColumn("x", F.array("features")), "target", ("event_id",), _partitions(spark))
+    try:
+        weight = _pos_weight(frame)
+        if weight is None:
+            return spark.createDataFrame([], RETRAINED)
+        cfg = replace(ATTENTION_CLASSIFIER, input_size=len(spec["feature_names"]), hidden=spec["hidden_size"], layers=spec["num_layers"],
+                      dropout=spec["dropout"], pos_weight=weight, epochs=epochs)
+        result = fit_pooled(spark, frame, replace(cfg, precision="float32"), 1)
+    finally:
+        frame.unpersist()
+    write_table(_history_frame(spark, result, ["epoch", "loss", "accuracy"]), f"{out}/history")
+    name = f"{LIVE_CLASSIFIER}_retrained"
+    specs, tensors = model_rows(spark, name, cfg, result.params, list(spec["feature_names"]), "logit", LIVE_CUTOFF)
+    published = PublishedModels(f"{out}/published")
+    begin = rows.where(test).agg(F.min("ts")).first()[0]
+    published.publish(specs, tensors, name, begin or dt.datetime.now(dt.timezone.utc))
+    latest = published.latest(spark)
+    score = scoring.classifier_udf(spark, latest)
+    return rows.where(test).select("event_id", "symbol", "ts", "target", score(F.col("features")).alias("s")).select(
+        "event_id", "symbol", "ts", "target", "s.logit", "s.prob", "s.prediction")
+
+
 # --------------------------------------------------------------- per symbol
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from marketflow.functions.columns import utc_date
 from marketflow.models import scoring
+from marketflow.models.published import PublishedModels
 from marketflow.models.weights import Model
 from marketflow.operators import ticks
 from marketflow.schemas import TICK_FIELDS, TICK_LOG
@@ -82,6 +83,27 @@ def with_scores(events: DataFrame, model: Model, spark: SparkSession) -> DataFra
     return events.withColumn("s", score(feats)).select("*", "s.logit", "s.prob", "s.prediction").drop("s")
 
 
+def with_live_scores(events: DataFrame, published: PublishedModels) -> DataFrame:
+    """Add model_id, logit, prob and prediction by the model that was live when each tick arrived.
+
+    Ticks that arrived before any model was live, or lack an input, have NULL scores.
+    """
+    spark, arrived = events.sparkSession, F.unix_micros("arrival_ts")
+    first, last = events.agg(F.min(arrived), F.max(arrived)).first()
+    live = published.live_between(spark, first, last) if first is not None else []
+    name, scores = F.lit(None).cast("string"), []
+    for version in live:
+        mine = (arrived >= version.begin) & (F.lit(True) if version.end is None else arrived < version.end)
+        name = F.when(mine, version.model.model_id).otherwise(name)
+        inputs = F.when(mine, ticks.feature_vector(events, version.model.feature_names))
+        scores.append(scoring.classifier_udf(spark, version.model)(inputs))
+    scored = events.select("*", name.alias("model_id"), *[score.alias(f"_s{i}") for i, score in enumerate(scores)])
+    return scored.select(
+        *events.columns, "model_id",
+        *[F.coalesce(F.lit(None).cast(kind), *[F.col(f"_s{i}.{c}") for i in range(len(scores))]).alias(c)
+          for c, kind in (("logit", "double"), ("prob", "double"), ("prediction", "int"))])
+
+
 # -------------------------------------------------------------------- sinks
 
 
