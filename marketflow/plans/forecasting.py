@@ -60,7 +60,22 @@ def forecast_frame(bars: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 def direction_frame(bars: DataFrame) -> DataFrame:
     """Direction-classifier samples from clean bars, with a gap before the test block."""
-    scaled = scaled_bars(bars)
+    return _direction_samples(scaled_bars(bars))
+
+
+def unseen_direction_frame(bars: DataFrame) -> DataFrame:
+    """The samples of :func:`direction_frame`, scaled by what was known at the end of training.
+
+    A series' range covers its closes up to its last training sample, so the
+    test period stays unseen. Series without a training sample are left out.
+    """
+    trained = direction_frame(bars).where(F.col("split") == "train").groupBy("symbol").agg(F.max("date").alias("trained"))
+    known = bars.select("symbol", "date", "close").join(trained, "symbol")
+    scaler = features.minmax_fit(known.where(F.col("date") <= F.col("trained")))
+    return _direction_samples(known.drop("trained").join(scaler, "symbol").withColumn("scaled", features.scale_column("close")))
+
+
+def _direction_samples(scaled: DataFrame) -> DataFrame:
     ahead = F.lead("close", HORIZON).over(series_window())
     labelled = scaled.withColumn("label", F.when(ahead.isNotNull(), (ahead > F.col("close")).cast("int")))
     samples = features.direction_samples(labelled, LOOKBACK - 1)

@@ -16,17 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketflow import schemas
+from marketflow.functions.columns import sigmoid
 from marketflow.models import scoring
 from marketflow.models.published import PublishedModels
 from marketflow.models.scoring import LIVE_CUTOFF
 from marketflow.models.training import FitConfig, FitResult, fit_per_group, fit_pooled, training_frame
 from marketflow.models.weights import Model
-from marketflow.operators import evaluation, features, ticks
+from marketflow.operators import backtest, evaluation, features, ticks
 from marketflow.plans.bars import CLEAN_BARS_SCHEMA, clean_closes
-from marketflow.plans.forecasting import LOOKBACK, direction_frame, write_forecast_samples
-from marketflow.plans.models import LIVE_CLASSIFIER
+from marketflow.plans.forecasting import LOOKBACK, direction_frame, unseen_direction_frame, write_forecast_samples
+from marketflow.plans.models import LIVE_CLASSIFIER, load
 from marketflow.plans.ticks import tick_returns
 from marketflow.session import new_run_dir
+from marketflow.sources.files import scan_csv
 from marketflow.sources.sinks import write_table
 from marketflow.sources.tables import read_model_specs, table_path
 
@@ -54,6 +56,7 @@ def _fit(spark: SparkSession, frame: DataFrame, cfg: FitConfig) -> FitResult:
     return fit_pooled(spark, frame, replace(cfg, precision="float32"), STEPS)
 
 
+DAILY_SCORES = "symbol string, date date, close double, pred_prob double"
 RETRAINED = "event_id long, symbol string, ts timestamp, target int, logit double, prob double, prediction int"
 TENSOR_SCHEMA = T.StructType(list(schemas.MODEL_TENSORS.fields))
 
@@ -209,7 +212,7 @@ def _direction_training(spark: SparkSession, base: str, out: str) -> tuple[DataF
 
 
 def _pos_weight(frame: DataFrame) -> float | None:
-    counts = frame.agg(F.sum("target").alias("pos"), F.count(F.lit(1)).alias("n")).first()
+    counts = frame.agg(F.sum("total").alias("pos"), F.sum("rows").alias("n")).first()
     if not counts["pos"]:
         return None
     return float((counts["n"] - counts["pos"]) / counts["pos"])
@@ -286,6 +289,32 @@ def direction_train_eval(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def classifier_backtest(spark: SparkSession, base: str, epochs: int = 100) -> DataFrame:
+    """From bars to a backtest: train the direction classifier and trade the 0.6 / 0.4 rule on its scores of unseen days.
+
+    The scores are written as a CSV file with a header, the form in which
+    other tools deliver theirs, and the backtest reads that file.
+    """
+    out = new_run_dir(spark, "classifier_backtest")
+    bars = spark.read.schema(CLEAN_BARS_SCHEMA).parquet(write_table(clean_closes(spark, base), f"{out}/clean_bars"))
+    samples = spark.read.parquet(write_table(unseen_direction_frame(bars), f"{out}/samples"))
+    frame = training_frame(samples.where(F.col("split") == "train"), "label", partitions=_partitions(spark))
+    try:
+        weight = _pos_weight(frame)
+        if weight is None:
+            return backtest.backtest(spark.createDataFrame([], DAILY_SCORES))
+        cfg = replace(ATTENTION_CLASSIFIER, pos_weight=weight, epochs=epochs)
+        result = _fit(spark, frame, cfg)
+    finally:
+        frame.unpersist()
+    save_models(spark, out, [("dir5_attention", cfg, result, ["close"], "logit", 0.5)])
+    score = scoring.regressor_udf(spark, load(spark, out, "dir5_attention"))
+    tested = samples.where(F.col("split") == "test").join(bars.select("symbol", "date", "close"), ["symbol", "date"])
+    scores = tested.select("symbol", "date", "close", sigmoid(score(F.col("x"))).alias("pred_prob"))
+    scores.write.option("header", "true").csv(f"{out}/scores")
+    return backtest.backtest(scan_csv(spark, f"{out}/scores", DAILY_SCORES))
+
+
 def latest_share(rows: DataFrame, share: float) -> Column:
     """Whether a row is among the last ``round(share * M)`` of all M ``rows`` by (ts, event_id).
 

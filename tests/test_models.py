@@ -114,9 +114,10 @@ def test_training_does_not_depend_on_partitioning(spark, cfg, target):
         frame.unpersist()
     for k in results[0].params:
         np.testing.assert_allclose(results[0].params[k], results[1].params[k], rtol=1e-9, atol=1e-12)
-    pdf = training_frame(samples, target).toPandas()
-    x = np.stack(pdf["xf"].to_numpy()).reshape(len(pdf), 6, -1)
-    local = fit_local(cfg, x, pdf["target"].to_numpy(), pdf["key"].to_numpy().astype(np.int64).view(np.uint64))
+    blocks = training_frame(samples, target).toPandas()
+    x, y, keys = (np.frombuffer(b"".join(blocks[c]), kind) for c, kind in (("x", float), ("y", float), ("keys", np.uint64)))
+    assert len(y) == blocks["rows"].sum() == samples.count() and y.sum() == pytest.approx(blocks["total"].sum())
+    local = fit_local(cfg, x.reshape(len(y), 6, -1), y, keys)
     np.testing.assert_allclose(local.history["loss"], results[0].history["loss"], rtol=1e-9)
 
 
