@@ -1,20 +1,17 @@
 """Technical indicators and valuation ratios over clean daily bars.
 
 Windows are partitioned by symbol and ordered by date; frames count rows,
-not calendar days. Every indicator is a built-in window expression except
-Wilder's RSI, a recursion that no window frame expresses; it runs per
-symbol through ``applyInPandas`` on that symbol's (calendar-bounded) history.
+not calendar days. Every indicator is a built-in window expression;
+recursions such as Wilder's smoothing are sums with decaying weights
+(:func:`decayed_sum`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketflow.functions.columns import safe_ratio, utc_date
 
@@ -51,40 +48,80 @@ def rsi_simple(bars: DataFrame, period: int = 14, keys: Sequence[str] = ("symbol
     return with_rsi_simple(bars.select(*keys, order, price), period, keys, order, price)
 
 
-def _wilder_frame(pdf: pd.DataFrame, period: int, price: str, order: str) -> pd.DataFrame:
-    pdf = pdf.sort_values(order)
-    close = pdf[price].to_numpy(dtype="float64")
-    change = np.diff(close, prepend=np.nan)
-    gain = np.where(np.isnan(change), np.nan, np.maximum(change, 0.0))
-    loss = np.where(np.isnan(change), np.nan, np.maximum(-change, 0.0))
-    rsi = np.full(len(close), np.nan)
-    if len(close) > period:
-        ag = gain[1 : period + 1].mean()
-        al = loss[1 : period + 1].mean()
-        for t in range(period, len(close)):
-            if t > period:
-                ag = (ag * (period - 1) + gain[t]) / period
-                al = (al * (period - 1) + loss[t]) / period
-            if ag + al > 0:
-                rsi[t] = 100.0 * ag / (ag + al)
-    out = pdf.copy()
-    out["rsi"] = rsi
-    return out
+BLOCK_ROWS = 64
 
 
-def rsi_wilder(bars: DataFrame, period: int = 14, keys: Sequence[str] = ("symbol",), order: str = "date", price: str = "close") -> DataFrame:
-    """RSI with Wilder's smoothing, seeded by the simple mean of the first ``period`` changes."""
-    cols = [*keys, order, price]
-    schema = T.StructType([bars.schema[c] for c in cols] + [T.StructField("rsi", T.DoubleType())])
+def decayed_sum(rows: DataFrame, name: str, value: Column, decay: float, keys: Sequence[str] = ("symbol",), order: str = "date") -> DataFrame:
+    """Add ``name``: the recursion ``s = decay * s_before + value`` along each series, from 0.
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = _wilder_frame(pdf, period, price, order)
-        out["rsi"] = out["rsi"].astype("float64")
-        return out[[*cols, "rsi"]]
+    Each step is an affine map of the sum before it. The maps of 64 rows are
+    composed by one running sum; the ends of the earlier blocks then give
+    what a block starts from. Weights within a block stay in range for any
+    ``decay`` above 0.0001, and no value may be NULL.
+    """
+    at = F.col("_at") % BLOCK_ROWS
+    placed = rows.withColumn("_value", value).withColumn("_at", F.row_number().over(_w(keys, order)) - 1)
+    block = Window.partitionBy(*keys, F.floor(F.col("_at") / BLOCK_ROWS)).orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    within = F.sum(F.col("_value") * F.pow(F.lit(decay), -at)).over(block) * F.pow(F.lit(decay), at)
+    ends = F.collect_list(F.when(at == BLOCK_ROWS - 1, F.col("_within"))).over(_w(keys, "_at").rowsBetween(Window.unboundedPreceding, -1))
+    before = F.aggregate(ends, F.lit(0.0), lambda total, end: total * F.lit(decay**BLOCK_ROWS) + end)
+    summed = placed.withColumn("_within", within).withColumn(name, F.col("_within") + before * F.pow(F.lit(decay), at + 1))
+    return summed.drop("_value", "_at", "_within")
 
-    return bars.select(*cols).groupBy(*keys).applyInPandas(per_series, schema=schema).withColumn(
-        "rsi", F.when(~F.isnan("rsi"), F.col("rsi"))
-    )
+
+def exponential_mean(rows: DataFrame, name: str, value: str, span: int, keys: Sequence[str] = ("symbol",), order: str = "date") -> DataFrame:
+    """Add ``name``: the first value, then ``before + 2 / (span + 1) * (value - before)``."""
+    alpha = 2.0 / (span + 1)
+    first = F.row_number().over(_w(keys, order)) == 1
+    return decayed_sum(rows, name, F.when(first, F.col(value)).otherwise(F.lit(alpha) * F.col(value)), 1.0 - alpha, keys, order)
+
+
+def rsi_wilder(bars: DataFrame, period: int = 14, keys: Sequence[str] = ("symbol",), order: str = "date", price: str = "close") -> DataFrame:
+    """RSI with Wilder's smoothing, seeded by the simple mean of the first ``period`` (2 or more) changes."""
+    gain, loss = _gain_loss(keys, order, price)
+    moves = bars.select(*keys, order, price).withColumn("_gain", gain).withColumn("_loss", loss).withColumn(
+        "_changes", F.row_number().over(_w(keys, order)) - 1)
+    for move in ("_gain", "_loss"):
+        seed = F.avg(move).over(_w(keys, order).rowsBetween(1 - period, 0))
+        new = F.when(F.col("_changes") < period, 0.0).when(F.col("_changes") == period, seed).otherwise(F.col(move) / period)
+        moves = decayed_sum(moves, f"{move}_mean", new, (period - 1) / period, keys, order)
+    total = F.col("_gain_mean") + F.col("_loss_mean")
+    rsi = F.when((F.col("_changes") >= period) & (total > 0), F.lit(100.0) * F.col("_gain_mean") / total)
+    return moves.select(*keys, order, price, rsi.alias("rsi"))
+
+
+def bar_features(bars: DataFrame, horizon: int = 5, keys: Sequence[str] = ("symbol",), order: str = "date") -> DataFrame:
+    """The live model's inputs and its target from daily bars (open, high, low, close, volume), one row per bar.
+
+    Means over k bars are NULL until there are k. ``target`` tells whether
+    the close ``horizon`` bars later is higher; NULL where it isn't known.
+    """
+    w = _w(keys, order)
+
+    def last(function, value: str | Column, n: int) -> Column:
+        frame = w.rowsBetween(1 - n, 0)
+        return F.when(F.count(value).over(frame) == n, function(value).over(frame))
+
+    before = F.lag("close").over(w)
+    # greatest() skips NULLs, so the high and low are asked for first.
+    true_range = F.when(F.col("high").isNotNull() & F.col("low").isNotNull() & before.isNotNull(), F.greatest(
+        F.col("high") - F.col("low"), F.abs(F.col("high") - before), F.abs(F.col("low") - before)))
+    direction = F.coalesce(F.signum(F.col("close") - before), F.lit(0.0))
+    rows = with_rsi_simple(bars, 14, keys, order).withColumnRenamed("rsi", "rsi_14")
+    for span in (12, 26):
+        rows = exponential_mean(rows, f"ema_{span}", "close", span, keys, order)
+    rows = rows.withColumn("_range", true_range).withColumn(
+        "_volume", direction * F.coalesce(F.col("volume"), F.lit(0))).withColumn("_obv", F.sum("_volume").over(w))
+    ahead = F.lead("close", horizon).over(w)
+    return rows.select(
+        *keys, order, "open", "high", "low", "close", "volume",
+        last(F.avg, "close", 5).alias("sma_5"), last(F.avg, "close", 20).alias("sma_20"), "ema_12", "ema_26", "rsi_14",
+        (F.col("ema_12") - F.col("ema_26")).alias("macd"),
+        (4 * last(F.stddev_pop, "close", 20) / last(F.avg, "close", 20)).alias("bb_width"),
+        last(F.avg, "_range", 14).alias("atr_14"),
+        safe_ratio(F.col("_obv") - last(F.avg, "_obv", 20), last(F.stddev_samp, "_obv", 20)).alias("obv_z"),
+        F.coalesce(F.col("close") / before - 1, F.lit(0.0)).alias("return"),
+        F.when(ahead.isNotNull(), (ahead > F.col("close")).cast("int")).alias("target"))
 
 
 def zone_column(high: float = 70.0, low: float = 30.0, rsi: str = "rsi"):

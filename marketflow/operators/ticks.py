@@ -118,15 +118,16 @@ def dedupe_ticks(valid: DataFrame) -> DataFrame:
     )
 
 
-def minute_bars(events: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def minute_bars(events: DataFrame, keys: Sequence[str] = ("symbol",), minute: Column | None = None) -> DataFrame:
     """Open, high, low, close, volume and tick count per series and clock minute.
 
     ``events`` holds each tick once. Missing fields are skipped; the order is
-    that of (ts, event_id).
+    that of (ts, event_id). ``minute`` replaces the grouping by clock minute.
     """
+    minute = F.date_trunc("minute", "ts") if minute is None else minute
     order = F.struct("ts", "event_id")
     opened = F.when(F.col("open").isNotNull(), order)
-    return events.groupBy(*keys, F.date_trunc("minute", "ts").alias("minute")).agg(
+    return events.groupBy(*keys, minute.alias("minute")).agg(
         F.min_by("open", opened).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
         F.max_by("close", order).alias("close"), F.sum("volume").alias("volume"), F.count("*").alias("ticks"))
 

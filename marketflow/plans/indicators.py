@@ -9,13 +9,26 @@ from marketflow.functions.columns import SQRT_252, annualised_sharpe, simple_ret
 from marketflow.operators import cleaning, indicators
 from marketflow.operators.returns import series_window
 from marketflow.plans.bars import CLEAN_BARS_CTE, clean_closes
-from marketflow.sources.tables import read_fundamentals
+from marketflow.session import new_run_dir
+from marketflow.sources.sinks import write_table
+from marketflow.sources.tables import read_bars, read_fundamentals
 
 
 def rsi_simple(spark: SparkSession, base: str) -> DataFrame:
     return indicators.rsi_simple(clean_closes(spark, base), 14)
 
 
+def bar_features(spark: SparkSession, base: str) -> DataFrame:
+    """The live model's inputs and target for years of daily bars, written as a table for training.
+
+    Where a day's latest deliveries agree on the close, each other field takes its greatest value.
+    """
+    fields = ("open", "high", "low", "volume")
+    raw = read_bars(spark, base).groupBy("symbol", "date", "ingested_at", "close").agg(*[F.max(c).alias(c) for c in fields])
+    rows = indicators.bar_features(cleaning.clean_bars(raw))
+    return spark.read.parquet(write_table(rows, new_run_dir(spark, "bar_features")))
+
+
 def rsi_wilder(spark: SparkSession, base: str) -> DataFrame:
     return indicators.rsi_wilder(clean_closes(spark, base), 14)
 

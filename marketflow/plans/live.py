@@ -134,6 +134,19 @@ def stream_minute_bars(spark: SparkSession, base: str) -> DataFrame:
     return ticks.minute_bars(_events(spark, base, "stream_minute_bars", False).events(spark))
 
 
+def run_closed_bars(spark: SparkSession, folder: str, out: str, glob: str | None = TOPIC_FILE, max_files: int | None = None) -> str:
+    valid = ticks.valid_ticks(ticks.decode_messages(_topic(spark, folder, glob, max_files)))
+    with live.state_partitions(spark):
+        query = live.start_file_sink(live.closed_minute_bars(valid), "parquet", f"{out}/bars", f"{out}/_checkpoints/bars")
+    query.awaitTermination()
+    return f"{out}/bars"
+
+
+def closed_minute_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Minute bars that will not change any more, for consumers that cannot take revisions."""
+    return spark.read.parquet(run_closed_bars(spark, base, new_run_dir(spark, "closed_minute_bars")))
+
+
 def stream_sequences(spark: SparkSession, base: str) -> DataFrame:
     store = _events(spark, base, "stream_sequences", False, TICK_STEPS)
     return store.events(spark).select("event_id", "symbol", "n_steps", "x")

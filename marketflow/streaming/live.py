@@ -104,6 +104,17 @@ def with_live_scores(events: DataFrame, published: PublishedModels) -> DataFrame
           for c, kind in (("logit", "double"), ("prob", "double"), ("prediction", "int"))])
 
 
+def closed_minute_bars(valid: DataFrame, delay: str = "6 hours") -> DataFrame:
+    """Minute bars of a stream of valid ticks, each emitted once and never revised.
+
+    A bar comes when the newest tick is ``delay`` past its minute. Ticks later
+    than that are not in it; the event store has the bars with every tick.
+    """
+    once = valid.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["event_id"])
+    bars = ticks.minute_bars(once, minute=F.window("ts", "1 minute"))
+    return bars.select("symbol", F.col("minute.start").alias("minute"), *[c for c in bars.columns if c not in ("symbol", "minute")])
+
+
 # -------------------------------------------------------------------- sinks
 
 

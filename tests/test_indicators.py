@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from marketflow.operators import cleaning, indicators, returns
@@ -96,3 +97,36 @@ def test_valuation_label(spark):
     )
     got = {r.symbol: r.label for r in df.select("symbol", indicators.valuation_label().alias("label")).collect()}
     assert got == {"rich": "Overpriced", "cheap": "Underpriced", "mixed": "Fair"}
+
+
+def test_bar_features_equal_a_loop(spark):
+    """Made-up bars, some without a volume or a high."""
+    made = np.random.default_rng(2)
+    n = 150
+    close = np.round(50 + made.normal(0, 1, n).cumsum(), 2)
+    high = [None if i == 40 else float(c + 1) for i, c in enumerate(close)]
+    volume = [None if i % 17 == 3 else int(v) for i, v in enumerate(made.integers(100, 999, n))]
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(n)]
+    rows = [("A", d, 1.0, h, float(c - 1), float(c), v) for d, h, c, v in zip(days, high, close, volume)]
+    table = spark.createDataFrame(rows, "symbol string, date date, open double, high double, low double, close double, volume long")
+    found = indicators.bar_features(table).orderBy("date").collect()
+    ema = {12: [close[0]], 26: [close[0]]}
+    obv, ranges = [0.0], [None]
+    for i in range(1, n):
+        for k in ema:
+            ema[k].append(ema[k][-1] + 2 / (k + 1) * (close[i] - ema[k][-1]))
+        obv.append(obv[-1] + np.sign(close[i] - close[i - 1]) * (volume[i] or 0))
+        ranges.append(None if high[i] is None else max(high[i] - close[i] + 1, abs(high[i] - close[i - 1]), abs(close[i] - 1 - close[i - 1])))
+    for i, r in enumerate(found):
+        assert r.ema_12 == pytest.approx(ema[12][i]) and r.macd == pytest.approx(ema[12][i] - ema[26][i], abs=1e-9)
+        assert (r.sma_5 is None) == (i < 4) and (r.sma_20 is None) == (i < 19) == (r.bb_width is None)
+        last = ranges[max(0, i - 13) : i + 1]
+        assert (r.atr_14 is None) == (len(last) < 14 or None in last)
+        if r.atr_14 is not None:
+            assert r.atr_14 == pytest.approx(np.mean(last))
+        if i >= 19:
+            window = obv[i - 19 : i + 1]
+            assert r.obv_z == pytest.approx((obv[i] - np.mean(window)) / np.std(window, ddof=1))
+            assert r.bb_width == pytest.approx(4 * np.std(close[i - 19 : i + 1]) / r.sma_20)
+        assert r["return"] == pytest.approx(close[i] / close[i - 1] - 1 if i else 0)
+        assert r.target == (int(close[i + 5] > close[i]) if i + 5 < n else None)

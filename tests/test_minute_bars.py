@@ -1,6 +1,7 @@
 """Minute bars from ticks, in batch and from the stream's final events."""
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from marketflow.operators.ticks import minute_bars
 from marketflow.plans import live, ticks
@@ -21,3 +22,19 @@ def test_stream_and_batch_give_the_same_bars(spark, sf0001):
     batch = ticks.tick_minute_bars(spark, sf0001).toPandas()
     assert batch["ticks"].sum() == ticks.deduped_ticks(spark, sf0001).count()
     assert_same_rows(live.stream_minute_bars(spark, sf0001), batch, ["symbol", "minute"])
+
+
+def test_closed_bars_equal_batch_bars_after_restart(spark, sf0001, scratch):
+    """The topic arrives in three files; the stream restarts before the last one."""
+    log = spark.read.parquet(f"{sf0001}/tick_log.parquet")
+    cuts = [r.t for r in log.selectExpr("explode(percentile_approx(unix_micros(arrival_ts), array(0.4, 0.7))) t").collect()]
+    topic, out = f"{scratch}/topic-closed", f"{scratch}/closed"
+    arrived = "unix_micros(arrival_ts)"
+    for part in (f"{arrived} < {cuts[0]}", f"{arrived} >= {cuts[0]} and {arrived} < {cuts[1]}", f"{arrived} >= {cuts[1]}"):
+        log.where(part).coalesce(1).write.mode("append").parquet(topic)
+        path = live.run_closed_bars(spark, topic, out, glob=None, max_files=1)
+    streamed = spark.read.schema("symbol string, minute timestamp, open double, high double, low double, close double, volume double, ticks long").parquet(path)
+    until = ticks.deduped_ticks(spark, sf0001).selectExpr("max(ts) - interval 6 hours t").first().t
+    expected = ticks.tick_minute_bars(spark, sf0001).where(F.col("minute") + F.expr("interval 1 minute") <= F.lit(until))
+    assert expected.count() > 100
+    assert_same_rows(streamed, expected.toPandas(), ["symbol", "minute"])

@@ -81,7 +81,7 @@ def test_query_matches_sql(spark, data_root, folder, fn, sql, key):
 
 
 TICK_CASES = [
-    (lambda s, b: ticks.valid_ticks(s, b).select("partition", "offset", "arrival_ts", "event_id", "symbol", "ts", "close", "target"), ticks.DECODED_TICKS_SQL, ["partition", "offset"]),
+    (ticks.valid_ticks, ticks.DECODED_TICKS_SQL, ["partition", "offset"]),
     (lambda s, b: ticks.deduped_ticks(s, b).select("event_id", "symbol", "ts", "close", "copies"), ticks.DEDUPED_TICKS_SQL, ["event_id"]),
     (lambda s, b: ticks.tick_returns(s, b).select("event_id", "symbol", "ts", "close", "return"), ticks.TICK_RETURNS_SQL, ["event_id"]),
 ]

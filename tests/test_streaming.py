@@ -78,8 +78,8 @@ def test_prediction_log_is_exactly_once_across_restart(spark, sf001, scratch, la
     store = jobs.event_store(spark, os.path.join(scratch, "log-restart"), model, log=True)
     os.makedirs(topic)
     link(landed[:3], topic)
-    jobs.run_events(spark, topic, store, glob=None, max_files=1)
-    jobs.run_events(spark, topic, store, glob=None, max_files=1)
+    jobs.run_events(spark, topic, store, glob=None, max_files=2)
+    jobs.run_events(spark, topic, store, glob=None, max_files=2)
     link(landed[3:], topic)
     log = jobs.run_events(spark, topic, store, glob=None, max_files=1).published(spark)
     expected = models.predict_classifier(spark, sf001)
