@@ -163,6 +163,13 @@ def test_vectors_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _ in odd)
 
 
+def test_vectors_link_with_others_of_their_length(spark):
+    rows = [(i, [1.0, 2.0, 3.0, float(i)]) for i in range(6)] + [(10, [1.0, 0.5]), (11, [2.0, 1.0]), (12, [-1.0, 3.0])]
+    found = {r.vec_id: r for r in similar_vectors.similar_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert found[10].n_links == found[11].n_links == 1 and found[11].component_id == 10 and not found[11].kept
+    assert found[12].n_links == 0 and found[1].n_links > 0
+
+
 def test_main_text_keeps_what_the_host_does_not_repeat(spark):
     """Made-up pages: some with an article, some with only plain blocks."""
     shared = "Sign up for our letter and get ten stories every single week"
@@ -196,6 +203,44 @@ def test_main_text_counts_repeats_over_the_whole_host(spark):
     assert all(found[i] == made_text(i, 20) for i in range(3000))
 
 
+def test_articles_survive_ordinary_class_names():
+    """Made-up markup: class names that only resemble those of menus, and real ones inside and outside articles."""
+    def text(page):
+        return main_text.text_left(main_text.page_blocks(page))
+
+    assert text('<div class="content has-sidebar"><article><p>told</p></article></div>') == "told"
+    assert text('<article><header class="entry-header"><h1>Head</h1></header><p class="legal">law</p></article>') == "Head\n\nlaw"
+    assert text('<article><div class="share-price">5</div><div class="comments-area"><article>no</article></div></article>') == "5"
+    assert text('<div class="widget"><main>only</main></div>') == "only"
+    assert text('<main>story</main><div class="sidebar"><article>teaser</article></div>') == "story"
+
+
+def test_covered_blocks_equal_a_search_for_repeated_runs():
+    """Made-up pages of one host: a block goes if runs of 8 words on enough other pages cover half of it."""
+    import pandas as pd
+
+    lines = [made_text(500 + k, 12) for k in range(4)]
+    html = [f"<div>{made_text(i, 15)}</div>" + "".join(f"<p>{line} {made_text(i, 4)}</p>" for k, line in enumerate(lines) if i % (k + 2) == 0)
+            for i in range(12)]
+    group = next(main_text.hashed_blocks([pd.DataFrame({"host": "h", "part": 0, "host_pages": None, "page": range(12), "html": html})]))
+    found = {r.page: set(r.covered) for r in main_text.first_look(group).itertuples()}
+    runs = {}
+    words = [[t.split() for _, t in main_text.page_blocks(h)] for h in html]
+    joined = [[w for block in page for w in block] for page in words]
+    for i, page in enumerate(joined):
+        for at in range(len(page) - 7):
+            runs.setdefault(tuple(page[at : at + 8]), set()).add(i)
+    for i, page in enumerate(words):
+        marks = [any(len(runs[tuple(joined[i][b : b + 8])]) >= 3 for b in range(max(0, at - 7), min(at, len(joined[i]) - 8) + 1))
+                 for at in range(len(joined[i]))]
+        expected, at = set(), 0
+        for k, block in enumerate(page):
+            if sum(marks[at : at + len(block)]) >= len(block) / 2:
+                expected.add(k)
+            at += len(block)
+        assert found.get(i, set()) == expected
+
+
 def test_archive_round_trip(spark):
     rows = [(1, "http://a/1", "same"), (2, "http://a/2", "same"), (3, None, None), (4, "u", ""), (5, "u", "é" * 5000), (None, "u", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
