@@ -8,6 +8,8 @@ that can still reach the threshold go on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +93,26 @@ def compare_blocks(tile: pd.DataFrame, least: float) -> pd.DataFrame:
     return pd.DataFrame({"vec_id": ids[linked], "links": links[linked], "top": ids[tops[linked]]})
 
 
+def block_links(vectors: DataFrame, count: int, least: float, job: str) -> DataFrame:
+    """(vec_id, links, top) from every pair of blocks of ``count`` vectors of one length."""
+    directions = principal_directions(vectors)
+    blocks = -(-count // BLOCK)
+
+    def turn(batches):
+        for batch in batches:
+            yield batch.assign(turned=list((unit_rows(batch["embedding"]) @ directions).astype(np.float32)))
+
+    turned = stored(
+        vectors.withColumn("block", F.expr(f"cast(pmod(xxhash64(vec_id), {blocks}) as int)"))
+        .mapInPandas(turn, "vec_id long, embedding array<double>, block int, turned array<float>"), job)
+    # Each block meets every other once, and itself.
+    tiles = turned.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        "*", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+    return stored(
+        tiles.groupBy("low", "high").applyInPandas(
+            lambda tile: compare_blocks(tile, least), "vec_id long, links long, top long"), job)
+
+
 def similar_groups(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
@@ -98,36 +120,22 @@ def similar_groups(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     ``least``; all pairs are covered. ``component_id`` is the smallest vec_id
     reachable by links and ``kept`` marks that vector.
 
-    Null and zero vectors, vectors with null or non-finite components, and
-    those of another length than most link with nothing. A null vec_id links
-    with nothing either and is kept. Rows that repeat a vec_id count as
+    Null and zero vectors and vectors with null or non-finite components link
+    with nothing, and vectors only with others of their length. A null vec_id
+    links with nothing either and is kept. Rows that repeat a vec_id count as
     separate vectors of one node.
     """
     job = "similar_vectors"
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     good = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
         F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda v: v != 0), F.lit(False)))
-    size = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if size is None:
+    # Vectors of one length come from one model; there are few lengths.
+    sizes = good.groupBy(F.size("embedding").alias("n")).count().orderBy("n").collect()
+    if not sizes:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                               F.lit(True).alias("kept"))
-    good = good.where(F.size("embedding") == size["n"])
-    directions = principal_directions(good)
-    blocks = -(-size["count"] // BLOCK)
-
-    def turn(batches):
-        for batch in batches:
-            yield batch.assign(turned=list((unit_rows(batch["embedding"]) @ directions).astype(np.float32)))
-
-    turned = stored(
-        good.withColumn("block", F.expr(f"cast(pmod(xxhash64(vec_id), {blocks}) as int)"))
-        .mapInPandas(turn, "vec_id long, embedding array<double>, block int, turned array<float>"), job)
-    # Each block meets every other once, and itself.
-    tiles = turned.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
-        "*", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-    links = stored(
-        tiles.groupBy("low", "high").applyInPandas(
-            lambda tile: compare_blocks(tile, least), "vec_id long, links long, top long"), job)
+    links = reduce(DataFrame.union, [
+        block_links(good.where(F.size("embedding") == size["n"]), size["count"], least, job) for size in sizes])
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("top").alias("b")), job)
     found = stored(counts.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left"), job)

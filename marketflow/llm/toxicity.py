@@ -20,7 +20,6 @@ from marketflow.llm.common import read_table, stored
 
 # Labelled documents that the lexicon and the weights are learned from, at most.
 TRAINING_ROWS = 40_000
-TERMS = 5_000
 STEM = (3, 12)
 # Edits that a term of at least so many letters may have.
 EDITS = ((9, 2), (5, 1))
@@ -159,19 +158,20 @@ def learn_terms(rated: DataFrame) -> tuple[dict[str, bool], frozenset[str]]:
     )
     words = stored(contexts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "toxicity")
     need = (np.log(max(2, words.count())) + 3) / -np.log(totals[0] / totals[1])
+    # The rated texts are a bounded sample, and so are the words that pass.
     found = (
         words.select("*", F.explode(F.expr(
             f"transform(sequence({low}, least({high}, length(word))), n -> left(word, n))")).alias("stem"))
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("words"),
              F.min("word").alias("word"))
         .where((F.col("toxic") >= need) & (F.col("clean") * 20 <= F.col("toxic")))
-        .orderBy(F.desc("toxic"), "stem").limit(TERMS).collect()
+        .collect()
     )
     counts, forms = {r["stem"]: r["toxic"] for r in found}, {r["stem"]: (r["words"], r["word"]) for r in found}
     terms: dict[str, bool] = {}
-    for stem in sorted(counts, key=len):
-        longer = any(len(s) == len(stem) + 1 and s.startswith(stem) and counts[s] == counts[stem] for s in counts)
-        if not longer and not any(stem[:n] in terms for n in range(low, len(stem))):
+    longer = {(stem[:-1], count) for stem, count in counts.items()}
+    for stem in sorted(counts, key=lambda stem: (len(stem), stem)):
+        if (stem, counts[stem]) not in longer and not any(stem[:n] in terms for n in range(low, len(stem))):
             words_seen, word = forms[stem]
             terms[stem if words_seen > 1 else word] = words_seen > 1
 
