@@ -3,16 +3,15 @@
 Texts are split into tokens inside each row (no shuffle), tokens are matched
 against the lexicon with a hash join, and only matched tokens (plus one
 sentinel per article, so every article keeps its row) move on to the
-per-article aggregate. The lexicon is broadcast when its row count is under
-a checked limit; above it the join is an ordinary shuffle join on the token.
+per-article aggregate. Spark plans the join from the measured sizes.
 
 Two scorers share that layout:
 
 * :func:`lexicon_sum_score`: the plain sum of valence weights of the tokens,
   squashed to [-1, 1].
 * :func:`rule_score`: the rule-based scorer of Hutto and Gilbert (2014):
-  boosters and negators within three tokens, a contrastive "but", words in
-  capitals and emphatic punctuation.
+  boosters and negators within three tokens, a contrastive "but", phrases,
+  words in capitals and emphatic punctuation.
 """
 
 from __future__ import annotations
@@ -38,6 +37,8 @@ class RuleWeights:
     max_exclamations: int = 4
     question: float = 0.18  # per '?', when there are two or three
     many_questions: float = 0.96  # four or more '?'
+    least: float = -0.74  # factor after "least", but not after "at least" or "very least"
+    never_so: float = 1.25  # factor after "never so" and "never this", which praise
     alpha: float = 15.0  # normalisation: s / sqrt(s^2 + alpha)
 
 
@@ -87,6 +88,47 @@ def _is_caps(token: Column) -> Column:
     return (F.upper(token) == token) & (F.lower(token) != token)
 
 
+def _cleaned(token: Column) -> Column:
+    """The lower-cased token without punctuation around it; whole if nothing else is in it."""
+    stripped = F.regexp_replace(token, r"^\p{Punct}+|\p{Punct}+$", "")
+    return F.lower(F.when(F.length(stripped) > 0, stripped).otherwise(token))
+
+
+def join_phrases(tokens: Column, lengths: Sequence[int], phrases: DataFrame, articles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``articles`` with ``tokens``, in which each phrase of the lexicon is one token.
+
+    Runs of as many tokens as some phrase has are joined with ``phrases``
+    (token). Where phrases overlap, the first counts, and of those that begin
+    alike the longest.
+    """
+    split = articles.withColumn("tokens", tokens)
+    if not lengths:
+        return split
+    clean = F.transform("tokens", _cleaned)
+
+    def runs(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size("tokens") - n + 1)
+        return F.when(F.size("tokens") >= n, F.transform(starts, lambda at: F.struct(
+            at.alias("at"), F.lit(n).alias("n"), F.array_join(F.slice("clean", at, n), " ").alias("token"))))
+
+    found = split.select(*keys, "tokens", clean.alias("clean")).select(
+        *keys, F.inline(F.flatten(F.array_compact(F.array(*map(runs, lengths)))))).join(phrases, "token").groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("at", (-F.col("n")).alias("n")))).alias("found"))
+    last = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<at:int,n:int>>").alias("kept"))
+    chosen = F.aggregate("found", last, lambda acc, p: F.when(p["at"] > acc["end"], F.struct(
+        (p["at"] - p["n"] - 1).alias("end"),
+        F.concat(acc["kept"], F.array(F.struct(p["at"].alias("at"), (-p["n"]).alias("n")))).alias("kept"))).otherwise(acc))["kept"]
+    placed = split.join(found.select(*keys, chosen.alias("phrases")), list(keys), "left")
+
+    def joined(token: Column, i: Column) -> Column:
+        begun = F.filter("phrases", lambda p: (p["at"] <= i + 1) & (i + 1 < p["at"] + p["n"]))
+        phrase = F.get(begun, F.lit(0))
+        return F.when(phrase.isNull(), token).when(phrase["at"] == i + 1, F.array_join(F.slice("tokens", i + 1, phrase["n"]), " "))
+
+    merged = F.filter(F.transform("tokens", joined), lambda token: token.isNotNull())
+    return placed.withColumn("tokens", F.when(F.col("phrases").isNull(), F.col("tokens")).otherwise(merged)).drop("phrases")
+
+
 def rule_score(
     articles: DataFrame,
     lexicon: DataFrame,
@@ -98,20 +140,25 @@ def rule_score(
     """Rule-based sentiment in [-1, 1] for every article.
 
     A token is looked up lower-cased with surrounding punctuation removed
-    (kept whole when only punctuation remains, so emoticons match). For each
+    (kept whole when only punctuation remains, so emoticons match). An entry
+    of several words, such as an idiom, is found first and counts as one token. For each
     valence word ``v``: add ``caps_boost`` in its direction when it is in
     capitals in a mixed-case text; add each booster among the three previous
     tokens (damped by distance, in the word's direction); multiply by each
-    negator's factor among the three previous tokens; scale words before the
+    negator's factor among the three previous tokens. "least" right before a
+    word negates it unless "at" or "very" stands before; "never so" and "never
+    this" strengthen it. Scale words before the
     first contrastive token by ``before_contrast`` and after it by that
     token's weight. The sum gets an emphasis for '!' and '?' in its
     direction and is normalised. ``carry`` columns pass through.
     """
     tokens = F.filter(F.split(F.col(text), TOKEN_SPLIT), lambda t: F.length(t) > 0)
-    per_article = articles.select(
+    phrases = lexicon.where(F.col("token").contains(" ")).select("token").distinct()
+    lengths = sorted(row["n"] for row in phrases.select(F.size(F.split("token", " ")).alias("n")).distinct().collect())
+    per_article = join_phrases(tokens, lengths, phrases, articles, keys).select(
         *keys,
         *carry,
-        tokens.alias("tokens"),
+        "tokens",
         (F.length(text) - F.length(F.replace(F.col(text), F.lit("!"), F.lit("")))).alias("n_excl"),
         (F.length(text) - F.length(F.replace(F.col(text), F.lit("?"), F.lit("")))).alias("n_quest"),
     ).withColumn("n_caps", F.size(F.filter("tokens", _is_caps)))
@@ -119,16 +166,18 @@ def rule_score(
         "mixed_case", (F.col("n_caps") > 0) & (F.col("n_caps") < F.size("tokens"))
     )
 
-    stripped = F.regexp_replace("raw", r"^\p{Punct}+|\p{Punct}+$", "")
     article_cols = [*keys, *carry, "n_excl", "n_quest"]
+    before = [F.coalesce(_cleaned(F.get("tokens", F.col("pos") - k)), F.lit("")) for k in (1, 2)]
     exploded = per_article.select(
-        *article_cols, "mixed_case", F.posexplode(_with_sentinel(F.col("tokens"))).alias("pos", "raw")
+        *article_cols, "mixed_case", "tokens", F.posexplode(_with_sentinel(F.col("tokens"))).alias("pos", "raw")
     ).select(
         *article_cols,
         "pos",
         "raw",
         (_is_caps(F.col("raw")) & F.col("mixed_case")).alias("caps"),
-        _lookup_key(F.lower(F.when(F.length(stripped) > 0, stripped).otherwise(F.col("raw"))), keys).alias("token"),
+        _lookup_key(_cleaned(F.col("raw")), keys).alias("token"),
+        ((before[0] == "least") & ~before[1].isin("at", "very")).alias("least"),
+        F.when(before[0].isin("so", "this"), 1).when(before[1].isin("so", "this"), 2).alias("so"),
     )
     entries = lexicon.select("token", "kind", "weight")
     matched = exploded.join(entries, "token", "left").where(F.col("kind").isNotNull() | F.col("raw").isNull())
@@ -145,6 +194,7 @@ def rule_score(
             .withColumn(f"w{k}", F.lag("weight", k).over(w))
             .withColumn(f"p{k}", F.lag("pos", k).over(w))
             .withColumn(f"c{k}", F.lag("caps", k).over(w))
+            .withColumn(f"t{k}", F.lag("token", k).over(w))
         )
     v = F.col("weight")
     sign = F.signum(v)
@@ -156,8 +206,10 @@ def rule_score(
         scalar = (F.col(f"w{k}") + F.when(F.col(f"c{k}"), F.lit(weights.caps_boost)).otherwise(F.lit(0.0))) * sign * damp
         v = v + F.when(booster, scalar).otherwise(F.lit(0.0))
     for k in (1, 2, 3):
-        near = F.col(f"p{k}") >= F.col("pos") - 3
-        v = v * F.when(near & (F.col(f"k{k}") == "negator"), F.col(f"w{k}")).otherwise(F.lit(1.0))
+        near = (F.col(f"p{k}") >= F.col("pos") - 3) & (F.col(f"k{k}") == "negator") & (F.col(f"t{k}") != "least")
+        praise = (F.col(f"t{k}") == "never") & (F.col("pos") - F.col(f"p{k}") > F.col("so"))
+        v = v * F.when(near & praise, F.lit(weights.never_so)).when(near, F.col(f"w{k}")).otherwise(F.lit(1.0))
+    v = v * F.when(F.col("least"), F.lit(weights.least)).otherwise(F.lit(1.0))
     cpos = F.col("contrast_pos")
     v = v * (
         F.when(cpos.isNull(), F.lit(1.0))

@@ -132,3 +132,19 @@ def test_negators_and_boosters_count_by_their_real_distance(spark):
     squash = lambda s: s / (s * s + 15) ** 0.5
     want = [2.0, -1.48, -0.74 * 2.3, 2.3, 2 + 0.3 * 0.95, 2.0]
     assert [got[i] for i in range(6)] == pytest.approx([squash(s) for s in want])
+
+
+def test_phrases_and_idioms(spark):
+    """Worked examples: an idiom counts as one word, "at least" doesn't negate, "never so good" praises."""
+    lexicon = spark.createDataFrame(
+        [("good", "valence", 1.9), ("death", "valence", -2.9), ("kiss", "valence", 1.8), ("kiss of death", "valence", -1.5),
+         ("of death row", "valence", 3.0), ("never", "negator", -0.74), ("very", "booster", 0.293), ("so", "booster", 0.293)],
+        "token string, kind string, weight double")
+    cases = {
+        "The Kiss of death!": (-1.5, -0.292), "kiss good death": (1.8 + 1.9 - 2.9, 0), "kiss of death row": (-1.5, 0), "at least good": (1.9, 0),
+        "the least good": (1.9 * -0.74, 0), "never good": (1.9 * -0.74, 0), "never so good": ((1.9 + 0.293) * 1.25, 0),
+        "never this good": (1.9 * 1.25, 0), "of death": (-2.9, 0), "good": (1.9, 0),
+    }
+    articles = spark.createDataFrame([("A", text, text) for text in cases], "symbol string, url string, text string")
+    found = {r.url: r.score for r in sentiment.rule_score(articles, lexicon).collect()}
+    assert found == pytest.approx({text: (s + e) / ((s + e) ** 2 + 15) ** 0.5 for text, (s, e) in cases.items()})
