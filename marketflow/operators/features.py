@@ -61,18 +61,19 @@ def with_forecast_steps(
     keys: Sequence[str] = ("symbol",),
     order: str = "date",
     value: str = "scaled",
+    include_last: bool = False,
 ) -> DataFrame:
     """Add ``x`` (the ``lookback - 1`` previous values), ``y`` and ``is_sample``.
 
     Every row is kept; ``is_sample`` marks the rows that are forecasting
-    samples: at least ``lookback - 1`` earlier rows and a later row (the
-    series' last row is never a target).
+    samples: at least ``lookback - 1`` earlier rows and a later row. With
+    ``include_last`` the series' last row is a target too.
     """
     steps = lookback - 1
     w = _w(keys, order)
     frame = w.rowsBetween(-steps, -1)
     with_x = scaled.withColumn("x", _steps(frame, value)).withColumn("y", F.col(value).cast("float"))
-    flag = (F.row_number().over(w) > steps) & F.lead(value).over(w).isNotNull() & (F.size("x") == steps)
+    flag = (F.row_number().over(w) > steps) & (F.lit(include_last) | F.lead(value).over(w).isNotNull()) & (F.size("x") == steps)
     return with_x.withColumn("is_sample", flag)
 
 
@@ -83,14 +84,16 @@ def forecast_samples(
     order: str = "date",
     value: str = "scaled",
     extra: Sequence[str] = (),
+    include_last: bool = False,
 ) -> DataFrame:
     """Sliding samples: ``lookback - 1`` inputs and the next value as target.
 
     A series of N rows gives ``N - lookback`` samples; the target of sample
-    ``i`` is row ``i + lookback - 1`` and the series' last row is never used.
+    ``i`` is row ``i + lookback - 1``. The series' last row is only used with
+    ``include_last``, which gives one sample more.
     ``extra`` columns of the target row are carried along.
     """
-    steps = with_forecast_steps(scaled, lookback, keys, order, value)
+    steps = with_forecast_steps(scaled, lookback, keys, order, value, include_last)
     return steps.where(F.col("is_sample")).select(*keys, order, *extra, "x", "y")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketflow.functions.columns import utc_date
 from marketflow.schemas import TICK_FIELDS
 
 # Declared message schema: the sender's fields in order, plus the optional label.
@@ -215,3 +216,25 @@ def feature_vector(rows: DataFrame, feature_names: Sequence[str]) -> Column:
     """
     cols = [F.col(FEATURE_COLUMNS.get(name, name)) for name in feature_names]
     return F.array(*cols).cast("array<float>")
+
+
+def late_ticks(valid: DataFrame, delays: Sequence[int]) -> DataFrame:
+    """How many messages a stream would drop as too late, per watermark delay in seconds and UTC day of arrival.
+
+    A message's lag is the newest event time among all messages before it,
+    in order of (arrival_ts, partition, offset), minus its own; 0 at least.
+    ``max_lag`` is the greatest lag of the day. Messages are put in order
+    within a minute of arrival; from earlier minutes only the newest event
+    time is needed.
+    """
+    rows = valid.select("arrival_ts", "partition", "offset", F.unix_micros("ts").alias("us"), F.date_trunc("minute", "arrival_ts").alias("minute"))
+    newest = rows.groupBy("minute").agg(F.max("us").alias("newest"))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    known = newest.select("minute", F.max("newest").over(earlier).alias("known"))
+    before = Window.partitionBy("minute").orderBy("arrival_ts", "partition", "offset").rowsBetween(Window.unboundedPreceding, -1)
+    # greatest() skips the NULLs of the first minute and of a minute's first message.
+    lag = F.greatest(F.greatest(F.max("us").over(before), "known") - F.col("us"), F.lit(0)) / 1e6
+    daily = rows.join(known, "minute").select(utc_date("arrival_ts").alias("date"), lag.alias("lag")).groupBy("date").agg(
+        F.count("*").alias("messages"), F.max("lag").alias("max_lag"), *[F.count_if(F.col("lag") > d).alias(f"late_{d}") for d in delays])
+    per_delay = F.array(*[F.struct(F.lit(d).alias("delay_seconds"), F.col(f"late_{d}").alias("late")) for d in delays])
+    return daily.select("date", "messages", "max_lag", F.inline(per_delay)).select("delay_seconds", "date", "messages", "late", "max_lag")

@@ -41,6 +41,8 @@ def test_sequences_of_thirty_closes(spark):
     assert [round(unscale(s[0])) for s in first.x] == list(range(1, 20)) and round(unscale(first.y)) == 20
     assert [round(unscale(s[0])) for s in last.x] == list(range(10, 29)) and round(unscale(last.y)) == 29
     assert [s.split for s in samples].count("test") == 2
+    longer = features.forecast_samples(scaled_bars(bars), include_last=True).orderBy("date").collect()
+    assert len(longer) == 11 and round(unscale(longer[-1].y)) == 30
 
 
 def test_short_series_gives_no_samples(spark):

@@ -84,11 +84,12 @@ TICK_CASES = [
     (ticks.valid_ticks, ticks.DECODED_TICKS_SQL, ["partition", "offset"]),
     (lambda s, b: ticks.deduped_ticks(s, b).select("event_id", "symbol", "ts", "close", "copies"), ticks.DEDUPED_TICKS_SQL, ["event_id"]),
     (lambda s, b: ticks.tick_returns(s, b).select("event_id", "symbol", "ts", "close", "return"), ticks.TICK_RETURNS_SQL, ["event_id"]),
+    (ticks.watermark_loss, ticks.LATE_TICKS_SQL, ["delay_seconds", "date"]),
 ]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("fn,sql,key", TICK_CASES, ids=["decode", "dedupe", "returns"])
+@pytest.mark.parametrize("fn,sql,key", TICK_CASES, ids=["decode", "dedupe", "returns", "late"])
 def test_tick_batch_definitions_match_sql(spark, data_root, folder, fn, sql, key):
     base = f"{data_root}/{folder}"
     check_against_sql(fn(spark, base), base, sql, key)
