@@ -167,17 +167,19 @@ def rule_score(
     )
 
     article_cols = [*keys, *carry, "n_excl", "n_quest"]
-    before = [F.coalesce(_cleaned(F.get("tokens", F.col("pos") - k)), F.lit("")) for k in (1, 2)]
-    exploded = per_article.select(
-        *article_cols, "mixed_case", "tokens", F.posexplode(_with_sentinel(F.col("tokens"))).alias("pos", "raw")
-    ).select(
+    # Each token with its clean form and the two before it; the lists are one longer, so a last row without a token remains.
+    earlier = [F.slice(F.concat(F.array_repeat(F.lit(""), k), F.col("clean")), F.lit(1), F.size("clean") + 1) for k in (1, 2)]
+    placed = F.arrays_zip(F.col("tokens").alias("raw"), "clean", earlier[0].alias("before"), earlier[1].alias("second"))
+    exploded = per_article.withColumn("clean", F.transform("tokens", _cleaned)).select(
+        *article_cols, "mixed_case", F.posexplode(placed).alias("pos", "t")
+    ).select(*article_cols, "mixed_case", "pos", "t.*").select(
         *article_cols,
         "pos",
         "raw",
         (_is_caps(F.col("raw")) & F.col("mixed_case")).alias("caps"),
-        _lookup_key(_cleaned(F.col("raw")), keys).alias("token"),
-        ((before[0] == "least") & ~before[1].isin("at", "very")).alias("least"),
-        F.when(before[0].isin("so", "this"), 1).when(before[1].isin("so", "this"), 2).alias("so"),
+        _lookup_key(F.col("clean"), keys).alias("token"),
+        ((F.col("before") == "least") & ~F.col("second").isin("at", "very")).alias("least"),
+        F.when(F.col("before").isin("so", "this"), 1).when(F.col("second").isin("so", "this"), 2).alias("so"),
     )
     entries = lexicon.select("token", "kind", "weight")
     matched = exploded.join(entries, "token", "left").where(F.col("kind").isNotNull() | F.col("raw").isNull())
