@@ -191,6 +191,16 @@ def test_sequence_scores_match_direct_forward(spark):
         assert got[i].logit == pytest.approx(float(z[0]), rel=1e-9)
 
 
+def test_large_batches_are_scored_in_slices(monkeypatch):
+    params, sizes = init_params("gru_regressor", 1, 4, 1, seed=4), []
+    x = np.random.default_rng(3).normal(size=(2 * scoring.SCORED_ROWS + 5, 3, 1))
+    whole, _ = networks.forward("gru_regressor", params, 1, x)
+    forward = networks.forward
+    monkeypatch.setattr(networks, "forward", lambda *args, **kwargs: sizes.append(len(args[3])) or forward(*args, **kwargs))
+    np.testing.assert_allclose(scoring.model_outputs("gru_regressor", params, 1, x), whole, rtol=1e-12)
+    assert sizes == [scoring.SCORED_ROWS, scoring.SCORED_ROWS, 5]
+
+
 def test_per_group_training_is_independent_of_other_groups(spark):
     from marketflow.models.training import fit_per_group
 
