@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from marketflow.models.weights import Model
 from marketflow.operators import ticks
 from marketflow.plans import live
 from marketflow.schemas import TICK_LOG
@@ -94,3 +95,20 @@ def test_no_tick_gives_an_empty_table(spark, scratch):
     store.open(spark)
     store.merge(spark.createDataFrame([], TICK_LOG), 0)
     assert store.events(spark).count() == 0
+
+
+def test_partitions_follow_the_size_of_a_batch(spark, scratch, batches, monkeypatch):
+    store = live.event_store(spark, f"{scratch}/partitions")
+    derive, used = store.derive, []
+    store.derive = lambda held: used.append(int(spark.conf.get("spark.sql.shuffle.partitions"))) or derive(held)
+    monkeypatch.setattr("marketflow.streaming.store.TASK_ROWS", 1)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    store.open(spark)
+    store.merge(spark.createDataFrame(batches[0], TICK_LOG), 0)
+    assert used == [len(batches[0]) + 1] and spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_scored_sequences_are_not_kept(spark, scratch):
+    model = Model("c", "gru_attention_classifier", 1, 4, 1, ["Close"], {})
+    scored, plain = (live.event_store(spark, f"{scratch}/kept", model, score, steps=20) for score in (True, False))
+    assert "x" in plain.schema.names and "x" not in scored.schema.names
