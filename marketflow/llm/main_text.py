@@ -242,7 +242,7 @@ def first_look(group: pd.DataFrame) -> pd.DataFrame:
 def second_look(group: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
     """Covered blocks of a part's unsure pages, given those of its runs that the whole host repeats."""
     if group.empty:
-        return pd.DataFrame({"host": [], "page": [], "covered": []})
+        return pd.DataFrame(columns=["host", "page", "covered"], dtype=object)
     joined, of, whole = joined_streams(token_streams(group))
     names = run_names(joined)
     inside, outside = (np.isin(names, repeated["run"][repeated[where].astype(bool)]) for where in ("in_articles", "in_open"))

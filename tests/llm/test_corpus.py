@@ -203,6 +203,15 @@ def test_main_text_counts_repeats_over_the_whole_host(spark):
     assert all(found[i] == made_text(i, 20) for i in range(3000))
 
 
+def test_main_text_of_a_large_host_whose_articles_share_nothing(spark):
+    """Made-up pages: only their menus repeat, so the parts of the host have runs in common but no page left to settle."""
+    menu = "Home News Sport Weather Travel Money Culture Science About"
+    rows = [(i, f"http://e.example/{i}", f"<nav>{menu}</nav><article><p>{made_text(i, 20)}</p></article>") for i in range(1200)]
+    found = {r.page_id: r.text for r in main_text.main_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: made_text(i, 20) for i in range(1200)}
+
+
 def test_articles_survive_ordinary_class_names():
     """Made-up markup: class names that only resemble those of menus, and real ones inside and outside articles."""
     def text(page):
