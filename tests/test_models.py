@@ -266,3 +266,15 @@ def test_live_accuracy_counts_match_scored_ticks(spark, odd):
     }
     got = {(r.symbol, r.date): (r.tp, r.tp + r.fp + r.fn + r.tn) for r in models.live_accuracy(spark, odd).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("cell", ["rnn", "gru", "lstm"])
+def test_units_of_a_step_lie_together_with_samples_last(cell):
+    rng = np.random.default_rng(5)
+    gates = {"rnn": 1, "gru": 3, "lstm": 4}[cell] * 4
+    w_ih, w_hh, b_ih, b_hh = (rng.normal(size=shape) for shape in ((gates, 2), (gates, 4), gates, gates))
+    x = rng.normal(size=(6, 2, 9))
+    out, _ = networks.layer_forward(cell, x, w_ih, w_hh, b_ih, b_hh)
+    assert out.shape == (6, 4, 9) and all(step.flags.c_contiguous for step in out)
+    alone, _ = networks.layer_forward(cell, x[:, :, 3:4], w_ih, w_hh, b_ih, b_hh)
+    np.testing.assert_allclose(out[:, :, 3:4], alone, rtol=1e-12)
