@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketflow.models import networks, scoring, weights
+from marketflow.models import networks, scoring, training, weights
 from marketflow.models.init import init_params
 from marketflow.models.training import FitConfig, fit_local, fit_pooled, training_frame
 
@@ -278,3 +278,11 @@ def test_units_of_a_step_lie_together_with_samples_last(cell):
     assert out.shape == (6, 4, 9) and all(step.flags.c_contiguous for step in out)
     alone, _ = networks.layer_forward(cell, x[:, :, 3:4], w_ih, w_hh, b_ih, b_hh)
     np.testing.assert_allclose(out[:, :, 3:4], alone, rtol=1e-12)
+
+
+def test_dropout_masks_lie_in_memory_as_the_networks_read_them():
+    keys = np.arange(50, dtype=np.uint64)
+    mask = training.dropout_mask(keys, 7, 2, 0, (5, 8), 0.3, np.float32)
+    assert mask.shape == (50, 5, 8) and mask.dtype == np.float32 and mask.transpose(1, 2, 0).flags.c_contiguous
+    assert set(np.unique(mask)) == {np.float32(0), np.float32(1 / 0.7)} and abs((mask == 0).mean() - 0.3) < 0.03
+    np.testing.assert_array_equal(mask[7:9], training.dropout_mask(keys[7:9], 7, 2, 0, (5, 8), 0.3, np.float32))
