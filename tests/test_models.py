@@ -286,3 +286,16 @@ def test_dropout_masks_lie_in_memory_as_the_networks_read_them():
     assert mask.shape == (50, 5, 8) and mask.dtype == np.float32 and mask.transpose(1, 2, 0).flags.c_contiguous
     assert set(np.unique(mask)) == {np.float32(0), np.float32(1 / 0.7)} and abs((mask == 0).mean() - 0.3) < 0.03
     np.testing.assert_array_equal(mask[7:9], training.dropout_mask(keys[7:9], 7, 2, 0, (5, 8), 0.3, np.float32))
+
+
+def test_training_of_one_group_takes_its_samples_in_blocks(monkeypatch):
+    rng, sizes = np.random.default_rng(6), []
+    n = 2 * training.PACKED_ROWS + 5
+    x, y, keys = rng.normal(size=(n, 3, 1)), rng.normal(size=n), np.arange(n, dtype=np.uint64)
+    cfg = FitConfig(arch="gru_regressor", hidden=3, epochs=1)
+    params = init_params(cfg.arch, 1, cfg.hidden, cfg.layers, cfg.seed)
+    _, loss, _ = training.epoch_sums(cfg, params, x, y, keys, 1)
+    sums = training.epoch_sums
+    monkeypatch.setattr(training, "epoch_sums", lambda *args: sizes.append(len(args[3])) or sums(*args))
+    assert fit_local(cfg, x, y, keys).history["loss"][0] == pytest.approx(loss / n, rel=1e-12)
+    assert sizes == [training.PACKED_ROWS, training.PACKED_ROWS, 5]
