@@ -10,6 +10,7 @@ from marketflow.models.weights import Model
 from marketflow.operators import ticks
 from marketflow.plans import live
 from marketflow.schemas import TICK_LOG
+from marketflow.streaming.live import start_file_sink
 
 START = datetime(2024, 12, 2, 15)
 
@@ -108,6 +109,26 @@ def test_partitions_follow_the_size_of_a_batch(spark, scratch, batches, monkeypa
     assert used == [len(batches[0]) + 1] and spark.conf.get("spark.sql.shuffle.partitions") == usual
 
 
+def test_events_as_a_stream_leave_out_replaced_versions(spark, scratch, batches):
+    store = live.event_store(spark, f"{scratch}/as-stream")
+    store.open(spark)
+    for number, messages in enumerate(batches[:3]):
+        store.merge(spark.createDataFrame(messages, TICK_LOG), number)
+    store.merge(spark.createDataFrame(batches[2], TICK_LOG), 2)
+    sink = f"{scratch}/as-stream-sink"
+    start_file_sink(store.events(spark, stream=True), "parquet", sink, f"{sink}-checkpoint").awaitTermination()
+    found = spark.read.schema(store.schema).parquet(sink)
+    assert sorted(map(str, found.collect())) == sorted(map(str, store.events(spark).collect()))
+
+
+def test_no_usable_message_gives_an_empty_topic(spark, scratch):
+    """The broken message is made up for the test."""
+    broken = spark.createDataFrame([("t", 0, 0, START, None, "{broken")], TICK_LOG)
+    broken.write.parquet(f"{scratch}/unusable/tick_log.parquet")
+    messages = live.write_topic(spark, f"{scratch}/unusable")
+    assert messages.columns == ["key", "value"] and messages.count() == 0
+
+
 def test_scored_sequences_are_not_kept(spark, scratch):
     model = Model("c", "gru_attention_classifier", 1, 4, 1, ["Close"], {})
     scored, plain = (live.event_store(spark, f"{scratch}/kept", model, score, steps=20) for score in (True, False))
