@@ -64,7 +64,7 @@ def event_store(
             inputs = events.withColumn("features", ticks.feature_vector(events, model.feature_names))
             events = ticks.trailing_sequences(inputs, "features", steps, bucket=F.col("cell"))
         if published:
-            return live.with_live_scores(events, published)
+            return live.with_live_scores(events, published, held)
         if not (model and score):
             return events
         return live.with_sequence_scores(events, model, held.sparkSession) if steps else live.with_scores(events, model, held.sparkSession)

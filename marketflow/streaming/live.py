@@ -83,13 +83,15 @@ def with_scores(events: DataFrame, model: Model, spark: SparkSession) -> DataFra
     return events.withColumn("s", score(feats)).select("*", "s.logit", "s.prob", "s.prediction").drop("s")
 
 
-def with_live_scores(events: DataFrame, published: PublishedModels) -> DataFrame:
+def with_live_scores(events: DataFrame, published: PublishedModels, ticks_held: DataFrame | None = None) -> DataFrame:
     """Add model_id, logit, prob and prediction by the model that was live when each tick arrived.
 
     Ticks that arrived before any model was live, or lack an input, have NULL scores.
+    The models are looked up by the arrival times in ``ticks_held``, the ticks that
+    ``events`` are computed from, if given: that spares computing the events for it.
     """
     spark, arrived = events.sparkSession, F.unix_micros("arrival_ts")
-    first, last = events.agg(F.min(arrived), F.max(arrived)).first()
+    first, last = (events if ticks_held is None else ticks_held).agg(F.min(arrived), F.max(arrived)).first()
     live = published.live_between(spark, first, last) if first is not None else []
     name, scores = F.lit(None).cast("string"), []
     for version in live:

@@ -5,11 +5,13 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketflow.models.weights import Model
 from marketflow.operators import ticks
 from marketflow.plans import live
 from marketflow.schemas import TICK_LOG
+from marketflow.streaming import store as event_tables
 from marketflow.streaming.live import start_file_sink
 
 START = datetime(2024, 12, 2, 15)
@@ -109,6 +111,31 @@ def test_partitions_follow_the_size_of_a_batch(spark, scratch, batches, monkeypa
     assert used == [len(batches[0]) + 1] and spark.conf.get("spark.sql.shuffle.partitions") == usual
 
 
+def test_a_batch_puts_its_ticks_together_once(spark, scratch, batches, monkeypatch):
+    """The ticks of a batch, and then those with the stored ticks near them, are each computed a single time."""
+    computed, first_copies, frames = spark.sparkContext.accumulator(0), event_tables.first_copies, []
+
+    @F.udf("boolean")
+    def counted(event):
+        computed.add(1)
+        return True
+
+    def watched(rows):
+        frames.append(first_copies(rows))
+        return frames[-1].where(counted.asNondeterministic()("event_id"))
+
+    store = live.event_store(spark, f"{scratch}/once")
+    store.open(spark)
+    store.merge(spark.createDataFrame(batches[0], TICK_LOG), 0)
+    monkeypatch.setattr(event_tables, "first_copies", watched)
+    derive, held = store.derive, []
+    store.derive = lambda rows: held.append(rows.count()) or derive(rows)
+    store.merge(spark.createDataFrame(batches[1], TICK_LOG), 1)
+    assert len(frames) == 2 and held[0] > 0
+    assert computed.value == frames[0].count() + held[0]
+    assert stored(store, spark) == batch_result(spark, batches[0] + batches[1])
+
+
 def test_events_as_a_stream_leave_out_replaced_versions(spark, scratch, batches):
     store = live.event_store(spark, f"{scratch}/as-stream")
     store.open(spark)
